@@ -42,6 +42,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     (df.select(*columns).write.mode("overwrite")
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"').option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

@@ -14,6 +14,7 @@ from tollgate.functions.money import MONEY, to_money
 from tollgate.functions.text import strip
 from tollgate.functions.times import parse_local_time
 from tollgate.operators.numbering import number_rows
+from tollgate.sources.schemas import STAR_SCHEMAS
 
 REDACTED = "[REDACTED]"
 
@@ -150,9 +151,10 @@ def merge_into_star(star: dict[str, DataFrame], new_log: DataFrame) -> dict[str,
     fresh_pii = child_pii_events(new_log).withColumn(
         "pii_event_id", F.col("pii_event_id") + F.lit(max_pii))
     kept_pii = pii.join(fresh_events.select("event_id"), "event_id", "left_anti")
-    return {
+    merged = {
         "departments": all_depts,
         "users": all_users,
         "audit_events": kept_events.unionByName(fresh_events),
         "pii_events": kept_pii.unionByName(fresh_pii),
     }
+    return {name: df.select(*STAR_SCHEMAS[name].fieldNames()) for name, df in merged.items()}

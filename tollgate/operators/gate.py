@@ -111,17 +111,17 @@ def respond(routed: DataFrame, usage: DataFrame) -> DataFrame:
     """Attach reply and usage to cleared requests only; blocked ones get none and 0 tokens.
 
     ``usage`` is the recorded usage (``latest_usage``); cleared requests without a record
-    get a null reply and 0 tokens.  Blocked requests never take part in the join.
+    get a null reply and 0 tokens.  One left join whose condition only lets cleared rows
+    match, so blocked prompts never pick up a reply and the routed rows are read once.
     """
-    cleared = routed.filter(F.col("action") == CLEARED)
-    blocked = routed.filter(F.col("action") == BLOCKED)
-    answered = (cleared.join(usage, "request_id", "left")
-                       .withColumn("input_tokens", F.coalesce("input_tokens", F.lit(0)).cast("long"))
-                       .withColumn("output_tokens", F.coalesce("output_tokens", F.lit(0)).cast("long")))
-    unsent = (blocked.withColumn("ai_response", F.lit(None).cast("string"))
-                     .withColumn("input_tokens", F.lit(0).cast("long"))
-                     .withColumn("output_tokens", F.lit(0).cast("long")))
-    return answered.unionByName(unsent)
+    u = usage.select(F.col("request_id").alias("_rid"), F.col("ai_response").alias("_reply"),
+                     F.col("input_tokens").alias("_in"), F.col("output_tokens").alias("_out"))
+    cond = (F.col("request_id") == F.col("_rid")) & (F.col("action") == F.lit(CLEARED))
+    joined = routed.join(u, cond, "left")
+    return (joined.withColumn("ai_response", F.col("_reply"))
+                  .withColumn("input_tokens", F.coalesce("_in", F.lit(0)).cast("long"))
+                  .withColumn("output_tokens", F.coalesce("_out", F.lit(0)).cast("long"))
+                  .drop("_rid", "_reply", "_in", "_out"))
 
 
 def price(answered: DataFrame, price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
@@ -153,6 +153,18 @@ def log_rows(priced: DataFrame) -> DataFrame:
         "received_at")
 
 
+def arrival_keys(requests: DataFrame) -> DataFrame:
+    """(request_id, received_at) of every request whose first copy has a prompt text.
+
+    Only the arrival stamp and a null flag move, so numbering the log does not carry prompt
+    text.  The first copy is the earliest; among copies stamped alike one without text
+    comes first, exactly as in ``first_copies``."""
+    first = F.min(F.struct(F.col("received_at"), F.col("message").isNotNull().alias("has_text")))
+    return (requests.groupBy("request_id").agg(first.alias("_f"))
+                    .filter(F.col("_f.has_text"))
+                    .select("request_id", F.col("_f.received_at").alias("received_at")))
+
+
 def assign_log_ids(rows: DataFrame, last_id: Column | int = 0, id_col: str = "id") -> DataFrame:
     """Number rows after ``last_id`` in order of arrival (received_at, then request_id).
 
@@ -170,15 +182,25 @@ def null_message_rows(requests: DataFrame) -> DataFrame:
                     .withColumn("missing_field", F.lit("message")))
 
 
-def screen(requests: DataFrame, usage: DataFrame, last_id: Column | int = 0,
-           price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
-    """Requests -> log rows (with request_id), one per request with a prompt text.
+def screen_rows(requests: DataFrame, latest: DataFrame, last_id: Column | int = 0,
+                price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
+    """Requests -> log rows (with request_id), one per request with a prompt text, given
+    the recorded usage already reduced to one record per request (``latest_usage``).
 
     The earliest copy of each request is used; requests whose copy has no text are left
     out (see ``null_message_rows``) and never cleared.  Blocked prompts are never answered.
+    Log ids are computed on the narrow arrival keys and joined back on request_id, which the
+    wide rows are already partitioned by after picking first copies.
     """
     firsts = first_copies(requests).filter(F.col("message").isNotNull())
     routed = route(with_labels(firsts))
-    priced = price(respond(routed, latest_usage(usage)), price_in, price_out)
-    rows = assign_log_ids(log_rows(priced), last_id)
+    priced = price(respond(routed, latest), price_in, price_out)
+    ids = assign_log_ids(arrival_keys(requests), last_id).select("request_id", "id")
+    rows = log_rows(priced).join(ids, "request_id")
     return rows.select("id", "request_id", *LOG_COLUMNS[1:])
+
+
+def screen(requests: DataFrame, usage: DataFrame, last_id: Column | int = 0,
+           price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
+    """``screen_rows`` over raw usage records."""
+    return screen_rows(requests, latest_usage(usage), last_id, price_in, price_out)

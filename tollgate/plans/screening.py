@@ -99,10 +99,9 @@ def gate_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Log ids for a new batch: after the log's largest id, in order of arrival."""
-    firsts = screened_requests(spark, folder).filter(F.col("labels").isNotNull())
-    last = gate_log(spark, folder).select(F.max("id")).scalar()
-    return gate.assign_log_ids(firsts.select("request_id", "received_at"), last, "log_id") \
-               .select("request_id", "log_id")
+    keys = gate.arrival_keys(tables.prompt_requests(spark, folder))
+    last = tables.gate_log_raw(spark, folder).select(F.max("id")).scalar()
+    return gate.assign_log_ids(keys, last, "log_id").select("request_id", "log_id")
 
 
 def screen_into_log(spark: SparkSession, requests: DataFrame, usage: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import gate
-from tollgate.sources.store import RequestLog
+from tollgate.sources.store import RequestLog, path_exists
 from tollgate.streaming.sources import stream_table
 
 BATCH_ID_SPAN = 1 << 40
@@ -30,17 +30,20 @@ def screen_stream(requests: DataFrame, usage: DataFrame, log: RequestLog, checkp
     """Start the streaming screen of ``requests`` (a streaming DataFrame) into ``log``.
 
     ``usage`` is a static table of recorded usage.  Returns the started query."""
-    latest = gate.latest_usage(usage)
+    spark = requests.sparkSession
+    # One usage record per request, reduced once per stream rather than once per batch.
+    usage_path = checkpoint.rstrip("/") + "_usage"
+    if not path_exists(spark, usage_path):
+        gate.latest_usage(usage).write.mode("overwrite").parquet(usage_path)
+    latest = spark.read.parquet(usage_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.filter(F.col("message").isNull()) \
              .withColumn("missing_field", F.lit("message")) \
              .write.mode("overwrite").parquet(f"{quarantine_path}/batch-{batch_id:012d}")
-        firsts = gate.first_copies(batch.filter(F.col("message").isNotNull()))
-        routed = gate.route(gate.with_labels(firsts))
-        priced = gate.price(gate.respond(routed, latest), price_in, price_out)
-        rows = gate.assign_log_ids(gate.log_rows(priced), last_id + batch_id * BATCH_ID_SPAN)
-        log.append(rows.select("id", "request_id", *gate.LOG_COLUMNS[1:]), f"{batch_id:012d}")
+        texts = batch.filter(F.col("message").isNotNull())
+        rows = gate.screen_rows(texts, latest, last_id + batch_id * BATCH_ID_SPAN, price_in, price_out)
+        log.append(rows, f"{batch_id:012d}")
 
     # Null messages bypass the dedupe state so that a later copy with text is still screened.
     keyed = requests.filter(F.col("message").isNotNull()).dropDuplicates(["request_id"])

@@ -7,7 +7,7 @@ parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.money import MONEY, token_cost
@@ -42,25 +42,28 @@ def _copy_order(extra: tuple[str, ...] = ()) -> list[Column]:
     """The order that picks one copy of a request: earliest arrival first.  Copies that
     arrive at the same instant are ordered by content, so the choice is reproducible;
     a copy without a message sorts first and is never cleared in place of one with text."""
-    return [F.col("received_at"), F.md5(F.col("message")).alias("_message_md5"),
-            F.col("user_code"), F.col("department"), F.col("use_case"),
-            *[F.col(c) for c in extra]]
+    return [F.col("received_at").asc(), F.md5(F.col("message")).asc_nulls_first(),
+            F.col("user_code").asc_nulls_first(), F.col("department").asc_nulls_first(),
+            F.col("use_case").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in extra]]
+
+
+def _first_by(df: DataFrame, order: list[Column]) -> DataFrame:
+    # Shuffle on request_id once and sort within partitions; a window rather than an
+    # aggregate over a struct, which would also sort every map partition before the shuffle.
+    w = Window.partitionBy("request_id").orderBy(*order)
+    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def first_copies(requests: DataFrame, keep: tuple[str, ...] = ("message",)) -> DataFrame:
     """One row per request_id: the copy that arrived first (retries repeat a request).
 
     Keeps request_id, received_at, user_code, department, use_case and the ``keep`` columns.
-    This shuffles on request_id once; copies are combined map-side first.
     """
     if "message" not in requests.columns:
         raise ValueError("first_copies needs the message column to order copies")
-    order = _copy_order(tuple(c for c in keep if c != "message"))
-    fields = order + ([F.col("message")] if "message" in keep else [])
-    winner = F.min(F.struct(*fields)).alias("_w")
-    picked = requests.groupBy("request_id").agg(winner)
-    cols = ["received_at", "user_code", "department", "use_case", *keep]
-    return picked.select("request_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
+    cols = ["request_id", "received_at", "user_code", "department", "use_case", *keep]
+    picked = _first_by(requests, _copy_order())
+    return picked.select(*dict.fromkeys(cols))
 
 
 def scanned_first_copies(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -73,12 +76,12 @@ def scanned_first_copies(requests: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         "request_id", "received_at", "user_code", "department", "use_case", *keep,
         F.md5(F.col("message")).alias("_message_md5"),
         scan_labels("message").alias("labels"))
-    fields = [F.col("received_at"), F.col("_message_md5"), F.col("user_code"),
-              F.col("department"), F.col("use_case"), *[F.col(c) for c in keep],
-              F.col("labels")]
-    picked = narrow.groupBy("request_id").agg(F.min(F.struct(*fields)).alias("_w"))
-    cols = ["received_at", "user_code", "department", "use_case", *keep, "labels"]
-    return picked.select("request_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
+    order = [F.col("received_at").asc(), F.col("_message_md5").asc_nulls_first(),
+             F.col("user_code").asc_nulls_first(), F.col("department").asc_nulls_first(),
+             F.col("use_case").asc_nulls_first()]
+    picked = _first_by(narrow, order)
+    return picked.select("request_id", "received_at", "user_code", "department", "use_case",
+                         *keep, "labels")
 
 
 def with_labels(requests: DataFrame, text_col: str = "message") -> DataFrame:
@@ -96,15 +99,14 @@ def route(labelled: DataFrame) -> DataFrame:
 def latest_usage(usage: DataFrame) -> DataFrame:
     """One usage record per request_id: the latest; ties go to more output tokens, then more
     input tokens, then the larger reply (null lowest).  Token counts: null as 0."""
-    out0 = F.coalesce(F.col("output_tokens"), F.lit(0))
-    in0 = F.coalesce(F.col("input_tokens"), F.lit(0))
-    best = F.max(F.struct(F.col("recorded_at"), out0.alias("o"), in0.alias("i"),
-                          F.col("ai_response"), F.col("output_tokens"),
-                          F.col("input_tokens"))).alias("_u")
-    return (usage.groupBy("request_id").agg(best)
-                 .select("request_id", F.col("_u.ai_response").alias("ai_response"),
-                         F.col("_u.i").cast("long").alias("input_tokens"),
-                         F.col("_u.o").cast("long").alias("output_tokens")))
+    out0 = F.coalesce(F.col("output_tokens"), F.lit(0)).cast("long")
+    in0 = F.coalesce(F.col("input_tokens"), F.lit(0)).cast("long")
+    w = Window.partitionBy("request_id").orderBy(
+        F.col("recorded_at").desc(), out0.desc(), in0.desc(), F.col("ai_response").desc_nulls_last(),
+        F.col("output_tokens").desc_nulls_last(), F.col("input_tokens").desc_nulls_last())
+    return (usage.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+                 .select("request_id", "ai_response", in0.alias("input_tokens"),
+                         out0.alias("output_tokens")))
 
 
 def respond(routed: DataFrame, usage: DataFrame) -> DataFrame:
@@ -156,13 +158,16 @@ def log_rows(priced: DataFrame) -> DataFrame:
 def arrival_keys(requests: DataFrame) -> DataFrame:
     """(request_id, received_at) of every request whose first copy has a prompt text.
 
-    Only the arrival stamp and a null flag move, so numbering the log does not carry prompt
-    text.  The first copy is the earliest; among copies stamped alike one without text
-    comes first, exactly as in ``first_copies``."""
-    first = F.min(F.struct(F.col("received_at"), F.col("message").isNotNull().alias("has_text")))
-    return (requests.groupBy("request_id").agg(first.alias("_f"))
-                    .filter(F.col("_f.has_text"))
-                    .select("request_id", F.col("_f.received_at").alias("received_at")))
+    The first copy is the earliest; among copies stamped alike one without text comes
+    first, exactly as in ``first_copies``.  Two ``min`` aggregates (earliest copy, earliest
+    copy without text) decide it in a hash aggregate with map-side combining, so only the
+    stamps move.
+    """
+    first = requests.groupBy("request_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min(F.when(F.col("message").isNull(), F.col("received_at"))).alias("_untexted"))
+    keep = F.col("_untexted").isNull() | (F.col("_untexted") > F.col("received_at"))
+    return first.filter(keep).select("request_id", "received_at")
 
 
 def assign_log_ids(rows: DataFrame, last_id: Column | int = 0, id_col: str = "id") -> DataFrame:

@@ -80,6 +80,12 @@ def star_violations(tables_: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def failing_checks(tables_: dict[str, DataFrame]) -> list[str]:
+    """Names of the star checks that find violations, computed in one job."""
+    parts = [df.limit(1).select(F.lit(name).alias("check")) for name, df in star_violations(tables_).items()]
+    return [r.check for r in reduce(DataFrame.unionByName, parts).collect()]
+
+
 def row_counts(tables_: dict[str, DataFrame], names=STAR_TABLES) -> DataFrame:
     """One row per table: table_name, row_count."""
     parts = [tables_[n].agg(F.count(F.lit(1)).alias("row_count"))
@@ -96,8 +102,7 @@ def build_star_into(spark: SparkSession, log: DataFrame, store: StarStore) -> Da
     require_log_columns(log)
     version = store.stage(star.build_star(log))
     written = store.read(version)
-    problems = {name: df.limit(1).count() for name, df in star_violations(written).items()}
-    bad = [name for name, n in problems.items() if n]
+    bad = failing_checks(written)
     if bad:
         raise StarValidationError(f"star version {version} fails: {', '.join(bad)}")
     store.publish(version)
@@ -181,7 +186,7 @@ def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
     merged = star.merge_into_star(store.read(), new_rows.drop("request_id"))
     version = store.stage(merged)
     written = store.read(version)
-    bad = [n for n, df in star_violations(written).items() if df.limit(1).count()]
+    bad = failing_checks(written)
     if bad:
         raise StarValidationError(f"merged star version {version} fails: {', '.join(bad)}")
     store.publish(version)

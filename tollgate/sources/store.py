@@ -117,7 +117,10 @@ class StarStore:
             df = tables[name].select(*STAR_SCHEMAS[name].fieldNames())
             writer = df.write.mode("overwrite")
             if name == "audit_events" and partition_fact_by_day:
-                df = df.withColumn("event_date", F.to_date("event_timestamp"))
+                # Rebalance on the day so that each task writes one or two day folders with
+                # files of the advisory size, instead of every task writing every day.
+                df = (df.withColumn("event_date", F.to_date("event_timestamp"))
+                        .hint("rebalance", "event_date"))
                 writer = df.write.mode("overwrite").partitionBy("event_date")
             writer.parquet(self.table_path(version, name))
         return version

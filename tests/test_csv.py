@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollgate.plans import quality
-from tollgate.sources.csv import MissingColumnError, export_csv, load_csv, read_csv_text
+from tollgate.sources.csv import MissingColumnError, export_csv, load_csv, read_export
 from tollgate.sources.schemas import STAFF_FEED
 
 
@@ -35,11 +35,11 @@ def test_export_round_trip(spark, scratch):
                                STAFF_FEED)
     export_csv(df, f"{scratch}/out", ["user_id", "username", "department_id", "role"])
     export_csv(df.limit(1), f"{scratch}/out", ["user_id", "username", "department_id", "role"])
-    back = read_csv_text(spark, f"{scratch}/out")
+    back = read_export(spark, f"{scratch}/out")
     assert back.columns == ["user_id", "username", "department_id", "role"]
     assert [tuple(r) for r in back.collect()] == [("1", "a,b", "2", None)]
     export_csv(df, f"{scratch}/out", ["user_id", "username", "department_id", "role"])
-    got = sorted(tuple(r) for r in read_csv_text(spark, f"{scratch}/out").collect())
+    got = sorted(tuple(r) for r in read_export(spark, f"{scratch}/out").collect())
     assert got == [("1", "a,b", "2", None), ("2", 'q"uote', "3", "Analyst"), ("3", " pad ", "4", "x\ny")]
 
 

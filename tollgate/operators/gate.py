@@ -14,6 +14,7 @@ from tollgate.functions.money import MONEY, token_cost
 from tollgate.functions.rules import label_string, scan_labels
 from tollgate.functions.times import to_second
 from tollgate.operators.numbering import number_rows
+from tollgate.operators.spread import spread
 
 REQUIRED_FIELDS = ("user_code", "department", "use_case", "message")
 NOT_SENT_REPLY = "BLOCKED — not sent to AI"
@@ -72,7 +73,7 @@ def scanned_first_copies(requests: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     The rules run where the data is read and only the narrow columns move, which avoids
     shuffling prompt text when the text itself is not needed downstream.
     """
-    narrow = requests.select(
+    narrow = spread(requests).select(
         "request_id", "received_at", "user_code", "department", "use_case", *keep,
         F.md5(F.col("message")).alias("_message_md5"),
         scan_labels("message").alias("labels"))

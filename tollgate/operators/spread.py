@@ -1,0 +1,16 @@
+"""Spreading a small input over all cores before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` (default: the session's default
+    parallelism) when the input has fewer splits, for example one small file read as a single
+    task.  An input with enough splits is returned unchanged, so large tables never pay for a
+    shuffle here."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

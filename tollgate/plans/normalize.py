@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import checks, profiling, reports, star
+from tollgate.operators.spread import spread
 from tollgate.plans.inputs import FEED_TO_STAR
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
@@ -133,7 +134,7 @@ def count_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows whose stored labels or decision differ from the current rules' verdict."""
-    return profiling.stored_label_drift(tables.gate_log_raw(spark, folder))
+    return profiling.stored_label_drift(spread(tables.gate_log_raw(spark, folder)))
 
 
 def use_case_block_rate(spark: SparkSession, folder: str) -> DataFrame:

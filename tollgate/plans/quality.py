@@ -10,7 +10,7 @@ from tollgate.plans.inputs import FEEDS, FEED_TO_STAR, raw_feeds, typed_events
 from tollgate.plans.normalize import row_counts
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
-from tollgate.sources.csv import export_csv, read_csv_text
+from tollgate.sources.csv import export_csv, read_export
 from tollgate.sources.store import StarStore
 
 
@@ -135,7 +135,7 @@ def load_star_from_feeds_into(spark: SparkSession, folder: str, store: StarStore
               "null_violations": checks.null_violations(feeds),
               "fk_violations": checks.fk_violations(feeds)}
     for name, df in report.items():
-        df.write.mode("overwrite").parquet(f"{report_dir}/{version}/{name}")
+        df.write.mode("errorifexists").parquet(f"{report_dir}/{version}/{name}")
     store.publish(version)
     return row_counts(store.read(version))
 
@@ -154,4 +154,4 @@ def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> D
     return the export read back as text."""
     path = target or fresh_dir(spark, "staff_export")
     export_csv(tables.staff_feed(spark, folder), path, STAFF_EXPORT_COLUMNS)
-    return read_csv_text(spark, path).select(*STAFF_EXPORT_COLUMNS)
+    return read_export(spark, path).select(*STAFF_EXPORT_COLUMNS)

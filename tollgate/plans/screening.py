@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.money import token_cost as price_tokens
 from tollgate.functions.rules import RULES_BY_NAME, rule_fires, scan_labels
 from tollgate.operators import gate, profiling
+from tollgate.operators.spread import spread
 from tollgate.operators.star import typed_log
 from tollgate.session import fresh_dir
 from tollgate.sources import tables
@@ -61,13 +62,13 @@ def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Labels for each shared document, scanning the whole text."""
-    docs = tables.documents(spark, folder)
+    docs = spread(tables.documents(spark, folder))
     return docs.select("doc_id", scan_labels("text").alias("labels"))
 
 
 def scan_conversation_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Labels for every chat turn of the shared conversations."""
-    turns = tables.conversations(spark, folder)
+    turns = spread(tables.conversations(spark, folder))
     return turns.select("conv_id", "turn", "role", scan_labels("text").alias("labels"))
 
 

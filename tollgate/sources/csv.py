@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tollgate.sources.store import Versions
+
 
 class MissingColumnError(ValueError):
     """A CSV lacks a column the load needs."""
@@ -36,18 +38,35 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``columns`` of ``df`` in that order as UTF-8 CSV with a header, replacing any
-    earlier export at ``path``.  Null text is an empty field; quoting as needed."""
-    (df.select(*columns).write.mode("overwrite")
+def export_csv(df: DataFrame, target: str, columns: list[str]) -> str:
+    """Export ``columns`` of ``df`` in that order as UTF-8 CSV with a header under ``target``.
+
+    Each export is a new version folder published when complete; it replaces the earlier
+    export as the one ``read_export`` returns, and nothing earlier is deleted.  Null text is
+    an empty field; fields are quoted where needed.  Returns the version's folder.
+    """
+    versions = Versions(df.sparkSession, target)
+    version = versions.new_version()
+    path = versions.path(version)
+    (df.select(*columns).write.mode("errorifexists")
        .option("header", True).option("encoding", "UTF-8")
        .option("quote", '"').option("escape", '"').option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
+    versions.publish(version)
+    return path
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export back with every column as text."""
+    """Read CSV files back with every column as text."""
     return (spark.read.option("header", True).option("encoding", "UTF-8")
                  .option("quote", '"').option("escape", '"').option("multiLine", True)
                  .option("inferSchema", False).csv(path))
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """The current export under ``target``, every column as text."""
+    version = Versions(spark, target).current()
+    if version is None:
+        raise FileNotFoundError(f"no export under {target}")
+    return read_csv_text(spark, Versions(spark, target).path(version))

@@ -1,12 +1,15 @@
-"""Tables that jobs write: the append-only request log and the versioned star.
-
-The request log is a folder of Parquet parts.  It may sit on top of an older, read-only
-log (for example the gate's earlier log): reading it returns both, and new ids continue
-after the largest id of both.
-
-The star is stored as whole versions, ``<root>/v=<version>/<table>``.  A new version is
-written in full, checked, and only then named in ``<root>/_CURRENT``; readers follow that
-pointer, so a failed or rejected load leaves the previous star in place.
+"""Tables that jobs write, stored write-once: nothing is ever overwritten or removed.
+
+* ``BatchSink``: a folder of batches.  Batch ``b`` is written to a new attempt folder and
+  committed by a new marker file naming that folder; a batch that is already committed is not
+  written again.  A stream replaying a batch after a restart therefore neither repeats nor
+  loses it, and a crashed attempt is simply never committed.
+* ``Versions``: whole versions of a dataset, each in its own folder, published by a marker
+  inside the folder; the current version is the newest published one.
+* ``RequestLog``: the append-only request log, a ``BatchSink`` optionally on top of an older,
+  read-only log; new ids continue after the largest id of both.
+* ``StarStore``: the four star tables as ``Versions``.  A version is written in full, checked,
+  and only then published, so a failed or rejected load leaves the previous star current.
 """
 
 from __future__ import annotations
@@ -32,14 +35,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (shared storage aware)."""
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that must not exist yet; False if it already does."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:  # created meanwhile by another attempt
+        return False
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -50,12 +59,86 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     stream = fs.open(hpath)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line
+        return reader.readLine()
     finally:
         stream.close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+class BatchSink:
+    """Write-once batches under ``root``; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: str) -> str:
+        return f"{self.root}/_commit-{batch_id}"
+
+    def committed(self, batch_id: str) -> str | None:
+        """The folder holding committed batch ``batch_id``, or None."""
+        name = read_text(self.spark, self._marker(batch_id))
+        return f"{self.root}/{name}" if name else None
+
+    def write(self, df: DataFrame, batch_id: str) -> str:
+        """Write ``df`` as batch ``batch_id`` unless that batch is committed; return its folder."""
+        done = self.committed(batch_id)
+        if done:
+            return done
+        name = f"batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        create_marker(self.spark, self._marker(batch_id), name)
+        return self.committed(batch_id)
+
+    def batch_ids(self) -> list[str]:
+        return sorted(n.removeprefix("_commit-") for n in list_names(self.spark, self.root)
+                      if n.startswith("_commit-"))
+
+    def paths(self) -> list[str]:
+        return [self.committed(b) for b in self.batch_ids()]
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All committed batches (empty with ``schema`` when there are none)."""
+        paths = self.paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+class Versions:
+    """Whole versions under ``root``: ``<root>/v=<version>/`` published by a marker inside."""
+
+    MARKER = "_PUBLISHED"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def new_version(self) -> str:
+        # Sortable by time of creation; the suffix keeps concurrent versions apart.
+        return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+    def path(self, version: str) -> str:
+        return f"{self.root}/v={version}"
+
+    def publish(self, version: str) -> None:
+        create_marker(self.spark, f"{self.path(version)}/{self.MARKER}", version)
+
+    def current(self) -> str | None:
+        published = [n.removeprefix("v=") for n in list_names(self.spark, self.root)
+                     if n.startswith("v=") and path_exists(self.spark, f"{self.root}/{n}/{self.MARKER}")]
+        return max(published) if published else None
+
+
+_APPENDED = StructType([*REQUEST_LOG.fields, StructField("request_id", LongType(), True)])
+
+
 class RequestLog:
     """An append-only request log at ``path``, optionally on top of an older log."""
 
@@ -63,13 +146,11 @@ class RequestLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
+        self.sink = BatchSink(spark, self.path)
 
     def appended(self) -> DataFrame:
-        """The rows this log received (empty before the first append)."""
-        if path_exists(self.spark, self.path):
-            return (self.spark.read.schema(_APPENDED).option("recursiveFileLookup", "true")
-                        .parquet(self.path))
-        return self.spark.createDataFrame([], _APPENDED)
+        """The rows this log received, with request_id (empty before the first append)."""
+        return self.sink.read(_APPENDED)
 
     def read(self) -> DataFrame:
         """The whole log: the older log's rows, then the appended ones (request_id dropped)."""
@@ -81,55 +162,49 @@ class RequestLog:
         top = self.read().select(F.max("id")).first()[0]
         return int(top or 0)
 
-    def batch_path(self, batch_id: str) -> str:
-        return f"{self.path}/batch-{batch_id}"
-
     def append(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Append rows in log form plus ``request_id`` as one batch and return the batch as
-        written.  Writing the same ``batch_id`` again replaces that batch, so a retried
-        write never logs a row twice; a new batch id appends again."""
-        path = self.batch_path(batch_id or uuid.uuid4().hex)
-        rows.select(*_APPENDED.fieldNames()).write.mode("overwrite").parquet(path)
+        written.  A batch id that is already committed is not written again, so a retried
+        stream batch never logs a row twice; without an id every call appends anew."""
+        path = self.sink.write(rows.select(*_APPENDED.fieldNames()), batch_id or _fresh_batch_id())
         return self.spark.read.schema(_APPENDED).parquet(path)
 
 
-_APPENDED = StructType([*REQUEST_LOG.fields, StructField("request_id", LongType(), True)])
+def _fresh_batch_id() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 class StarStore:
-    """Versioned star tables under ``root``; ``publish`` replaces all four together."""
+    """Versioned star tables under ``root``; ``publish`` makes all four current together."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_CURRENT"
+        self.versions = Versions(spark, root)
 
     def current_version(self) -> str | None:
-        return read_text(self.spark, self.pointer)
+        return self.versions.current()
 
     def stage(self, tables: dict[str, DataFrame], partition_fact_by_day: bool = True) -> str:
         """Write a complete new version, parents first, and return its name (not published)."""
-        version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = self.versions.new_version()
         for name in STAR_TABLES:
             df = tables[name].select(*STAR_SCHEMAS[name].fieldNames())
-            writer = df.write.mode("overwrite")
+            writer = df.write.mode("errorifexists")
             if name == "audit_events" and partition_fact_by_day:
                 # Rebalance on the day so that each task writes one or two day folders with
                 # files of the advisory size, instead of every task writing every day.
                 df = (df.withColumn("event_date", F.to_date("event_timestamp"))
                         .hint("rebalance", "event_date"))
-                writer = df.write.mode("overwrite").partitionBy("event_date")
+                writer = df.write.mode("errorifexists").partitionBy("event_date")
             writer.parquet(self.table_path(version, name))
         return version
 
     def publish(self, version: str) -> None:
-        write_text(self.spark, self.pointer, version)
+        self.versions.publish(version)
 
     def table_path(self, version: str, name: str) -> str:
-        return f"{self.root}/v={version}/{name}"
+        return f"{self.versions.path(version)}/{name}"
 
     def read(self, version: str | None = None) -> dict[str, DataFrame]:
         version = version or self.current_version()

@@ -2,9 +2,9 @@
 
 Each request id is logged once: a streaming ``dropDuplicates`` on request_id keeps every id
 seen so far in the state store (no watermark, so a copy arriving days late is still
-recognised).  Each micro-batch is written to its own folder of the request log, named by
-batch id; a batch replayed after a restart rewrites that same folder, so a restart from
-the checkpoint neither loses nor repeats a row.  Ids are ``last_id + batch * 2^40 + k`` with
+recognised).  Each micro-batch is committed to the request log under its batch id; a batch replayed
+after a restart finds itself committed and is not written again, so a restart from the
+checkpoint neither loses nor repeats a row.  Ids are ``last_id + batch * 2^40 + k`` with
 k dense in arrival order within the batch: unique, above every id of the earlier log and
 reproducible on replay.
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import gate
-from tollgate.sources.store import RequestLog, path_exists
+from tollgate.sources.store import BatchSink, RequestLog, Versions
 from tollgate.streaming.sources import stream_table
 
 BATCH_ID_SPAN = 1 << 40
@@ -31,16 +31,20 @@ def screen_stream(requests: DataFrame, usage: DataFrame, log: RequestLog, checkp
 
     ``usage`` is a static table of recorded usage.  Returns the started query."""
     spark = requests.sparkSession
-    # One usage record per request, reduced once per stream rather than once per batch.
-    usage_path = checkpoint.rstrip("/") + "_usage"
-    if not path_exists(spark, usage_path):
-        gate.latest_usage(usage).write.mode("overwrite").parquet(usage_path)
-    latest = spark.read.parquet(usage_path)
+    # One usage record per request, reduced once per stream rather than once per batch;
+    # a restarted stream reuses the published reduction.
+    reduced = Versions(spark, checkpoint.rstrip("/") + "_usage")
+    version = reduced.current()
+    if version is None:
+        version = reduced.new_version()
+        gate.latest_usage(usage).write.mode("errorifexists").parquet(reduced.path(version))
+        reduced.publish(version)
+    latest = spark.read.parquet(reduced.path(version))
+    quarantine = BatchSink(spark, quarantine_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("message").isNull()) \
-             .withColumn("missing_field", F.lit("message")) \
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch-{batch_id:012d}")
+        quarantine.write(batch.filter(F.col("message").isNull())
+                              .withColumn("missing_field", F.lit("message")), f"{batch_id:012d}")
         texts = batch.filter(F.col("message").isNotNull())
         rows = gate.screen_rows(texts, latest, last_id + batch_id * BATCH_ID_SPAN, price_in, price_out)
         log.append(rows, f"{batch_id:012d}")

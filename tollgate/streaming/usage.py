@@ -2,8 +2,8 @@
 
 The day totals are streaming state (one row per day, so it stays small); no watermark is
 set, so an event counts however late it arrives.  Each micro-batch emits the complete set of
-day totals, which replaces the result table as a whole; a replayed batch writes the same
-totals again.  Money is summed exactly as decimals and rounded when read.
+day totals, committed under its batch id; the newest committed batch is the result, and a
+replayed batch that is already committed is not written again.  Money is summed exactly as decimals and rounded when read.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.money import round_money
 from tollgate.plans.inputs import typed_events
+from tollgate.sources.store import BatchSink
 from tollgate.streaming.sources import stream_table
 
 
@@ -29,8 +30,10 @@ def start_daily_usage_stream(audit: DataFrame, result_path: str, checkpoint: str
     """Start the stream over ``audit`` (a streaming audit feed) writing day totals."""
     totals = day_totals(typed_events(audit))
 
+    sink = BatchSink(audit.sparkSession, result_path)
+
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path}/batch-{batch_id:012d}")
+        sink.write(batch, f"{batch_id:012d}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write_totals)
                     .option("checkpointLocation", checkpoint))
@@ -40,13 +43,9 @@ def start_daily_usage_stream(audit: DataFrame, result_path: str, checkpoint: str
 
 
 def latest_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    """The day totals of the last completed batch, rounded for reporting."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(result_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                   if st.getPath().getName().startswith("batch-"))
-    df = spark.read.parquet(f"{result_path}/{names[-1]}")
+    """The day totals of the last committed batch, rounded for reporting."""
+    paths = BatchSink(spark, result_path).paths()
+    df = spark.read.parquet(paths[-1])
     return df.select("event_date", "total_requests",
                      F.col("total_tokens").cast("long").alias("total_tokens"),
                      round_money("cost_exact", 2).alias("total_cost"))

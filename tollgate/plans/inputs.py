@@ -38,5 +38,15 @@ def feed_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def raw_events_since(audit: DataFrame, cutoff) -> DataFrame:
+    """Audit rows that can be at or after ``cutoff``, selected on the stored text so that the
+    filter reaches the Parquet scan (row groups wholly before the cutoff day are skipped).
+
+    Both stored shapes start with 'YYYY-MM-DD', so comparing the text with the cutoff's day
+    keeps every row at or after the cutoff (and a few earlier that day, which the exact
+    filter on the parsed time then drops)."""
+    return audit.filter(F.col("event_timestamp") >= F.lit(cutoff.strftime("%Y-%m-%d")))
+
+
 def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.to_date("event_timestamp"))

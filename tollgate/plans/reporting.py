@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import profiling, reports
-from tollgate.plans.inputs import feed_star
+from tollgate.plans.inputs import feed_star, raw_events_since, typed_events
 from tollgate.sources import tables
 
 # Shared DuckDB building blocks: typed events with exact money in micro-dollars.
@@ -118,7 +118,8 @@ def repeat_offenders_7d(spark: SparkSession, folder: str,
                         as_of: dt.datetime = reports.DEFAULT_AS_OF) -> DataFrame:
     """Users with more than three blocked prompts in the seven days before ``as_of``."""
     s = feed_star(spark, folder)
-    return reports.repeat_offenders(s["audit_events"], s["users"], s["departments"], as_of)
+    recent = typed_events(raw_events_since(tables.audit_feed(spark, folder), as_of - dt.timedelta(days=7)))
+    return reports.repeat_offenders(recent, s["users"], s["departments"], as_of)
 
 
 REPEAT_OFFENDERS_7D_SQL = f"""

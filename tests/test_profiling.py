@@ -88,3 +88,19 @@ def test_entry_blocked_departments_brute_force(spark, odd):
     got = [(r.department, (r.total_requests, r.blocked_count)) for r in
            screening.entry_blocked_departments(spark, odd).collect()]
     assert got == want
+
+
+def test_reply_gaps_daily(spark, odd):
+    rows = {r.event_date: r for r in screening.reply_gaps_daily(spark, odd).collect()}
+    usage = {}
+    for r in read(odd, "usage_records"):
+        usage.setdefault(r["request_id"], []).append(r)
+    log = screening.screen_requests(spark, odd).filter("action = 'CLEARED'").collect()
+    want = {}
+    for r in log:
+        day = r.timestamp.date()
+        c, g = want.get(day, (0, 0))
+        want[day] = (c + 1, g + (r.ai_response == "BLOCKED — not sent to AI"))
+    assert {d: (r.cleared, r.without_reply) for d, r in rows.items()} == want
+    # a cleared request without any usage record is one of the gaps
+    assert any(r.request_id not in usage for r in log)

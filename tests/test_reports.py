@@ -37,6 +37,7 @@ ORACLES = {
     "usage_reconciliation": (screening.usage_reconciliation, screening.USAGE_RECONCILIATION_SQL, False),
     "use_case_block_rate": (normalize.use_case_block_rate, normalize.USE_CASE_BLOCK_RATE_SQL, True),
     "user_department_moves": (normalize.user_department_moves, normalize.USER_DEPARTMENT_MOVES_SQL, False),
+    "cost_by_use_case": (normalize.cost_by_use_case, normalize.COST_BY_USE_CASE_SQL, True),
 }
 
 

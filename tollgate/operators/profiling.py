@@ -155,3 +155,30 @@ def daily_gate_summary(log_rows: DataFrame) -> DataFrame:
         F.sum("total_tokens").cast("long").alias("total_tokens"),
         F.sum("cost_usd").cast("decimal(28,6)").alias("total_cost"))
     return per.orderBy("event_date")
+
+
+def cost_by_use_case(log: DataFrame) -> DataFrame:
+    """Per use case of the typed log (null its own group): requests, tokens, exact spend to
+    4 places and the block rate, highest spend first."""
+    per = log.groupBy("use_case").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce("input_tokens", F.lit(0)) + F.coalesce("output_tokens", F.lit(0)))
+         .cast("long").alias("total_tokens"),
+        F.sum(F.coalesce("cost_usd", F.lit(0).cast("decimal(18,6)"))).alias("_cost"),
+        F.count_if(F.col("action") == "BLOCKED").alias("blocked"))
+    return (per.orderBy(F.col("_cost").desc(), F.col("use_case").asc_nulls_first())
+               .select("use_case", "requests", "total_tokens",
+                       F.round("_cost", 4).cast("double").alias("total_cost"),
+                       ratio_half_up("blocked", "requests", 2, 100).alias("block_rate_pct")))
+
+
+def reply_gaps_daily(log_rows: DataFrame) -> DataFrame:
+    """Per day of the log stamp: cleared requests, those logged without a model reply, and
+    their share, to watch the model service."""
+    from tollgate.operators.gate import NOT_SENT_REPLY
+    cleared = log_rows.filter(F.col("action") == "CLEARED")
+    per = cleared.groupBy(F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("cleared"),
+        F.count_if(F.col("ai_response") == NOT_SENT_REPLY).alias("without_reply"))
+    return (per.withColumn("gap_pct", ratio_half_up("without_reply", "cleared", 2, 100))
+               .orderBy("event_date"))

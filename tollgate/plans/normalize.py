@@ -151,6 +151,24 @@ SELECT use_case, total, blocked,
 FROM per ORDER BY block_rate_pct DESC, use_case ASC NULLS FIRST"""
 
 
+def cost_by_use_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, tokens, spend and block rate per use case label of the gate log."""
+    return profiling.cost_by_use_case(log_scan(spark, folder))
+
+
+COST_BY_USE_CASE_SQL = """
+WITH per AS (
+  SELECT use_case, COUNT(*) AS requests,
+         CAST(SUM(COALESCE(input_tokens, 0) + COALESCE(output_tokens, 0)) AS BIGINT) AS total_tokens,
+         SUM(COALESCE(CAST(ROUND(cost_usd * 1000000) AS HUGEINT), 0)) AS micros,
+         COUNT(*) FILTER (WHERE action = 'BLOCKED') AS blocked
+  FROM gate_log GROUP BY 1)
+SELECT use_case, requests, total_tokens,
+       CAST((2 * micros + 100) // 200 AS DOUBLE) / 10000 AS total_cost,
+       CAST((2 * CAST(blocked AS HUGEINT) * 10000 + requests) // (2 * requests) AS DOUBLE) / 100 AS block_rate_pct
+FROM per ORDER BY micros DESC, use_case ASC NULLS FIRST"""
+
+
 def user_department_moves(spark: SparkSession, folder: str) -> DataFrame:
     """User codes logged under several department texts, with the one that owns them."""
     return profiling.user_department_moves(tables.gate_log_raw(spark, folder))

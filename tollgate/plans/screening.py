@@ -135,6 +135,12 @@ def daily_gate_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.daily_gate_summary(rows)
 
 
+def reply_gaps_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: cleared requests and those the screen logs without a model reply."""
+    rows = gate.screen(tables.prompt_requests(spark, folder), tables.usage_records(spark, folder))
+    return profiling.reply_gaps_daily(rows)
+
+
 def entry_blocked_departments(spark: SparkSession, folder: str) -> DataFrame:
     """From raw prompts to the five department texts with the most blocked requests."""
     screened = screened_requests(spark, folder).filter(F.col("labels").isNotNull())

@@ -62,6 +62,18 @@ def test_stored_label_drift(spark, odd):
     assert got == sorted(want)
 
 
+def test_label_drift_summary_adds_up(spark, odd):
+    drift = normalize.stored_label_drift(spark, odd).collect()
+    summary = normalize.label_drift_summary(spark, odd).collect()
+    assert sum(r.log_rows for r in summary) == len(drift)
+    counts = {}
+    for r in drift:
+        key = (r.stored_labels, r.current_labels, r.stored_action, r.current_action)
+        counts[key] = counts.get(key, 0) + 1
+    assert {(r.stored_labels, r.current_labels, r.stored_action, r.current_action): r.log_rows
+            for r in summary} == counts
+
+
 def test_label_combinations_add_up(spark, odd):
     combos = screening.label_combinations(spark, odd).collect()
     routed = screening.route_requests(spark, odd).count()

@@ -182,3 +182,12 @@ def reply_gaps_daily(log_rows: DataFrame) -> DataFrame:
         F.count_if(F.col("ai_response") == NOT_SENT_REPLY).alias("without_reply"))
     return (per.withColumn("gap_pct", ratio_half_up("without_reply", "cleared", 2, 100))
                .orderBy("event_date"))
+
+
+def label_drift_summary(drift: DataFrame) -> DataFrame:
+    """How many log rows move from each stored verdict to each current one (rows from
+    ``stored_label_drift``), most rows first: the size of a rules change."""
+    return (drift.groupBy("stored_labels", "current_labels", "stored_action", "current_action")
+                 .agg(F.count(F.lit(1)).alias("log_rows"))
+                 .orderBy(F.col("log_rows").desc(), F.col("stored_labels").asc_nulls_first(),
+                          "current_labels", "stored_action", "current_action"))

@@ -137,6 +137,11 @@ def stored_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.stored_label_drift(spread(tables.gate_log_raw(spark, folder)))
 
 
+def label_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows per (stored verdict, current verdict) pair where the two differ."""
+    return profiling.label_drift_summary(stored_label_drift(spark, folder))
+
+
 def use_case_block_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Block rate per use case label of the gate log."""
     return profiling.use_case_block_rate(tables.gate_log_raw(spark, folder))

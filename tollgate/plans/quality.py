@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollgate.operators import checks
 from tollgate.plans.inputs import FEEDS, FEED_TO_STAR, raw_feeds, typed_events

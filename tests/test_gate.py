@@ -120,3 +120,37 @@ def test_log_ids_dense_in_arrival_order(spark, request, folder):
     start = rows[0].log_id
     assert [r.log_id for r in rows] == list(range(start, start + len(rows)))
     assert start == 6002
+
+
+def test_responder_answers_cleared_prompts_only(spark):
+    import re as pyre
+
+    import pandas as pd
+
+    from tollgate.functions.rules import RULES
+
+    rules = [pyre.compile(r.pattern, pyre.IGNORECASE if r.ignore_case else 0) for r in RULES]
+
+    def responder(asked: pd.DataFrame) -> pd.DataFrame:
+        # A stand-in model made up for the test: it fails if a prompt with personal data
+        # reaches it, and otherwise answers with the prompt's length.
+        for text in asked["message"]:
+            if any(rx.search(text) for rx in rules):
+                raise AssertionError(f"blocked prompt reached the responder: {text}")
+        return pd.DataFrame({"request_id": asked["request_id"],
+                             "ai_response": "len " + asked["message"].str.len().astype(str),
+                             "input_tokens": asked["message"].str.len(), "output_tokens": 7})
+
+    df = requests(spark, [
+        (1, T0, "E1", "Tax", "u", "Call 212-555-0147"),
+        (2, T0, "E2", "Tax", "u", "Summarize the report"),
+        (3, T0, "E3", "Tax", "u", "mail a@example.org"),
+        (4, T0, "E4", "Tax", "u", ""),
+    ])
+    rows = {r.request_id: r for r in gate.screen_rows(df, None, 10, responder=responder).collect()}
+    assert (rows[2].ai_response, rows[2].input_tokens, rows[2].output_tokens) == ("len 20", 20, 7)
+    assert rows[2].cost_usd == Decimal("0.000165")
+    assert rows[4].ai_response == "len 0"
+    for blocked in (1, 3):
+        assert (rows[blocked].action, rows[blocked].ai_response, rows[blocked].input_tokens) == \
+            ("BLOCKED", gate.NOT_SENT_REPLY, 0)

@@ -16,6 +16,7 @@ from tollgate.functions.times import to_second
 from tollgate.operators.numbering import number_rows
 from tollgate.operators.spread import spread
 
+
 REQUIRED_FIELDS = ("user_code", "department", "use_case", "message")
 NOT_SENT_REPLY = "BLOCKED — not sent to AI"
 BLOCKED, CLEARED = "BLOCKED", "CLEARED"
@@ -127,6 +128,45 @@ def respond(routed: DataFrame, usage: DataFrame) -> DataFrame:
                   .drop("_rid", "_reply", "_in", "_out"))
 
 
+REPLY_FIELDS = (("ai_response", "string"), ("input_tokens", "bigint"), ("output_tokens", "bigint"))
+
+
+def respond_with(routed: DataFrame, responder) -> DataFrame:
+    """Answer cleared requests with a caller-supplied model ``responder``.
+
+    ``responder`` takes a pandas DataFrame with ``request_id`` and ``message`` (cleared rows
+    only) and returns one with ``request_id``, ``ai_response``, ``input_tokens`` and
+    ``output_tokens``.  It runs in Arrow batches on the executors; blocked rows pass through
+    without reaching it and get no reply and 0 tokens.  A task may be retried, so the
+    responder should treat request_id as an idempotency key, and the result should be
+    written once (as the request log is) before it is reused.
+    """
+    import pandas as pd
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    types = {"string": StringType(), "bigint": LongType()}
+    fields = [f for f in routed.schema.fields if f.name not in dict(REPLY_FIELDS)]
+    schema = StructType(fields + [StructField(n, types[t], True) for n, t in REPLY_FIELDS])
+
+    def answer(batches):
+        for pdf in batches:
+            cleared = pdf["action"] == CLEARED
+            reply = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
+            tokens_in = pd.Series(0, index=pdf.index, dtype="int64")
+            tokens_out = pd.Series(0, index=pdf.index, dtype="int64")
+            if cleared.any():
+                asked = pdf.loc[cleared, ["request_id", "message"]]
+                got = responder(asked.reset_index(drop=True)).set_index("request_id")
+                ids = asked["request_id"]
+                reply.loc[cleared] = ids.map(got["ai_response"]).to_numpy()
+                tokens_in.loc[cleared] = ids.map(got["input_tokens"]).fillna(0).astype("int64").to_numpy()
+                tokens_out.loc[cleared] = ids.map(got["output_tokens"]).fillna(0).astype("int64").to_numpy()
+            yield pdf[[f.name for f in fields]].assign(ai_response=reply, input_tokens=tokens_in,
+                                                       output_tokens=tokens_out)
+
+    return routed.select(*[f.name for f in fields]).mapInPandas(answer, schema)
+
+
 def price(answered: DataFrame, price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
     """Add ``cost_usd`` (decimal(18,6)) from input and output tokens at per-million prices."""
     return answered.withColumn("cost_usd", token_cost("input_tokens", "output_tokens",
@@ -188,19 +228,22 @@ def null_message_rows(requests: DataFrame) -> DataFrame:
                     .withColumn("missing_field", F.lit("message")))
 
 
-def screen_rows(requests: DataFrame, latest: DataFrame, last_id: Column | int = 0,
-                price_in: int | float = 3, price_out: int | float = 15) -> DataFrame:
+def screen_rows(requests: DataFrame, latest: DataFrame | None, last_id: Column | int = 0,
+                price_in: int | float = 3, price_out: int | float = 15,
+                responder=None) -> DataFrame:
     """Requests -> log rows (with request_id), one per request with a prompt text, given
     the recorded usage already reduced to one record per request (``latest_usage``).
 
     The earliest copy of each request is used; requests whose copy has no text are left
     out (see ``null_message_rows``) and never cleared.  Blocked prompts are never answered.
     Log ids are computed on the narrow arrival keys and joined back on request_id, which the
-    wide rows are already partitioned by after picking first copies.
+    wide rows are already partitioned by after picking first copies.  With a ``responder``
+    (see ``respond_with``) cleared prompts are answered by it instead of recorded usage.
     """
     firsts = first_copies(requests).filter(F.col("message").isNotNull())
     routed = route(with_labels(firsts))
-    priced = price(respond(routed, latest), price_in, price_out)
+    answered = respond_with(routed, responder) if responder is not None else respond(routed, latest)
+    priced = price(answered, price_in, price_out)
     ids = assign_log_ids(arrival_keys(requests), last_id).select("request_id", "id")
     rows = log_rows(priced).join(ids, "request_id")
     return rows.select("id", "request_id", *LOG_COLUMNS[1:])

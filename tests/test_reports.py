@@ -38,6 +38,17 @@ ORACLES = {
     "use_case_block_rate": (normalize.use_case_block_rate, normalize.USE_CASE_BLOCK_RATE_SQL, True),
     "user_department_moves": (normalize.user_department_moves, normalize.USER_DEPARTMENT_MOVES_SQL, False),
     "cost_by_use_case": (normalize.cost_by_use_case, normalize.COST_BY_USE_CASE_SQL, True),
+    "null_violations": (quality.null_violations, quality.NULL_VIOLATIONS_SQL, False),
+    "log_scan": (normalize.log_scan, normalize.LOG_SCAN_SQL, False),
+    "log_readback": (normalize.log_readback, normalize.LOG_READBACK_SQL, False),
+    "dim_departments": (normalize.dim_departments, normalize.DIM_DEPARTMENTS_SQL, False),
+    "dim_users": (normalize.dim_users, normalize.DIM_USERS_SQL, False),
+    "fact_audit_events": (normalize.fact_audit_events, normalize.FACT_AUDIT_EVENTS_SQL, False),
+    "child_pii_events": (normalize.child_pii_events, normalize.CHILD_PII_EVENTS_SQL, False),
+    "log_daily_usage": (normalize.log_daily_usage, normalize.LOG_DAILY_USAGE_SQL, True),
+    "request_intake": (screening.request_intake, screening.REQUEST_INTAKE_SQL, False),
+    "token_cost": (screening.token_cost, screening.TOKEN_COST_SQL, False),
+    "log_ids": (screening.log_ids, screening.LOG_IDS_SQL, False),
 }
 
 

@@ -25,11 +25,21 @@ def log_scan(spark: SparkSession, folder: str) -> DataFrame:
     return star.typed_log(tables.gate_log_raw(spark, folder))
 
 
+LOG_SCAN_SQL = """
+SELECT id, CAST("timestamp" AS TIMESTAMP) AS "timestamp", user_id, department, use_case,
+       original_input, pii_detected, pii_count, action, input_tokens, output_tokens,
+       total_tokens, CAST(cost_usd AS DECIMAL(18,6)) AS cost_usd, ai_response
+FROM gate_log"""
+
+
 def log_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Caller, action and detected labels for every logged request."""
     return tables.gate_log_raw(spark, folder).select("user_id", "action", "pii_detected")
 
 
+LOG_READBACK_SQL = "SELECT user_id, action, pii_detected FROM gate_log"
+
+
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return star.build_star(log_scan(spark, folder))
 
@@ -39,22 +49,61 @@ def dim_departments(spark: SparkSession, folder: str) -> DataFrame:
     return star.dim_departments(log_scan(spark, folder))
 
 
+DIM_DEPARTMENTS_SQL = """
+WITH names AS (SELECT DISTINCT department AS department_name FROM gate_log),
+n AS (SELECT ROW_NUMBER() OVER (ORDER BY department_name) AS department_id, department_name FROM names)
+SELECT department_id, department_name, 'CC' || CAST(1000 + department_id AS VARCHAR) AS cost_center FROM n"""
+
+
 def dim_users(spark: SparkSession, folder: str) -> DataFrame:
     """User dimension: one row per user code, owned by the department of its first row."""
     log = log_scan(spark, folder)
     return star.dim_users(log, star.dim_departments(log))
 
 
+DIM_USERS_SQL = f"""
+WITH d AS ({DIM_DEPARTMENTS_SQL}),
+firsts AS (SELECT user_id AS username, arg_min(department, id) AS department FROM gate_log GROUP BY 1),
+n AS (SELECT ROW_NUMBER() OVER (ORDER BY username) AS user_id, username, department FROM firsts)
+SELECT n.user_id, n.username, d.department_id, 'Unknown' AS role
+FROM n JOIN d ON d.department_name = n.department"""
+
+
 def fact_audit_events(spark: SparkSession, folder: str) -> DataFrame:
     """One audit event per log row, keyed to the dimensions, without prompt text."""
     return _star(spark, folder)["audit_events"]
 
 
+FACT_AUDIT_EVENTS_SQL = f"""
+WITH d AS ({DIM_DEPARTMENTS_SQL}), u AS ({DIM_USERS_SQL})
+SELECT g.id AS event_id, CAST(g."timestamp" AS TIMESTAMP) AS event_timestamp, u.user_id,
+       d.department_id, CASE WHEN g.pii_count > 0 THEN 1 ELSE 0 END AS pii_detected,
+       g.action AS routing_decision, COALESCE(g.input_tokens, 0) AS prompt_tokens,
+       COALESCE(g.output_tokens, 0) AS response_tokens,
+       COALESCE(CAST(g.cost_usd AS DECIMAL(18,6)), 0) AS cost_usd
+FROM gate_log g JOIN u ON u.username = g.user_id JOIN d ON d.department_name = g.department"""
+
+
 def child_pii_events(spark: SparkSession, folder: str) -> DataFrame:
     """One child row per stored label piece of each log row."""
     return star.child_pii_events(log_scan(spark, folder))
 
 
+CHILD_PII_EVENTS_SQL = r"""
+WITH kept AS (
+  SELECT id, string_split(pii_detected, ',') AS parts FROM gate_log
+  WHERE pii_detected IS NOT NULL
+    AND regexp_replace(pii_detected, '^\s+|\s+$', '', 'g') <> ''
+    AND lower(regexp_replace(pii_detected, '^\s+|\s+$', '', 'g')) <> 'none'),
+pieces AS (
+  SELECT id, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos FROM kept),
+clean AS (
+  SELECT id, pos, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS pii_type FROM pieces)
+SELECT ROW_NUMBER() OVER (ORDER BY id, pos) AS pii_event_id, id AS event_id, pii_type,
+       '[REDACTED]' AS matched_text
+FROM clean WHERE pii_type <> ''"""
+
+
 # Checks of a built star, in star table names.
 STAR_KEYS = tuple((FEED_TO_STAR[t], c) for t, c in checks.KEYS)
 STAR_REFERENCES = tuple((FEED_TO_STAR[c], col, FEED_TO_STAR[p], pcol, key)
@@ -121,6 +170,14 @@ def log_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_usage(_star(spark, folder)["audit_events"])
 
 
+LOG_DAILY_USAGE_SQL = f"""
+WITH f AS ({FACT_AUDIT_EVENTS_SQL})
+SELECT CAST(event_timestamp AS DATE) AS event_date, COUNT(*) AS total_requests,
+       CAST(SUM(prompt_tokens + response_tokens) AS BIGINT) AS total_tokens,
+       CAST(ROUND(SUM(cost_usd), 2) AS DOUBLE) AS total_cost
+FROM f GROUP BY 1 ORDER BY 1 DESC"""
+
+
 def log_block_ratio_by_pii_type(spark: SparkSession, folder: str) -> DataFrame:
     """Block share per stored PII label on the star built from the gate log."""
     s = _star(spark, folder)

@@ -82,6 +82,22 @@ def null_violations(spark: SparkSession, folder: str) -> DataFrame:
     return checks.null_violations(raw_feeds(spark, folder))
 
 
+def _null_counts_sql() -> str:
+    from tollgate.operators.checks import OPTIONAL
+    from tollgate.sources.schemas import TABLE_SCHEMAS
+    parts = []
+    for table in ("department_feed", "staff_feed", "audit_feed", "pii_match_feed"):
+        for col in TABLE_SCHEMAS[table].fieldNames():
+            if (table, col) not in OPTIONAL:
+                parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                             f"COUNT(*) FILTER (WHERE {col} IS NULL) AS null_count FROM {table}")
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) t WHERE null_count > 0"
+
+
+# Null counts of every required feed column, one SELECT per column.
+NULL_VIOLATIONS_SQL = _null_counts_sql()
+
+
 def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows whose reference matches no parent row."""
     return checks.fk_violations(raw_feeds(spark, folder))

@@ -21,6 +21,12 @@ def request_intake(spark: SparkSession, folder: str) -> DataFrame:
     return complete
 
 
+REQUEST_INTAKE_SQL = """
+SELECT * FROM prompt_requests
+WHERE user_code IS NOT NULL AND department IS NOT NULL AND use_case IS NOT NULL
+  AND message IS NOT NULL"""
+
+
 def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Received prompts missing a required field, with the first missing field's name."""
     _, quarantine = gate.intake(tables.prompt_requests(spark, folder))
@@ -93,6 +99,13 @@ def token_cost(spark: SparkSession, folder: str) -> DataFrame:
                         price_tokens("input_tokens", "output_tokens").alias("cost_usd"))
 
 
+TOKEN_COST_SQL = """
+SELECT request_id, recorded_at,
+       CAST(CAST(3 * COALESCE(input_tokens, 0) + 15 * COALESCE(output_tokens, 0) AS DECIMAL(18,0))
+            / 1000000 AS DECIMAL(18,6)) AS cost_usd
+FROM usage_records"""
+
+
 def gate_log(spark: SparkSession, folder: str) -> DataFrame:
     """The gate's earlier log, typed."""
     return typed_log(tables.gate_log_raw(spark, folder))
@@ -105,6 +118,16 @@ def log_ids(spark: SparkSession, folder: str) -> DataFrame:
     return gate.assign_log_ids(keys, last, "log_id").select("request_id", "log_id")
 
 
+LOG_IDS_SQL = """
+WITH f AS (
+  SELECT request_id, MIN(received_at) AS received_at,
+         MIN(CASE WHEN message IS NULL THEN received_at END) AS untexted
+  FROM prompt_requests GROUP BY 1)
+SELECT request_id,
+       (SELECT COALESCE(MAX(id), 0) FROM gate_log) + ROW_NUMBER() OVER (ORDER BY received_at, request_id) AS log_id
+FROM f WHERE untexted IS NULL OR untexted > received_at"""
+
+
 def screen_into_log(spark: SparkSession, requests: DataFrame, usage: DataFrame,
                     log: RequestLog, price_in: int | float = 3,
                     price_out: int | float = 15) -> DataFrame:

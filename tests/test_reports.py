@@ -7,7 +7,7 @@ import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from tollgate.operators import reports
-from tollgate.plans import normalize, quality, reporting, screening
+from tollgate.plans import normalize, quality, reporting, screening, streams
 from tollgate.plans.inputs import typed_events
 from tollgate.sources.schemas import AUDIT_FEED, DEPARTMENT_FEED, STAFF_FEED
 
@@ -49,6 +49,15 @@ ORACLES = {
     "request_intake": (screening.request_intake, screening.REQUEST_INTAKE_SQL, False),
     "token_cost": (screening.token_cost, screening.TOKEN_COST_SQL, False),
     "log_ids": (screening.log_ids, screening.LOG_IDS_SQL, False),
+    "request_quarantine": (screening.request_quarantine, screening.REQUEST_QUARANTINE_SQL, False),
+    "count_flag_mismatch": (normalize.count_flag_mismatch, normalize.COUNT_FLAG_MISMATCH_SQL, False),
+    "log_block_ratio_by_pii_type": (normalize.log_block_ratio_by_pii_type,
+                                    normalize.LOG_BLOCK_RATIO_BY_PII_TYPE_SQL, True),
+    "build_star": (normalize.build_star, normalize.BUILD_STAR_SQL, False),
+    "department_variants": (normalize.department_variants, normalize.DEPARTMENT_VARIANTS_SQL, False),
+    "star_health_report": (quality.star_health_report, quality.STAR_HEALTH_REPORT_SQL, False),
+    "load_star_from_feeds": (quality.load_star_from_feeds, quality.LOAD_STAR_FROM_FEEDS_SQL, False),
+    "daily_usage_stream": (streams.daily_usage_stream, reporting.DAILY_USAGE_SQL, False),
 }
 
 

@@ -184,11 +184,37 @@ def log_block_ratio_by_pii_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.block_ratio_by_pii_type(s["pii_events"], s["audit_events"])
 
 
+LOG_BLOCK_RATIO_BY_PII_TYPE_SQL = f"""
+WITH c AS ({CHILD_PII_EVENTS_SQL}), f AS ({FACT_AUDIT_EVENTS_SQL}),
+per AS (
+  SELECT c.pii_type, COUNT(*) AS total_matches,
+         COUNT(*) FILTER (WHERE f.routing_decision = 'BLOCKED') AS blocked_matches
+  FROM c JOIN f ON f.event_id = c.event_id GROUP BY 1)
+SELECT pii_type, total_matches, blocked_matches,
+       CAST((2 * CAST(blocked_matches AS HUGEINT) * 10000 + total_matches) // (2 * total_matches) AS DOUBLE) / 100
+         AS block_pct
+FROM per ORDER BY block_pct DESC, pii_type"""
+
+
 def count_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows whose stored label count disagrees with their label string."""
     return profiling.count_flag_mismatch(tables.gate_log_raw(spark, folder))
 
 
+COUNT_FLAG_MISMATCH_SQL = r"""
+WITH p AS (
+  SELECT id, pii_detected, pii_count,
+         CASE WHEN pii_detected IS NULL
+                OR regexp_replace(pii_detected, '^\s+|\s+$', '', 'g') = ''
+                OR lower(regexp_replace(pii_detected, '^\s+|\s+$', '', 'g')) = 'none' THEN 0
+              ELSE len(list_filter(list_transform(string_split(pii_detected, ','),
+                                                  lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                                   lambda x: x <> '')) END AS piece_count
+  FROM gate_log)
+SELECT id, pii_detected, pii_count, CAST(piece_count AS INTEGER) AS piece_count
+FROM p WHERE pii_count IS DISTINCT FROM piece_count"""
+
+
 def stored_label_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Log rows whose stored labels or decision differ from the current rules' verdict."""
     return profiling.stored_label_drift(spread(tables.gate_log_raw(spark, folder)))
@@ -231,6 +257,13 @@ SELECT use_case, requests, total_tokens,
 FROM per ORDER BY micros DESC, use_case ASC NULLS FIRST"""
 
 
+BUILD_STAR_SQL = f"""
+SELECT 'departments' AS table_name, COUNT(DISTINCT department) AS row_count FROM gate_log
+UNION ALL SELECT 'users', COUNT(DISTINCT user_id) FROM gate_log
+UNION ALL SELECT 'audit_events', COUNT(*) FROM gate_log
+UNION ALL SELECT 'pii_events', (SELECT COUNT(*) FROM ({CHILD_PII_EVENTS_SQL}) c)"""
+
+
 def user_department_moves(spark: SparkSession, folder: str) -> DataFrame:
     """User codes logged under several department texts, with the one that owns them."""
     return profiling.user_department_moves(tables.gate_log_raw(spark, folder))
@@ -250,6 +283,17 @@ def department_variants(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.department_variants(texts)
 
 
+DEPARTMENT_VARIANTS_SQL = r"""
+WITH texts AS (SELECT department FROM gate_log UNION ALL SELECT department FROM prompt_requests),
+per AS (SELECT department, COUNT(*) AS rows FROM texts GROUP BY 1),
+f AS (SELECT department, rows,
+             regexp_replace(regexp_replace(lower(upper(department)), '\s+', ' ', 'g'), '^ | $', '', 'g')
+               AS folded
+      FROM per),
+shared AS (SELECT folded FROM f GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT department AS variant, folded, rows FROM f JOIN shared USING (folded)"""
+
+
 def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge newly screened requests into the star built from the gate log, in place of a
     rebuild: the star is built and published once, the screen's new log rows are merged

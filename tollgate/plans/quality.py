@@ -138,6 +138,13 @@ UNION ALL SELECT 'audit_feed', COUNT(*) FROM audit_feed
 UNION ALL SELECT 'pii_match_feed', COUNT(*) FROM pii_match_feed"""
 
 
+LOAD_STAR_FROM_FEEDS_SQL = """
+SELECT 'departments' AS table_name, COUNT(*) AS row_count FROM department_feed
+UNION ALL SELECT 'users', COUNT(*) FROM staff_feed
+UNION ALL SELECT 'audit_events', COUNT(*) FROM audit_feed
+UNION ALL SELECT 'pii_events', COUNT(*) FROM pii_match_feed"""
+
+
 def load_star_from_feeds_into(spark: SparkSession, folder: str, store: StarStore,
                               report_dir: str) -> DataFrame:
     """Load the four feeds as star tables (typed, rows as given), write the violation
@@ -170,3 +177,13 @@ def csv_export(spark: SparkSession, folder: str, target: str | None = None) -> D
     path = target or fresh_dir(spark, "staff_export")
     export_csv(tables.staff_feed(spark, folder), path, STAFF_EXPORT_COLUMNS)
     return read_export(spark, path).select(*STAFF_EXPORT_COLUMNS)
+
+
+STAR_HEALTH_REPORT_SQL = f"""
+SELECT 'orphan_check' AS check_name, (SELECT COUNT(*) FROM ({ORPHAN_CHECK_SQL})) AS violations
+UNION ALL SELECT 'impossible_blocks', (SELECT COUNT(*) FROM ({IMPOSSIBLE_BLOCKS_SQL}))
+UNION ALL SELECT 'cost_sanity', (SELECT COUNT(*) FROM ({COST_SANITY_SQL}))
+UNION ALL SELECT 'key_violations', (SELECT COUNT(*) FROM ({KEY_VIOLATIONS_SQL}))
+UNION ALL SELECT 'null_violations', (SELECT COALESCE(SUM(null_count), 0) FROM ({NULL_VIOLATIONS_SQL}))
+UNION ALL SELECT 'fk_violations', (SELECT COUNT(*) FROM ({FK_VIOLATIONS_SQL}))
+UNION ALL SELECT 'blocked_with_tokens', (SELECT COUNT(*) FROM ({BLOCKED_WITH_TOKENS_SQL}))"""

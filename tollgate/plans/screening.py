@@ -33,6 +33,13 @@ def request_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
+REQUEST_QUARANTINE_SQL = """
+SELECT *, CASE WHEN user_code IS NULL THEN 'user_code' WHEN department IS NULL THEN 'department'
+               WHEN use_case IS NULL THEN 'use_case' ELSE 'message' END AS missing_field
+FROM prompt_requests
+WHERE user_code IS NULL OR department IS NULL OR use_case IS NULL OR message IS NULL"""
+
+
 def _rule_job(rule_name: str):
     rule = RULES_BY_NAME[rule_name]
 

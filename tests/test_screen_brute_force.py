@@ -20,7 +20,8 @@ def _low(v):
     return (v is not None, v if v is not None else "")
 
 
-def python_screen(requests, usage, last_id):
+def python_firsts(requests):
+    """Earliest copy per request id, copies stamped alike ordered by content."""
     by_id = {}
     for r in requests:
         by_id.setdefault(r["request_id"], []).append(r)
@@ -29,21 +30,29 @@ def python_screen(requests, usage, last_id):
         def order(r):
             md5 = hashlib.md5(r["message"].encode("utf-8")).hexdigest() if r["message"] is not None else None
             return (r["received_at"], _low(md5), _low(r["user_code"]), _low(r["department"]), _low(r["use_case"]))
-        first = min(copies, key=order)
-        if first["message"] is not None:
-            firsts.append(first)
+        firsts.append(min(copies, key=order))
+    return firsts
+
+
+def python_latest(usage):
     latest = {}
     for u in usage:
         key = (u["recorded_at"], u["output_tokens"] or 0, u["input_tokens"] or 0, _low(u["ai_response"]))
         if u["request_id"] not in latest or key > latest[u["request_id"]][0]:
             latest[u["request_id"]] = (key, u)
+    return {k: u for k, (_, u) in latest.items()}
+
+
+def python_screen(requests, usage, last_id):
+    firsts = [r for r in python_firsts(requests) if r["message"] is not None]
+    latest = python_latest(usage)
     rows = {}
     for k, r in enumerate(sorted(firsts, key=lambda r: (r["received_at"], r["request_id"])), 1):
         labels = [label for label, rx in RX if rx.search(r["message"])]
         action = "BLOCKED" if labels else "CLEARED"
         reply, tin, tout = None, 0, 0
         if action == "CLEARED" and r["request_id"] in latest:
-            u = latest[r["request_id"]][1]
+            u = latest[r["request_id"]]
             reply, tin, tout = u["ai_response"], u["input_tokens"] or 0, u["output_tokens"] or 0
         rows[r["request_id"]] = (
             last_id + k, r["request_id"], r["received_at"].replace(microsecond=0), r["user_code"],
@@ -64,3 +73,28 @@ def test_screen_matches_python(spark, odd):
     bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not bad, bad[:3]
     assert isinstance(next(iter(got.values()))[2], dt.datetime)
+
+
+def test_narrow_path_queries_match_python(spark, odd):
+    requests = pq.read_table(f"{odd}/prompt_requests.parquet").to_pylist()
+    usage = python_latest(pq.read_table(f"{odd}/usage_records.parquet").to_pylist())
+    firsts = python_firsts(requests)
+    labels = {r["request_id"]: (None if r["message"] is None else
+                                [label for label, rx in RX if rx.search(r["message"])]) for r in firsts}
+    assert {r.request_id: r.labels for r in screening.pii_scan(spark, odd).collect()} == labels
+    actions = {k: ("BLOCKED" if v else "CLEARED") for k, v in labels.items() if v is not None}
+    assert {r.request_id: r.action for r in screening.route_requests(spark, odd).collect()} == actions
+    want = {}
+    for k, a in actions.items():
+        if a == "CLEARED":
+            u = usage.get(k)
+            want[k] = (u["ai_response"], u["input_tokens"] or 0, u["output_tokens"] or 0) if u else (None, 0, 0)
+    got = {r.request_id: (r.ai_response, r.input_tokens, r.output_tokens)
+           for r in screening.respond_cleared(spark, odd).collect()}
+    assert got == want
+    combos = {}
+    for v in labels.values():
+        if v is not None:
+            key = ", ".join(v) if v else "none"
+            combos[key] = combos.get(key, 0) + 1
+    assert {r.label_set: r.requests for r in screening.label_combinations(spark, odd).collect()} == combos

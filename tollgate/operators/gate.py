@@ -40,13 +40,13 @@ def intake(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return complete, quarantine
 
 
-def _copy_order(extra: tuple[str, ...] = ()) -> list[Column]:
+def _copy_order() -> list[Column]:
     """The order that picks one copy of a request: earliest arrival first.  Copies that
     arrive at the same instant are ordered by content, so the choice is reproducible;
     a copy without a message sorts first and is never cleared in place of one with text."""
     return [F.col("received_at").asc(), F.md5(F.col("message")).asc_nulls_first(),
             F.col("user_code").asc_nulls_first(), F.col("department").asc_nulls_first(),
-            F.col("use_case").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in extra]]
+            F.col("use_case").asc_nulls_first()]
 
 
 def _first_by(df: DataFrame, order: list[Column]) -> DataFrame:

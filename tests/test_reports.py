@@ -160,3 +160,19 @@ def test_approx_users_within_five_percent(spark, odd):
     assert approx.keys() == exact.keys()
     for day, users in exact.items():
         assert abs(approx[day].approx_users - users) <= 0.05 * users
+
+
+def test_adhoc_sql_with_parameters(spark, odd):
+    statement = """
+        SELECT d.department_name, COUNT(*) AS events
+        FROM audit_events e JOIN departments d ON e.department_id = d.department_id
+        WHERE e.routing_decision = :decision
+        GROUP BY d.department_name"""
+    got = rows_of_spark(reporting.run_adhoc_sql(spark, odd, statement, {"decision": "BLOCKED"}))
+    want = rows_of_duck(duck(odd), """
+        SELECT d.department_name, COUNT(*) FROM audit_feed e
+        JOIN department_feed d ON e.department_id = d.department_id
+        WHERE e.routing_decision = 'BLOCKED' GROUP BY 1""")
+    assert not diff(got, want)
+    default = reporting.run_adhoc_sql(spark, odd)
+    assert default.columns == ["department_name", "routing_decision", "events", "cost_usd"]

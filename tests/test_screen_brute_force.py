@@ -98,3 +98,34 @@ def test_narrow_path_queries_match_python(spark, odd):
             key = ", ".join(v) if v else "none"
             combos[key] = combos.get(key, 0) + 1
     assert {r.label_set: r.requests for r in screening.label_combinations(spark, odd).collect()} == combos
+
+
+def test_daily_gate_summary_matches_python(spark, odd):
+    requests = pq.read_table(f"{odd}/prompt_requests.parquet").to_pylist()
+    usage = pq.read_table(f"{odd}/usage_records.parquet").to_pylist()
+    rows = python_screen(requests, usage, 0).values()
+    want = {}
+    for r in rows:
+        day = r[2].date()
+        n, b, c, t, cost = want.get(day, (0, 0, 0, 0, Decimal(0)))
+        want[day] = (n + 1, b + (r[9] == "BLOCKED"), c + (r[9] == "CLEARED"), t + r[12], cost + r[13])
+    got = {r.event_date: (r.requests, r.blocked, r.cleared, r.total_tokens, r.total_cost)
+           for r in screening.daily_gate_summary(spark, odd).collect()}
+    assert got == want
+
+
+def test_scan_jobs_keep_every_row(spark, odd):
+    docs = pq.read_table(f"{odd}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
+    got = {r.doc_id: r.labels for r in screening.scan_documents(spark, odd).collect()}
+    assert len(got) == len(docs)
+    for d in docs[:200]:
+        want = None if d["text"] is None else [label for label, rx in RX if rx.search(d["text"])]
+        assert got[d["doc_id"]] == want
+    turns = pq.read_table(f"{odd}/conversations.parquet").to_pylist()
+    rows = screening.scan_conversation_turns(spark, odd).collect()
+    assert len(rows) == len(turns)
+    want = sorted([(t["conv_id"], t["turn"], str(t["role"]),
+                    None if t["text"] is None else tuple(lbl for lbl, rx in RX if rx.search(t["text"])))
+                   for t in turns], key=repr)
+    assert sorted(((r.conv_id, r.turn, str(r.role), None if r.labels is None else tuple(r.labels))
+                   for r in rows), key=repr) == want

@@ -15,6 +15,7 @@ T0 = dt.datetime(2026, 7, 1, 9, 0, 0, 123456)
 
 
 def requests(spark, rows):
+    """Received prompts built by the tests; their texts, numbers and codes are made up."""
     return spark.createDataFrame(rows, PROMPT_REQUESTS)
 
 
@@ -70,6 +71,7 @@ def test_latest_usage_tie_breaks(spark):
 
 
 def test_screen_rows(spark):
+    # Made-up prompts and usage records.
     df = requests(spark, [
         (10, T0, "E1", "Tax", "Claim summary", "Call 212-555-0147"),
         (11, T0 + dt.timedelta(seconds=1), "E2", "Tax", None, "Summarize the report"),

@@ -2,7 +2,8 @@
 
 Each rule is a (label, pattern, ignore_case) triple, evaluated as an unanchored search
 (``rlike``).  Patterns are Java regular expressions run with ``(?U)`` so that ``\\w``, ``\\d``,
-``\\s`` and ``\\b`` are Unicode-aware, as in the original Python rules.
+``\\s`` and ``\\b`` are Unicode-aware: 'é' is a word character and any Unicode digit
+is a digit.
 """
 
 from __future__ import annotations

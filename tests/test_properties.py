@@ -71,3 +71,28 @@ def test_spread_only_touches_small_inputs(spark):
     spread_out = spread(narrow)
     assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def _plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue().split("\n\n")[0]
+
+
+@pytest.mark.parametrize("job", [reporting.daily_usage, reporting.top_blocked_departments,
+                                 reporting.block_ratio_by_pii_type, reporting.pii_rate,
+                                 reporting.repeat_offenders_7d, reporting.cost_outliers,
+                                 reporting.cost_outliers_all, reporting.cost_outlier_sample,
+                                 reporting.cost_per_department, reporting.daily_block_ratio,
+                                 quality.star_health_report],
+                         ids=lambda j: j.__name__)
+def test_fact_reports_use_no_window(spark, sf0001, job):
+    assert "Window" not in _plan(job(spark, sf0001))
+
+
+def test_ranking_window_runs_on_the_top_rows_only(spark, sf0001):
+    tree = _plan(reporting.cost_per_user_ranked(spark, sf0001))
+    lines = tree.splitlines()
+    window_at = next(i for i, line in enumerate(lines) if "Window" in line)
+    assert any("TakeOrderedAndProject" in line for line in lines[window_at:])

@@ -96,3 +96,25 @@ def test_ranking_window_runs_on_the_top_rows_only(spark, sf0001):
     lines = tree.splitlines()
     window_at = next(i for i, line in enumerate(lines) if "Window" in line)
     assert any("TakeOrderedAndProject" in line for line in lines[window_at:])
+
+
+def test_hot_caller_meets_hash_aggregates_only(spark):
+    from tollgate.operators import star
+    from tollgate.sources.schemas import GATE_LOG_RAW
+
+    # Made-up log: one service caller sends a third of all rows.
+    rows = []
+    for i in range(1, 3001):
+        caller = "svc-bot" if i % 3 == 0 else f"E{i % 97:04d}"
+        dept = ["Tax", "Audit", "Claims"][i % 3 if caller != "svc-bot" else (i // 3) % 3]
+        rows.append((i, "2026-07-01 10:00:00", caller, dept, None, "x", "none", 0, "CLEARED",
+                     1, 1, 2, 0.000018, "ok"))
+    log = star.typed_log(spark.createDataFrame(rows, GATE_LOG_RAW).repartition(6))
+    depts = star.dim_departments(log)
+    users = star.dim_users(log, depts)
+    by_name = {r.department_name: r.department_id for r in depts.collect()}
+    got = {r.username: r.department_id for r in users.collect()}
+    assert got["svc-bot"] == by_name["Audit"]  # its first row (id 3) is in Audit
+    assert len(got) == 98
+    tree = _plan(users)
+    assert "SortAggregate" not in tree and tree.count("HashAggregate") >= 2

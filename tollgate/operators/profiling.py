@@ -60,11 +60,16 @@ def department_variants(texts: DataFrame) -> DataFrame:
 
 def user_department_moves(log: DataFrame) -> DataFrame:
     """User codes logged under more than one department text, with the department of their
-    earliest log row (the one the user dimension assigns) and their row count."""
-    per = log.groupBy("user_id").agg(
-        F.count_distinct("department").alias("departments"),
-        F.min_by("department", "id").alias("first_department"),
-        F.count(F.lit(1)).alias("log_rows"))
+    earliest log row (the one the user dimension assigns) and their row count.
+
+    Rows are first combined per (user code, department) in a hash aggregate, so a caller with
+    a large share of the log reaches the per-user step as a few rows."""
+    pairs = log.groupBy("user_id", "department").agg(F.count(F.lit(1)).alias("_rows"),
+                                                     F.min("id").alias("_first_id"))
+    per = pairs.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("departments"),
+        F.min_by("department", "_first_id").alias("first_department"),
+        F.sum("_rows").alias("log_rows"))
     return per.filter(F.col("departments") > 1).select(
         "user_id", F.col("departments").cast("long").alias("departments"), "first_department",
         F.col("log_rows").cast("long").alias("log_rows"))

@@ -12,7 +12,7 @@ from tollgate.operators.spread import spread
 from tollgate.operators.star import typed_log
 from tollgate.session import fresh_dir
 from tollgate.sources import tables
-from tollgate.sources.store import RequestLog
+from tollgate.sources.store import BatchSink, RequestLog, new_batch_id
 
 
 def request_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +144,10 @@ def screen_into_log(spark: SparkSession, requests: DataFrame, usage: DataFrame,
     the log's quarantine folder instead and are never cleared.  The returned DataFrame reads
     the written batch, so the scan and the replies are not recomputed by later actions.
     """
+    batch_id = new_batch_id()
     rows = gate.screen(requests, usage, log.last_id(), price_in, price_out)
-    written = log.append(rows)
-    gate.null_message_rows(requests).write.mode("append").parquet(log.path + "_quarantine")
+    written = log.append(rows, batch_id)
+    BatchSink(spark, log.path + "_quarantine").write(gate.null_message_rows(requests), batch_id)
     return written.select("id", "request_id", *gate.LOG_COLUMNS[1:])
 
 

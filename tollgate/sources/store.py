@@ -166,11 +166,12 @@ class RequestLog:
         """Append rows in log form plus ``request_id`` as one batch and return the batch as
         written.  A batch id that is already committed is not written again, so a retried
         stream batch never logs a row twice; without an id every call appends anew."""
-        path = self.sink.write(rows.select(*_APPENDED.fieldNames()), batch_id or _fresh_batch_id())
+        path = self.sink.write(rows.select(*_APPENDED.fieldNames()), batch_id or new_batch_id())
         return self.spark.read.schema(_APPENDED).parquet(path)
 
 
-def _fresh_batch_id() -> str:
+def new_batch_id() -> str:
+    """A batch id that sorts after earlier ones (time) and is unique (random suffix)."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 

@@ -26,6 +26,7 @@ ORACLES = {
     "cost_per_department": (reporting.cost_per_department, reporting.COST_PER_DEPARTMENT_SQL, True),
     "daily_block_ratio": (reporting.daily_block_ratio, reporting.DAILY_BLOCK_RATIO_SQL, True),
     "monthly_cost_trend": (reporting.monthly_cost_trend, reporting.MONTHLY_COST_TREND_SQL, True),
+    "blocked_share_by_hour": (reporting.blocked_share_by_hour, reporting.BLOCKED_SHARE_BY_HOUR_SQL, True),
     "orphan_check": (quality.orphan_check, quality.ORPHAN_CHECK_SQL, False),
     "impossible_blocks": (quality.impossible_blocks, quality.IMPOSSIBLE_BLOCKS_SQL, False),
     "cost_sanity": (quality.cost_sanity, quality.COST_SANITY_SQL, False),

@@ -244,3 +244,15 @@ def cost_quantiles_by_department(events: DataFrame, accuracy: int = 10000) -> Da
     per = events.groupBy("department_id").agg(F.count(F.lit(1)).alias("events"), q.alias("_q"))
     return per.select("department_id", "events", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def blocked_share_by_hour(events: DataFrame) -> DataFrame:
+    """Per weekday (0 = Monday) and hour of day of the event time: events, blocked events and
+    the blocked share in percent (2 places), to see when personal data is pasted most."""
+    per = events.groupBy(F.weekday("event_timestamp").alias("weekday"),
+                         F.hour("event_timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("total_events"), F.count_if(_is_blocked()).alias("blocked"))
+    return (per.select(F.col("weekday").cast("int").alias("weekday"), F.col("hour").cast("int").alias("hour"),
+                       "total_events", "blocked",
+                       ratio_half_up("blocked", "total_events", 2, 100).alias("block_rate_pct"))
+               .orderBy("weekday", "hour"))

@@ -244,6 +244,22 @@ SELECT month, total_events, c / 100.0 AS total_cost,
 FROM m ORDER BY month"""
 
 
+def blocked_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocked share of audit events per weekday and hour of day."""
+    return reports.blocked_share_by_hour(feed_star(spark, folder)["audit_events"])
+
+
+BLOCKED_SHARE_BY_HOUR_SQL = f"""
+WITH {_EVENTS},
+per AS (
+  SELECT CAST(isodow(ts) - 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+         COUNT(*) AS total_events, COUNT(*) FILTER (WHERE routing_decision = 'BLOCKED') AS blocked
+  FROM events GROUP BY 1, 2)
+SELECT weekday, hour, total_events, blocked,
+       {_half_up('blocked', 'total_events', 2, 100)} AS block_rate_pct
+FROM per ORDER BY weekday, hour"""
+
+
 def cost_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of event cost per department id."""
     return reports.cost_quantiles_by_department(feed_star(spark, folder)["audit_events"])

@@ -93,12 +93,12 @@ CHILD_PII_EVENTS_SQL = r"""
 WITH kept AS (
   SELECT id, string_split(pii_detected, ',') AS parts FROM gate_log
   WHERE pii_detected IS NOT NULL
-    AND regexp_replace(pii_detected, '^\s+|\s+$', '', 'g') <> ''
-    AND lower(regexp_replace(pii_detected, '^\s+|\s+$', '', 'g')) <> 'none'),
+    AND regexp_replace(pii_detected, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') <> ''
+    AND lower(regexp_replace(pii_detected, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) <> 'none'),
 pieces AS (
   SELECT id, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos FROM kept),
 clean AS (
-  SELECT id, pos, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS pii_type FROM pieces)
+  SELECT id, pos, regexp_replace(raw, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS pii_type FROM pieces)
 SELECT ROW_NUMBER() OVER (ORDER BY id, pos) AS pii_event_id, id AS event_id, pii_type,
        '[REDACTED]' AS matched_text
 FROM clean WHERE pii_type <> ''"""
@@ -205,10 +205,10 @@ COUNT_FLAG_MISMATCH_SQL = r"""
 WITH p AS (
   SELECT id, pii_detected, pii_count,
          CASE WHEN pii_detected IS NULL
-                OR regexp_replace(pii_detected, '^\s+|\s+$', '', 'g') = ''
-                OR lower(regexp_replace(pii_detected, '^\s+|\s+$', '', 'g')) = 'none' THEN 0
+                OR regexp_replace(pii_detected, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') = ''
+                OR lower(regexp_replace(pii_detected, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) = 'none' THEN 0
               ELSE len(list_filter(list_transform(string_split(pii_detected, ','),
-                                                  lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                                                  lambda x: regexp_replace(x, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')),
                                    lambda x: x <> '')) END AS piece_count
   FROM gate_log)
 SELECT id, pii_detected, pii_count, CAST(piece_count AS INTEGER) AS piece_count
@@ -287,7 +287,7 @@ DEPARTMENT_VARIANTS_SQL = r"""
 WITH texts AS (SELECT department FROM gate_log UNION ALL SELECT department FROM prompt_requests),
 per AS (SELECT department, COUNT(*) AS rows FROM texts GROUP BY 1),
 f AS (SELECT department, rows,
-             regexp_replace(regexp_replace(lower(upper(department)), '\s+', ' ', 'g'), '^ | $', '', 'g')
+             regexp_replace(regexp_replace(lower(upper(department)), '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g'), '^ | $', '', 'g')
                AS folded
       FROM per),
 shared AS (SELECT folded FROM f GROUP BY 1 HAVING COUNT(*) > 1)

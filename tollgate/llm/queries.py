@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import byte_bpe, warc
+from tollgate.llm import byte_bpe, mixing, top_k, warc
 from tollgate.session import fresh_dir
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -43,3 +43,16 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     byte_bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
                     F.sha2(decode("ids"), 256).alias("decoded_sha256")))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3, 1, … takes."""
+    return mixing.plan_mix(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by integer inner product."""
+    vectors = top_k.quantize(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    found = top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.withColumnRenamed("id", "vec_id")

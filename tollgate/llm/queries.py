@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import byte_bpe, mixing, top_k, warc
+from tollgate.llm import byte_bpe, mixing, near_duplicates, top_k, warc
 from tollgate.session import fresh_dir
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -56,3 +56,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = top_k.quantize(_table(spark, folder, "embeddings"), "vec_id", "embedding")
     found = top_k.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import byte_bpe, mixing, near_duplicates, top_k, warc
+from tollgate.llm import (byte_bpe, html_extraction, line_dedup, mixing, near_duplicates, quality,
+                          top_k, toxicity, warc)
 from tollgate.session import fresh_dir
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -62,3 +63,39 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return (html_extraction.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document, with a fifth of the ids held out from training to measure accuracy."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= quality.KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each category of toxicity for every document.
+
+    Returns doc_id, predicted (1 if toxicity as a whole is likelier than not) and the categories.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    chain = toxicity.fit(docs, _table(spark, folder, "labels"))
+    return toxicity.score(docs, chain).select(
+        "doc_id", (F.col("toxicity.toxic") >= 0.5).cast("int").alias("predicted"), "toxicity.*")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line.
+
+    Returns doc_id, text, n_lines and n_removed.
+    """
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select(
+        "doc_id", "text"))

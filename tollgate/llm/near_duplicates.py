@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -37,7 +37,6 @@ BANDS, ROWS = 40, 5
 REGISTERS = BANDS * ROWS
 BASE, TOP = 1.001, (1 << 16) - 1  # spacing of register values and the largest one
 SLACK = 0.2                       # estimates this far below the least similarity are compared
-LINK_ROUNDS = 2
 MOST_DIFFERENT_BITS = 40          # of 128; pairs at the least similarity differ in 16 +- 4
 _BLOCK = 2048
 
@@ -159,23 +158,26 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame
     return compared.where(common * SIMILAR[1] >= union * SIMILAR[0]).select("a", "b")
 
 
-def _with_group(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members of bands with the group they belong to so far, for bands with several groups."""
-    if groups is None:
-        return members.withColumn("group", F.col("id"))
+def _with_group(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of bands with the group they belong to so far, for bands with several groups.
+
+    Each document has one link at most, from ``b`` to ``a``, and takes the name of the document
+    that two links lead to.
+    """
+    up = links.select(F.col("b").alias("a"), F.col("a").alias("top"))
+    groups = links.join(up, "a", "left").select(F.col("b").alias("id"),
+                                                F.coalesce("top", "a").alias("component"))
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     mixed = (grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y"))
                     .where("x < y").select("band"))
     return grouped.drop("component").join(mixed, "band", "left_semi")
 
 
-def _one_link_each(members: DataFrame, turn: int) -> DataFrame:
-    """For each group of a band one pair with another group: as many pairs as groups at most."""
-    draw: Column = F.xxhash64(F.lit(turn), "id")
-    one = members.groupBy("band", "group").agg(F.min_by("id", draw).alias("b"))
-    first = (one.groupBy("band").agg(F.min("group").alias("_first"), F.min_by("b", "group").alias("a")))
-    votes = (one.join(first, "band").where("group <> _first")
-                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")))
+def _one_link_each(members: DataFrame) -> DataFrame:
+    """Each document with the one that comes first in most of its bands."""
+    first = members.groupBy("band").agg(F.min("id").alias("a"))
+    votes = (members.select("band", F.col("id").alias("b")).join(first, "band").where("a < b")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")))
     return votes.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
 
 
@@ -206,13 +208,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = _write(members.select("id").distinct(), "candidates")
     sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(
         _shingle_sets, "id long, shingles array<long>"), "sets")
-    links, groups = None, None
-    for turn in range(LINK_ROUNDS + 1):
-        current = _with_group(members, groups)
-        pairs = _one_link_each(current, turn) if turn < LINK_ROUNDS else _all_links(current)
-        found = _write(_linked(pairs, sketches, sets), "links")
-        links = found if links is None else links.union(found)
-        groups = _write(connected_components(links), "groups")
+    links = _write(_linked(_one_link_each(members), sketches, sets), "links")
+    rest = _linked(_all_links(_with_group(members, links)), sketches, sets)
+    groups = _write(connected_components(links.union(rest)), "groups")
     named = classes.join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
     return (salted_join(sketches.select("id", "n_shingles", "same"), named, ["same"], "id", "left")

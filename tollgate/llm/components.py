@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import checkpoint_root
+from tollgate.session import fresh_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,19 +13,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger neighbours to its
     smallest neighbour, then every node links its smaller neighbours to the smallest of them.
-    Long chains shrink to stars in a logarithmic number of rounds.  Each round is checkpointed.
+    Long chains shrink to stars in a logarithmic number of rounds.  Each round is written
+    as a table, which cuts the lineage.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = _ordered(edges).checkpoint()
+    edges = _written(_ordered(edges))
     before = None
     while before != (now := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b")
                                       .cast("decimal(38,0)"))).first()):
         before = now
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = _written(_small_star(_large_star(edges)))
     members = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return members.union(edges.select("b", "b")).distinct()
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    folder = fresh_dir(edges.sparkSession, "components")
+    edges.write.parquet(folder)
+    return edges.sparkSession.read.parquet(folder)
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     """Distinct edges with a > b."""
     return (edges.where("a <> b")

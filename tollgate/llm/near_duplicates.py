@@ -209,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(
         _shingle_sets, "id long, shingles array<long>"), "sets")
     links = _write(_linked(_one_link_each(members), sketches, sets), "links")
-    rest = _linked(_all_links(_with_group(members, links)), sketches, sets)
+    rest = _write(_linked(_all_links(_with_group(members, links)), sketches, sets), "rest")
     groups = _write(connected_components(links.union(rest)), "groups")
     named = classes.join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))

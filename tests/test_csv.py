@@ -48,3 +48,11 @@ def test_staff_export_matches_feed(spark, odd, scratch):
     feed = spark.read.parquet(f"{odd}/staff_feed.parquet").select(
         *[F.col(c).cast("string").alias(c) for c in ["user_id", "username", "department_id", "role"]])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, feed.collect()), key=str)
+
+
+def test_files_with_different_headers_are_an_error(spark, scratch):
+    write(f"{scratch}/in", "user_id,username,department_id,role\n1,a,2,x\n")
+    with open(f"{scratch}/in/part-1.csv", "w", encoding="utf-8") as f:
+        f.write("username,user_id,department_id,role\nb,3,4,y\n")
+    with pytest.raises(Exception, match="header"):
+        load_csv(spark, f"{scratch}/in", STAFF_FEED).collect()

@@ -156,3 +156,11 @@ def test_responder_answers_cleared_prompts_only(spark):
     for blocked in (1, 3):
         assert (rows[blocked].action, rows[blocked].ai_response, rows[blocked].input_tokens) == \
             ("BLOCKED", gate.NOT_SENT_REPLY, 0)
+
+
+def test_screens_on_one_log_continue_its_ids(spark, sf0001, scratch):
+    from tollgate.plans import screening
+
+    first, second = ({r.id for r in screening.screen_requests(spark, sf0001, f"{scratch}/log").collect()}
+                     for _ in range(2))
+    assert len(first) == len(second) and max(first) < min(second)

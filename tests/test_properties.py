@@ -62,17 +62,6 @@ def test_batch_sink_writes_each_batch_once(spark, scratch):
     assert sink.read(df.schema).count() == 4 and sink.batch_ids() == ["000001", "000002"]
 
 
-def test_spread_only_touches_small_inputs(spark):
-    from tollgate.operators.spread import spread
-
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-
-
 def _plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

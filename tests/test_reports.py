@@ -14,6 +14,7 @@ from tollgate.sources.schemas import AUDIT_FEED, DEPARTMENT_FEED, STAFF_FEED
 # (job, reference SQL, whether the SQL's row order is part of the result)
 ORACLES = {
     "daily_usage": (reporting.daily_usage, reporting.DAILY_USAGE_SQL, True),
+    "cost_by_role": (reporting.cost_by_role, reporting.COST_BY_ROLE_SQL, False),
     "top_blocked_departments": (reporting.top_blocked_departments, reporting.TOP_BLOCKED_DEPARTMENTS_SQL, True),
     "cost_per_user_ranked": (reporting.cost_per_user_ranked, reporting.COST_PER_USER_RANKED_SQL, True),
     "block_ratio_by_pii_type": (reporting.block_ratio_by_pii_type, reporting.BLOCK_RATIO_BY_PII_TYPE_SQL, True),

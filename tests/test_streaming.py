@@ -1,6 +1,7 @@
 """Streams give the batch result over the whole stream and survive a restart."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -92,3 +93,42 @@ def test_alert_stream_restart_equals_batch(spark, sf001, scratch):
                     .agg(F.count(F.lit(1)).alias("blocked_count")).filter("blocked_count > 3"))
     assert got == sorted(tuple(r) for r in want.collect())
     assert got
+
+
+def test_streams_replay_a_batch_that_was_written_before_a_crash(spark, sf001, odd, scratch):
+    """Without its last commit file, a checkpoint is as a crash after the write leaves it."""
+    usage_df = spark.read.parquet(f"{sf001}/usage_records.parquet")
+    log = RequestLog(spark, f"{scratch}/log")
+    read = lambda folder, table: stream_table(spark, folder, table)
+    starts = {
+        "screen": lambda checkpoint: screen.screen_stream(
+            read(sf001, "prompt_requests"), usage_df, log, checkpoint, f"{scratch}/q", 6001),
+        "usage": lambda checkpoint: usage.start_daily_usage_stream(
+            read(odd, "audit_feed"), f"{scratch}/totals", checkpoint),
+        "alerts": lambda checkpoint: alerts.start_alert_stream(
+            read(sf001, "prompt_requests"), f"{scratch}/alerts", checkpoint)}
+    results = lambda: [sorted(map(tuple, df.collect()), key=str) for df in (
+        log.appended(), usage.latest_totals(spark, f"{scratch}/totals"),
+        alerts.latest_alerts(spark, f"{scratch}/alerts"))]
+    for name, start in starts.items():
+        start(f"{scratch}/{name}").awaitTermination()
+    before = results()
+    for name, start in starts.items():
+        commits = sorted(n for n in os.listdir(f"{scratch}/{name}/commits") if n.isdigit())
+        shutil.copytree(f"{scratch}/{name}", f"{scratch}/{name}-crashed", ignore=lambda folder, names: [
+            n for n in names if folder.endswith("/commits") and commits[-1] in n])
+        usage_copy = f"{scratch}/{name}_usage"
+        if os.path.isdir(usage_copy):
+            shutil.copytree(usage_copy, f"{scratch}/{name}-crashed_usage")
+        start(f"{scratch}/{name}-crashed").awaitTermination()
+    assert results() == before and all(before)
+
+
+def test_stream_ids_continue_after_any_batch_number(spark, scratch):
+    log = RequestLog(spark, f"{scratch}/log")
+    late = f"{9_000_000:012d}"
+    assert log.last_id_before(late, 5) == 5
+    rows = spark.createDataFrame([], log.appended().schema)
+    log.append(rows.unionByName(spark.createDataFrame([(77,)], "id long"), allowMissingColumns=True), late)
+    log.append(rows, f"{9_000_001:012d}")
+    assert log.last_id_before(f"{9_000_002:012d}", 5) == 77

@@ -220,6 +220,21 @@ def cost_per_department(events: DataFrame, departments: DataFrame) -> DataFrame:
                     .select("department_name", "total_events", round_money("_cost", 4).alias("total_cost")))
 
 
+def cost_by_role(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Per staff role (null is one of its own): events, spend (4 places) and block rate.
+
+    A user listed under several roles counts for each of them; unlisted users are left out."""
+    per_user = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_events"), F.sum("cost_usd").alias("_cost"),
+        F.count_if(_is_blocked()).alias("_blocked"))
+    per_role = (per_user.join(users.select("user_id", "role").distinct(), "user_id").groupBy("role")
+                .agg(F.sum("_events").cast("long").alias("total_events"), F.sum("_cost").alias("_cost"),
+                     F.sum("_blocked").cast("long").alias("blocked_count")))
+    return per_role.select("role", "total_events", round_money("_cost", 4).alias("total_cost"),
+                           "blocked_count",
+                           ratio_half_up("blocked_count", "total_events", 2, 100).alias("block_rate_pct"))
+
+
 def daily_block_ratio(events: DataFrame) -> DataFrame:
     """Per day, ascending: events, blocked, cleared, anything else, and the block rate."""
     per = events.groupBy(_day()).agg(

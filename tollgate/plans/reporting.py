@@ -210,6 +210,22 @@ FROM events e JOIN department_feed d ON e.department_id = d.department_id
 GROUP BY 1 ORDER BY SUM(e.micros) DESC, 1"""
 
 
+def cost_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, events and block rate per staff role, to see which job functions paste personal
+    data."""
+    s = feed_star(spark, folder)
+    return reports.cost_by_role(s["audit_events"], s["users"])
+
+
+COST_BY_ROLE_SQL = f"""
+WITH {_EVENTS}
+SELECT u.role, COUNT(*) AS total_events, {_half_up('SUM(e.micros)', '100', 0)} / 10000 AS total_cost,
+       COUNT(*) FILTER (WHERE e.routing_decision = 'BLOCKED') AS blocked_count,
+       {_half_up("100 * COUNT(*) FILTER (WHERE e.routing_decision = 'BLOCKED')", 'COUNT(*)', 2)} AS block_rate_pct
+FROM events e JOIN (SELECT DISTINCT user_id, role FROM staff_feed) u ON e.user_id = u.user_id
+GROUP BY 1"""
+
+
 def daily_block_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Blocked, cleared and other events per day, with the block rate."""
     return reports.daily_block_ratio(feed_star(spark, folder)["audit_events"])

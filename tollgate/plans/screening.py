@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tollgate.functions.money import token_cost as price_tokens
 from tollgate.functions.rules import RULES_BY_NAME, rule_fires, scan_labels
 from tollgate.operators import gate, profiling
-from tollgate.operators.spread import spread
 from tollgate.operators.star import typed_log
-from tollgate.session import fresh_dir
+from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
 from tollgate.sources.store import BatchSink, RequestLog, new_batch_id
 
 
 def request_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Received prompts with all four required fields; the rest are quarantined."""
-    complete, _ = gate.intake(tables.prompt_requests(spark, folder))
+    """Received prompts with all four required fields; the rest are written to a quarantine."""
+    complete, quarantine = gate.intake(tables.prompt_requests(spark, folder))
+    BatchSink(spark, work_dir(spark, "intake_quarantine")).write(quarantine, new_batch_id())
     return complete
 
 
@@ -75,13 +75,13 @@ def pii_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Labels for each shared document, scanning the whole text."""
-    docs = spread(tables.documents(spark, folder))
+    docs = tables.documents(spark, folder)
     return docs.select("doc_id", scan_labels("text").alias("labels"))
 
 
 def scan_conversation_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Labels for every chat turn of the shared conversations."""
-    turns = spread(tables.conversations(spark, folder))
+    turns = tables.conversations(spark, folder)
     return turns.select("conv_id", "turn", "role", scan_labels("text").alias("labels"))
 
 
@@ -151,10 +151,11 @@ def screen_into_log(spark: SparkSession, requests: DataFrame, usage: DataFrame,
     return written.select("id", "request_id", *gate.LOG_COLUMNS[1:])
 
 
-def screen_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Screen every received prompt and append one log row per request to a new request
-    log that continues the gate's earlier log; returns the appended rows."""
-    log = RequestLog(spark, fresh_dir(spark, "request_log"), base=gate_log(spark, folder))
+def screen_requests(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """Screen every received prompt and append one log row per request to the request log at
+    ``log_path``, or to a new one; returns the appended rows.  The log continues the gate's
+    earlier log, and every run with the same path appends to it with higher ids."""
+    log = RequestLog(spark, log_path or fresh_dir(spark, "request_log"), base=gate_log(spark, folder))
     return screen_into_log(spark, tables.prompt_requests(spark, folder),
                            tables.usage_records(spark, folder), log)
 

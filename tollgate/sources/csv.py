@@ -23,6 +23,8 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     raw = (spark.read.option("header", True).option("encoding", "UTF-8")
                 .option("quote", '"').option("escape", '"').option("multiLine", True)
                 .option("mode", "FAILFAST").option("inferSchema", False)
+                # Files whose headers differ are an error instead of landing in wrong columns.
+                .option("enforceSchema", False)
                 .csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -35,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def create_marker(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file that must not exist yet; False if it already does."""
     fs, hpath = _fs(spark, path)
@@ -42,8 +48,10 @@ def create_marker(spark: SparkSession, path: str, text: str) -> bool:
         return False
     try:
         out = fs.create(hpath, False)
-    except Exception:  # created meanwhile by another attempt
-        return False
+    except Py4JJavaError:
+        if fs.exists(hpath):  # created meanwhile by another attempt
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -128,7 +136,9 @@ class Versions:
         return f"{self.root}/v={version}"
 
     def publish(self, version: str) -> None:
-        create_marker(self.spark, f"{self.path(version)}/{self.MARKER}", version)
+        """Make a complete version current; an error if its marker can't be written."""
+        if not create_marker(self.spark, f"{self.path(version)}/{self.MARKER}", version):
+            raise FileExistsError(f"version {version} is already published")
 
     def current(self) -> str | None:
         published = [n.removeprefix("v=") for n in list_names(self.spark, self.root)
@@ -162,6 +172,14 @@ class RequestLog:
         top = self.read().select(F.max("id")).first()[0]
         return int(top or 0)
 
+    def last_id_before(self, batch_id: str, otherwise: int) -> int:
+        """The largest id of the newest batch before ``batch_id`` that has rows."""
+        for earlier in reversed([b for b in self.sink.batch_ids() if b < batch_id]):
+            top = self.spark.read.schema(_APPENDED).parquet(self.sink.committed(earlier)).agg(F.max("id"))
+            if (last := top.first()[0]) is not None:
+                return int(last)
+        return otherwise
+
     def append(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
         """Append rows in log form plus ``request_id`` as one batch and return the batch as
         written.  A batch id that is already committed is not written again, so a retried

@@ -7,12 +7,11 @@ changed file type fails loudly instead of being inferred.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tollgate.sources.schemas import TABLE_SCHEMAS
+from tollgate.sources.store import path_exists
 
 
 class MissingSourceError(FileNotFoundError):
@@ -23,20 +22,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its fixed schema; a missing table is an error."""
     path = table_path(folder, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise MissingSourceError(f"table {name!r} not found at {path}")
     return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(path)
 

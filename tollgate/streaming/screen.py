@@ -4,9 +4,8 @@ Each request id is logged once: a streaming ``dropDuplicates`` on request_id kee
 seen so far in the state store (no watermark, so a copy arriving days late is still
 recognised).  Each micro-batch is committed to the request log under its batch id; a batch replayed
 after a restart finds itself committed and is not written again, so a restart from the
-checkpoint neither loses nor repeats a row.  Ids are ``last_id + batch * 2^40 + k`` with
-k dense in arrival order within the batch: unique, above every id of the earlier log and
-reproducible on replay.
+checkpoint neither loses nor repeats a row.  Ids continue after those of the batch before, in
+arrival order within the batch, so a replayed batch gets the same ids.
 
 When two copies of one request fall into different micro-batches, the copy processed
 first is the one logged.
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import gate
 from tollgate.sources.store import BatchSink, RequestLog, Versions
-from tollgate.streaming.sources import stream_table
-
-BATCH_ID_SPAN = 1 << 40
+from tollgate.streaming.sources import computed, stream_table
 
 
 def screen_stream(requests: DataFrame, usage: DataFrame, log: RequestLog, checkpoint: str,
@@ -43,11 +40,13 @@ def screen_stream(requests: DataFrame, usage: DataFrame, log: RequestLog, checkp
     quarantine = BatchSink(spark, quarantine_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(batch.filter(F.col("message").isNull())
-                              .withColumn("missing_field", F.lit("message")), f"{batch_id:012d}")
-        texts = batch.filter(F.col("message").isNotNull())
-        rows = gate.screen_rows(texts, latest, last_id + batch_id * BATCH_ID_SPAN, price_in, price_out)
-        log.append(rows, f"{batch_id:012d}")
+        me = f"{batch_id:012d}"
+        with computed(batch):
+            quarantine.write(batch.filter(F.col("message").isNull())
+                                  .withColumn("missing_field", F.lit("message")), me)
+            texts = batch.filter(F.col("message").isNotNull())
+            rows = gate.screen_rows(texts, latest, log.last_id_before(me, last_id), price_in, price_out)
+            log.append(rows, me)
 
     # Null messages bypass the dedupe state so that a later copy with text is still screened.
     keyed = requests.filter(F.col("message").isNotNull()).dropDuplicates(["request_id"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.money import round_money
 from tollgate.plans.inputs import typed_events
 from tollgate.sources.store import BatchSink
-from tollgate.streaming.sources import stream_table
+from tollgate.streaming.sources import computed, stream_table
 
 
 def day_totals(events: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def start_daily_usage_stream(audit: DataFrame, result_path: str, checkpoint: str
     sink = BatchSink(audit.sparkSession, result_path)
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, f"{batch_id:012d}")
+        with computed(batch):
+            sink.write(batch, f"{batch_id:012d}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(write_totals)
                     .option("checkpointLocation", checkpoint))

@@ -150,7 +150,10 @@ def decoder(spark: SparkSession, codec: ByteBpe):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(x.as_py() or ()) for x in ids], pa.binary())
+        # Through numpy, as turning each id into a Python number by Arrow takes far longer.
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([shared.value.decode(values[start:end].tolist())
+                         for start, end in zip(ends, ends[1:])], pa.binary())
 
     return decode
 

@@ -9,9 +9,11 @@ of a union are the register-wise maxima.  Documents with the same set are one fr
 that agree in all registers of a band become candidates; a maximum-likelihood estimate of their
 similarity from all registers together sorts out chance hits; the rest are compared on full sets.
 
-Large groups of different near copies don't produce all their pairs.  First each document of a band
-is only compared to one other, and what is linked counts as one group.  After that, only members of
-different groups are still candidates.  Bands miss a pair of similarity 0.75 with probability
+Large groups of different near copies don't produce all their pairs.  Shingles that no other candidate
+has bound how similar a document can be to any other, and those that can't reach the least similarity
+are left out.  First each document of a band is only compared to the one with the smallest share of
+such shingles, and what is linked counts as one group.  After that, only members of different groups
+are still candidates, if their bound allows it.  Bands miss a pair of similarity 0.75 with probability
 0.00002, and more similar pairs less often.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -155,7 +157,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame
     compared = _attach(likely.select("a", "b"), sets, ["shingles"])
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - common
-    return compared.where(common * SIMILAR[1] >= union * SIMILAR[0]).select("a", "b")
+    return compared.where(_reaches(common, union)).select("a", "b")
 
 
 def _with_group(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -173,19 +175,43 @@ def _with_group(members: DataFrame, links: DataFrame) -> DataFrame:
     return grouped.drop("component").join(mixed, "band", "left_semi")
 
 
+def _reaches(common: Column, union: Column) -> Column:
+    return common * SIMILAR[1] >= union * SIMILAR[0]
+
+
+def _linkable(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of bands that can be similar enough to another one, with the ``size`` of their sets
+    and how many of its shingles are their ``own``, in no other set."""
+    own = (sets.select("id", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+           .groupBy("id").agg(F.count(F.lit(1)).alias("own")))
+    sizes = (sets.select("id", F.size("shingles").cast("long").alias("size")).join(own, "id", "left")
+             .select("id", "size", F.coalesce("own", F.lit(0)).alias("own")))
+    return members.join(sizes.where(_reaches(F.col("size") - F.col("own"), F.col("size"))), "id")
+
+
 def _one_link_each(members: DataFrame) -> DataFrame:
-    """Each document with the one that comes first in most of its bands."""
-    first = members.groupBy("band").agg(F.min("id").alias("a"))
-    votes = (members.select("band", F.col("id").alias("b")).join(first, "band").where("a < b")
+    """Each document with the one that comes first in most of its bands.
+
+    First comes the smallest share of own shingles: such a text is in the middle of its near copies,
+    and most of them are similar to it.
+    """
+    first = (members.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("size"), "id")).alias("first"))
+             .select("band", F.col("first.id").alias("a")))
+    votes = (members.select("band", F.col("id").alias("b")).join(first, "band").where("a <> b")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")))
     return votes.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
 
 
 def _all_links(members: DataFrame) -> DataFrame:
-    """All pairs of a band that lie in different groups and whose sketches are alike enough."""
+    """All pairs of a band that lie in different groups and can be similar enough, by their own
+    shingles and by their sketches."""
     other = members.select("band", *(F.col(c).alias(f"_{c}") for c in members.columns if c != "band"))
     different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in ("low_bits", "high_bits"))
+    common = F.least(F.col("size") - F.col("own"), F.col("_size") - F.col("_own"))
+    union = F.greatest(F.col("size") + F.col("_own"), F.col("_size") + F.col("own"))
     return (members.join(other, (members["band"] == other["band"]) & (F.col("group") < F.col("_group"))
+                         & _reaches(common, union)
                          & (different <= MOST_DIFFERENT_BITS))
                    .select(F.col("id").alias("a"), F.col("_id").alias("b")).distinct())
 
@@ -208,6 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = _write(members.select("id").distinct(), "candidates")
     sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(
         _shingle_sets, "id long, shingles array<long>"), "sets")
+    members = _write(_linkable(members, sets), "linkable")
     links = _write(_linked(_one_link_each(members), sketches, sets), "links")
     rest = _write(_linked(_all_links(_with_group(members, links)), sketches, sets), "rest")
     groups = _write(connected_components(links.union(rest)), "groups")

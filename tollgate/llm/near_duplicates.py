@@ -40,6 +40,7 @@ REGISTERS = BANDS * ROWS
 BASE, TOP = 1.001, (1 << 16) - 1  # spacing of register values and the largest one
 SLACK = 0.2                       # estimates this far below the least similarity are compared
 MOST_DIFFERENT_BITS = 40          # of 128; pairs at the least similarity differ in 16 +- 4
+MAP_WORDS = 8                     # 64-bit words of the map of a set
 _BLOCK = 2048
 
 _random = np.random.Generator(np.random.PCG64(5))
@@ -120,10 +121,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets with a map: one bit for each shingle, which several may share."""
     for batch in batches:
-        sets = [shingles(text.as_py()).view(np.int64) for text in batch.column(1)]
+        sets = [shingles(text.as_py()) for text in batch.column(1)]
+        bits = np.zeros((len(sets), 64 * MAP_WORDS), np.uint8)
+        for row, found in zip(bits, sets):
+            row[found % np.uint64(64 * MAP_WORDS)] = 1
+        maps = np.packbits(bits, axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            [batch.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64())),
+             pa.array(list(maps), pa.list_(pa.int64()))], ["id", "shingles", "map"])
 
 
 def _estimated(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
@@ -203,17 +210,30 @@ def _one_link_each(members: DataFrame) -> DataFrame:
     return votes.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
 
 
-def _all_links(members: DataFrame) -> DataFrame:
-    """All pairs of a band that lie in different groups and can be similar enough, by their own
-    shingles and by their sketches."""
-    other = members.select("band", *(F.col(c).alias(f"_{c}") for c in members.columns if c != "band"))
+def _all_links(members: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of a band that lie in different groups and can be similar enough.
+
+    A bit that only one of two maps has stands for a shingle that the other set lacks, so maps bound
+    the similarity of texts that aren't very long; sketches sort out most other pairs.  A pair comes
+    from the first band that it shares.
+    """
+    maps = sets.select("id", *(F.col("map")[i].alias(f"map{i}") for i in range(MAP_WORDS)))
+    members = members.join(maps, "id").join(sketches.select("id", "bands"), "id")
+    other = members.select(*(F.col(c).alias(f"_{c}") for c in members.columns))
     different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in ("low_bits", "high_bits"))
-    common = F.least(F.col("size") - F.col("own"), F.col("_size") - F.col("_own"))
-    union = F.greatest(F.col("size") + F.col("_own"), F.col("_size") + F.col("own"))
-    return (members.join(other, (members["band"] == other["band"]) & (F.col("group") < F.col("_group"))
-                         & _reaches(common, union)
-                         & (different <= MOST_DIFFERENT_BITS))
-                   .select(F.col("id").alias("a"), F.col("_id").alias("b")).distinct())
+
+    def lacking(a: str, b: str) -> Column:
+        """Shingles of ``a`` that are not in ``b``, at least."""
+        bits = sum(F.bit_count(F.col(f"{a}map{i}").bitwiseAND(F.bitwise_not(f"{b}map{i}")))
+                   for i in range(MAP_WORDS))
+        return F.greatest(F.col(f"{a}own"), bits)
+
+    common = F.least(F.col("size") - lacking("", "_"), F.col("_size") - lacking("_", ""))
+    union = F.col("size") + F.col("_size") - common
+    return (members.join(other, (F.col("band") == F.col("_band")) & (F.col("group") < F.col("_group"))
+                         & (different <= MOST_DIFFERENT_BITS) & _reaches(common, union)
+                         & (F.col("band") == F.array_min(F.array_intersect("bands", "_bands"))))
+                   .select(F.col("id").alias("a"), F.col("_id").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,10 +253,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = _write(bands.join(shared, "band", "left_semi"), "members")
     candidates = _write(members.select("id").distinct(), "candidates")
     sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(
-        _shingle_sets, "id long, shingles array<long>"), "sets")
+        _shingle_sets, "id long, shingles array<long>, map array<long>"), "sets")
     members = _write(_linkable(members, sets), "linkable")
     links = _write(_linked(_one_link_each(members), sketches, sets), "links")
-    rest = _write(_linked(_all_links(_with_group(members, links)), sketches, sets), "rest")
+    rest = _write(_linked(_all_links(_with_group(members, links), sketches, sets), sketches, sets), "rest")
     groups = _write(connected_components(links.union(rest)), "groups")
     named = classes.join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))

@@ -124,7 +124,9 @@ def similar_lines(lines: DataFrame, most: int = MAX_EDITS) -> DataFrame:
     chars = both.select("a", "b", F.split(F.when(ordered, F.col("x")).otherwise(F.col("y")), "").alias("x"),
                         F.split(F.concat(padding, F.when(ordered, F.col("y")).otherwise(F.col("x")),
                                          padding), "").alias("y"))
-    return chars.where(edit_distance(F.col("x"), F.col("y"), most) <= most).select("a", "b")
+    # As the variable of a function the longer line is split once, not again for each character.
+    close = F.exists(F.array("y"), lambda longer: edit_distance(F.col("x"), longer, most) <= most)
+    return chars.where(close).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -69,6 +69,18 @@ def test_archives_keep_payloads_that_hold_records(spark):
             assert record.record_type == "response" and bytes(record.payload) == payload
 
 
+def test_archives_keep_pages_with_very_long_addresses(spark):
+    # Made-up addresses: the longest has a header that ends in another byte range than it begins.
+    urls = {1: "http://x/1", 2: "data:," + "a" * 70_000, 3: "http://x/3",
+            4: "data:," + "b" * (warc.RANGE_BYTES + 100_000), 5: "http://x/5"}
+    folder = fresh_dir(spark, "test-warc")
+    warc.write_archives(spark.createDataFrame(
+        [(i, url, f"page {i}\r\n" + "WARC/1.1\r\n" * 1000) for i, url in urls.items()],
+        "page_id long, url string, html string").coalesce(1), folder)
+    read = {r.record_id: r.target_uri for r in warc.read_archives(spark, folder).collect()}
+    assert read == {f"<urn:page:{i}>": url for i, url in urls.items()}
+
+
 def test_only_records_on_the_chain_from_the_start_are_reached():
     offsets, successors = np.array([0, 40, 55, 100, 130]), np.array([100, 55, 130, 160, 999])
     assert warc.reachable(offsets, successors).tolist() == [True, False, False, True, False]

@@ -14,6 +14,7 @@ payloads.  A file that is cut off or damaged gives the records before the damage
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,15 +27,18 @@ from tollgate.llm.joins import salted_join
 from tollgate.session import fresh_dir
 
 MAGIC = b"WARC/1.1\r\n"
+HEADER_END = b"\r\n\r\n"
 RECORD_END = "\r\n\r\n"
 RANGE_BYTES = 8 << 20
-HEADER_BYTES = 64 << 10          # longest record header that is recognised
+AHEAD_BYTES = 64 << 10           # read past a range for headers that begin in it; more if needed
 BATCH_BYTES = 16 << 20           # payloads read before a batch is handed on
 REVISIT_BYTES = 1000             # shorter payloads are always stored
 
 RECORDS = ("record_id string, record_type string, target_uri string, refers_to string, "
            "payload_digest string, payload_bytes long, payload binary")
 
+_LENGTH = re.compile(rb"(?i)(?<=\r\n)[ \t]*content-length[ \t]*:([^\r\n]*)(?=\r\n)")
+
 
 def _revisits(payloads: DataFrame, least_bytes: int) -> DataFrame:
     """(id, refers_to) of each payload that another record with a larger id holds as well."""
@@ -112,13 +116,27 @@ def _candidates(ranges: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, start in zip(batch["path"], batch["start"]):
             with _open(path) as file:
                 file.seek(start)
-                data = file.read(RANGE_BYTES + HEADER_BYTES)
-            found, at = [], data.find(MAGIC)
-            while 0 <= at < RANGE_BYTES:
-                end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-                length = _fields(data[at:end]).get("content-length", "") if end > 0 else ""
-                if length.isascii() and length.isdigit():
-                    body = start + end + 4
+                data = file.read(RANGE_BYTES + AHEAD_BYTES)
+                # A header can have any length, so the last one may end much later.
+                last = data.rfind(MAGIC, 0, RANGE_BYTES + len(MAGIC) - 1)
+                searched = last
+                while last >= 0 and data.find(HEADER_END, searched) < 0:
+                    searched = max(last, len(data) - len(HEADER_END) + 1)
+                    more = file.read(len(data))
+                    if not more:
+                        break
+                    data += more
+            found, at, end, length_at, length = [], data.find(MAGIC), -1, -1, b""
+            while 0 <= at <= last:
+                if end < at:
+                    end = data.find(HEADER_END, at)
+                    if end < 0:
+                        break
+                    # Version lines without a blank line between them share the end, and this field.
+                    for field in _LENGTH.finditer(data, at, end + 2):
+                        length_at, length = field.start(), field[1].strip()
+                if at < length_at and length.isdigit():
+                    body = start + end + len(HEADER_END)
                     found.append((path, start + at, body, body + int(length) + len(RECORD_END)))
                 at = data.find(MAGIC, at + 1)
             yield pd.DataFrame(found, columns=["path", "offset", "body", "successor"])

@@ -234,6 +234,32 @@ def test_extraction_keeps_the_article_alone():
                        "that.", "", "", "just text"]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><noscript><img></noscript>"])
+def test_extraction_reads_pages_whose_head_has_no_end_tag(start):
+    # Pages made up for the test.
+    page = ('<html><head><meta charset="utf-8"><title>No</title><noscript><img src="/">No</noscript>'
+            f'<style>p {{}}</style>{start}<div id="content"><h1>Title</h1><p>First paragraph, with words.'
+            '<p>Second one, a little longer than that.</div></html>')
+    got = html_extraction.main_texts([html_extraction.parse(page)], html_extraction.fit_extractor())
+    assert list(got) == ["Title First paragraph, with words. Second one, a little longer than that."]
+
+
+def test_text_right_after_an_open_head_is_read():
+    pages = ["<head><title>No</title>\n Some text", "<head><title>No</title><b>Some</b> text"]
+    got = html_extraction.main_texts([html_extraction.parse(page) for page in pages],
+                                     html_extraction.fit_extractor())
+    assert list(got) == ["Some text"] * 2
+
+
+def test_extraction_keeps_formulas():
+    # A page made up for the test.
+    page = ('<html><body><article><h1>Title</h1><p>It follows that <math><semantics><mrow><mi>x</mi><mo>='
+            '</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>x=\\frac12</annotation></semantics>'
+            '</math> holds, as was shown before.</p></article></body></html>')
+    got = html_extraction.main_texts([html_extraction.parse(page)], html_extraction.fit_extractor())
+    assert list(got) == ["Title It follows that x=1 2 holds, as was shown before."]
+
+
 def test_classifiers_are_right_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

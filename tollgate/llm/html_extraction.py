@@ -25,10 +25,16 @@ from pyspark.sql import functions as F
 from tollgate.llm import boosting
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas "
-                   "select textarea button datalist".split())
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q ruby s "
-                   "samp small span strong sub sup time tt u var".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object canvas "
+                   "select textarea button datalist annotation annotation-xml".split())
+FORMULA = frozenset("math semantics maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded "
+                    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                    "mtd mtext mtr munder munderover".split())
+INLINE = FORMULA | frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q "
+                             "ruby s samp small span strong sub sup time tt u var".split())
+# Anything else ends an open head, whose end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
+                    "title".split())
 # An element that starts ends these open ones, up to the nearest of the limits.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -84,8 +90,16 @@ class _Reader(HTMLParser):
         self.page.texts.append((-1, " ", False))
         self.link = False
 
+    def _end_head(self):
+        if self.page.tags[self.open[-1]] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in INLINE:
+            if tag == "mn" and self.page.texts and self.page.texts[-1][1][-1:].isdigit():
+                self.handle_data(" ")      # the parts of a fraction are two numbers
             self.link = self.link or tag == "a"
             return
         self._break()
@@ -124,6 +138,8 @@ class _Reader(HTMLParser):
                 return self._close(i)
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             self.page.texts.append((self.open[-1], data, self.link))
 

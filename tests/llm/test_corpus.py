@@ -212,6 +212,20 @@ def test_only_the_first_of_similar_lines_stays(spark):
                    4: (None, 0), 5: ("", 0), 6: ("", 2)}
 
 
+def test_lines_with_changed_words_are_similar(spark):
+    words = _text(5, 300).split()
+    changed = lambda n, *at: " ".join("other" if i in at else word for i, word in enumerate(words[:n]))
+    chinese = "这是一个足够长的句子用来检查没有空格的文字是否也能比较"
+    kept = [changed(8), changed(8, 2, 5), changed(30), changed(30, 1, 9, 17), changed(250), chinese,
+            "Internationalization overview", "Internationalization glossary"]
+    gone = [changed(8, 0), changed(8, 7), changed(7), changed(30, 3, 20), changed(29, 12),
+            changed(250, 5, 100, 240), chinese.replace("句子", "文章")]
+    docs = [(1, "\n".join(kept)), (2, "\n".join(gone))]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: ""}
+
+
 # --- classifiers ---
 
 def test_boosted_trees_learn_an_interaction():

@@ -1,16 +1,18 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Equal lines are found by a 64-bit hash.  Lines within a few edits of each other are found by an edit
-join: a line is cut into one more segment than edits are allowed, so at least one segment of it occurs
-unchanged in the other line, close to the same place.  Every line therefore offers its own segments
-and looks up the substrings that could be segments of a line up to that many characters shorter.  The
-pairs that remain are verified with a banded, bit-parallel edit distance.
+Equal lines are found by a 64-bit hash.  Lines are similar if they differ by few characters, or by few
+words, of which a longer line may change more.  Both are found by an edit join: a line is cut into one
+more segment than edits are allowed, so at least one segment of it occurs unchanged in the other line,
+close to the same place.  Every line therefore offers its own segments and looks up the parts that
+could be segments of a line up to that many characters or words shorter.  The pairs that remain are
+verified with a banded edit distance.
 
 Everything is built-in Spark SQL.  Only hashes are shuffled for the search, never texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -21,7 +23,11 @@ from tollgate.session import fresh_dir
 
 MAX_EDITS = 1
 MIN_CHARS = 20                   # shorter lines always stay
-COUNTED_LETTERS = "etanis"
+CHANGED_WORDS = {4: 1, 20: 2, 200: 3}      # from so many words on, so many may differ
+# Scripts without spaces: each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
+WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+LONG_CHARS = 10_000              # above, the built-in distance takes longer than the one below
 _LINES_IN_TEXT = 10**10          # more than a text can have
 
 
@@ -72,9 +78,13 @@ def _lines(docs: DataFrame) -> DataFrame:
                          "text"))
 
 
-def _entries(lines: DataFrame, most: int) -> DataFrame:
-    """(key, line, offered, letters): segments a line offers, and substrings it looks up."""
-    size = F.length("text")
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+
+
+def _keys(size: Column, part: Callable[[Column, Column], Column], most: int, flips: int, low: int = 0,
+          high: int = 2**31 - 1) -> list[Column]:
+    """Segments of a line of ``size`` items, for pairs whose shorter line has ``low`` to ``high`` - 1."""
     keys = []
     for shorter_by in range(most + 1):
         length = size - shorter_by
@@ -82,51 +92,81 @@ def _entries(lines: DataFrame, most: int) -> DataFrame:
         for i in range(most + 1):
             # An edit before the segment moves it, and at most ``most`` are left for both sides.
             for shift in range(max(-i, shorter_by - (most - i)), min(i, shorter_by + most - i) + 1):
-                part = F.substring("text", start(i) + shift + 1, start(i + 1) - start(i))
-                keys.append(F.struct(F.xxhash64(length, F.lit(i), part).alias("key"),
-                                     F.lit(shorter_by == shift == 0).alias("offered")))
-    # Each edit changes the sum of these counts by at most two.
-    count = lambda letter: F.length("text") - F.length(F.replace("text", F.lit(letter)))
-    letters = reduce(add, (F.pmod(count(letter), F.lit(256)).cast("long") * (1 << 8 * i)
-                           for i, letter in enumerate(COUNTED_LETTERS)))
-    return (lines.select("line", letters.alias("letters"), F.explode(F.array(*keys)).alias("entry"))
-                 .select("entry.*", "line", "letters").distinct())
+                found = part(start(i) + shift + 1, start(i + 1) - start(i))
+                keys.append(F.when((length >= low) & (length < high), F.struct(
+                    F.xxhash64(length, F.lit(i), found).alias("key"),
+                    F.lit(shorter_by == shift == 0).alias("offered"), F.lit(flips).alias("flips"))))
+    return keys
+
+
+def _entries(lines: DataFrame, most: int) -> DataFrame:
+    """(key, offered, flips, line, sketch): segments a line offers, and parts it looks up.
 
+    ``sketch`` has a bit for each of 64 classes of words, set if their number is odd.  Similar lines
+    differ in at most ``flips`` bits: two for each changed word, four for each changed character.
+    """
+    lines = lines.select("line", "text", _words("text").alias("words"))
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+    keys = _keys(F.length("text"), lambda at, n: F.substring("text", at, n), most, 4 * most)
+    for (low, words), high in zip(CHANGED_WORDS.items(), [*list(CHANGED_WORDS)[1:], 2**31 - 1]):
+        keys += _keys(F.size("words"), lambda at, n: F.slice("words", at, n), words, 2 * words, low, high)
+    return (lines.select("line", sketch.alias("sketch"), F.explode(F.array_compact(F.array(*keys))).alias("entry"))
+                 .select("entry.*", "line", "sketch").distinct())
+
+
+def _spelled(words: Column, seed: int) -> Column:
+    """A text with one character for each word, so that a distance of texts counts words.
 
-def _letter_changes(a: Column, b: Column) -> Column:
-    def change(i: int) -> Column:
-        part = lambda x: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
-        difference = F.abs(part(a) - part(b))
-        return F.least(difference, 256 - difference)
-    return reduce(add, map(change, range(len(COUNTED_LETTERS))))
+    Different words get the same character once in 32768 times.
+    """
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(1 << 15))), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def similar_lines(lines: DataFrame, most: int = MAX_EDITS) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``most`` edits; each pair comes once."""
+    """Pairs (a, b) of hashes of different lines that are similar; each pair comes once.
+
+    They are within ``most`` edits of characters, or within as many edits of words as CHANGED_WORDS
+    allows for the shorter one.
+    """
     spark = lines.sparkSession
     entries = _entries(lines, most)
     offered = entries.where("offered").select(
-        "key", F.col("line").alias("other"), F.col("letters").alias("other_letters"))
+        "key", F.col("line").alias("other"), F.col("sketch").alias("other_sketch"))
     found = (entries.join(offered, "key")
              .where((F.col("line") != F.col("other")) & (~F.col("offered") | (F.col("line") < F.col("other")))
-                    & (_letter_changes(F.col("letters"), F.col("other_letters")) <= 2 * most))
+                    & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= F.col("flips")))
              .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct())
     folder = fresh_dir(spark, "similar-lines")
     found.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().write.parquet(f"{folder}/lines")
     texts = (lines.join(spark.read.parquet(f"{folder}/lines"), "line", "left_semi")
-             .groupBy("line").agg(F.min("text").alias("text")))
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
-                 .join(texts.select(F.col("line").alias("b"), F.col("text").alias("y")), "b"))
-    ordered = F.length("x") <= F.length("y")
+             .groupBy("line").agg(F.min("text").alias("text"))
+             .select("line", "text", _words("text").alias("words"))
+             .select("line", F.struct("text", F.size("words").alias("n"), _spelled(F.col("words"), 1).alias("one"),
+                                      _spelled(F.col("words"), 2).alias("two")).alias("of")))
+    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("of").alias("x")), "a")
+                 .join(texts.select(F.col("line").alias("b"), F.col("of").alias("y")), "b"))
+    fewer = F.least("x.n", "y.n")
+    allowed = reduce(add, (F.when(fewer >= low, 1).otherwise(0) for low in CHANGED_WORDS))
+    # Two spellings, because a changed word can look the same in one of them.
+    few_words = reduce(Column.__and__, (
+        F.levenshtein(f"x.{spelling}", f"y.{spelling}", max(CHANGED_WORDS.values())).between(0, allowed)
+        for spelling in ("one", "two")))
+    return both.where(few_words | _few_characters(F.col("x.text"), F.col("y.text"), most)).select("a", "b")
+
+
+def _few_characters(x: Column, y: Column, most: int) -> Column:
+    ordered = F.length(x) <= F.length(y)
     padding = F.lit("\n" * most)
-    chars = both.select("a", "b", F.split(F.when(ordered, F.col("x")).otherwise(F.col("y")), "").alias("x"),
-                        F.split(F.concat(padding, F.when(ordered, F.col("y")).otherwise(F.col("x")),
-                                         padding), "").alias("y"))
+    shorter = F.split(F.when(ordered, x).otherwise(y), "")
+    longer = F.split(F.concat(padding, F.when(ordered, y).otherwise(x), padding), "")
     # As the variable of a function the longer line is split once, not again for each character.
-    close = F.exists(F.array("y"), lambda longer: edit_distance(F.col("x"), longer, most) <= most)
-    return chars.where(close).select("a", "b")
+    long = F.exists(F.array(longer), lambda chars: edit_distance(shorter, chars, most) <= most)
+    return (F.abs(F.length(x) - F.length(y)) <= most) & F.when(
+        F.length(x) > LONG_CHARS, long).otherwise(F.levenshtein(x, y, most) >= 0)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,8 +174,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Keep of equal or similar lines only the first, in the order of ids and lines.
 
     All columns of ``docs`` stay, ``text_col`` without the removed lines, and ``n_lines`` and
-    ``n_removed`` are added.  A line goes if any earlier line is within ``most`` edits, even one that
-    goes itself.  Lines shorter than 20 characters stay, and null texts stay null.  Ids are unique
+    ``n_removed`` are added.  A line goes if any earlier line is similar, even one that goes itself.  Lines shorter than 20 characters stay, and null texts stay null.  Ids are unique
     integers.
     """
     spark = docs.sparkSession

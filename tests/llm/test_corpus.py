@@ -274,6 +274,22 @@ def test_extraction_keeps_formulas():
     assert list(got) == ["Title It follows that x=1 2 holds, as was shown before."]
 
 
+def test_kinds_of_toxic_documents_are_found_in_every_language(spark):
+    # Documents made up for the test: each toxic one holds words of one of two groups of its language.
+    groups = {"en": ("aa bb cc dd", "ee ff gg hh"), "de": ("ii jj kk ll", "mm nn oo pp")}
+    docs, rng = [], random.Random(1)
+    for lang, words in groups.items():
+        for i in range(120):
+            kind = None if i % 2 else int(i % 6 == 4)
+            bad = [] if kind is None else rng.sample(words[kind].split(), 3)
+            docs.append((len(docs), " ".join(bad + rng.choices(WORDS, k=9)), lang, int(i % 2 == 0), kind))
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, toxic int, kind int")
+    chain = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"))
+    for r in toxicity.score(table, chain).collect():
+        found = [r.toxicity.kind_1 >= 0.5, r.toxicity.kind_2 >= 0.5]
+        assert found == [r.kind == 0, r.kind == 1], r
+
+
 def test_classifiers_are_right_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
@@ -285,5 +301,5 @@ def test_classifiers_are_right_on_held_out_documents(spark):
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in rows]) > 0.85
     assert np.mean([(r.toxicity.toxic >= 0.5) == (r.toxic == 1) for r in rows]) > 0.9
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert all(0 <= r.score <= 1 and 0 <= r.toxicity.insult <= 1
+    assert all(0 <= r.score <= 1 and len(r.toxicity) == 3 and all(0 <= p <= 1 for p in r.toxicity)
                for r in toxicity.score(quality.score(odd, model), chain).collect())

@@ -86,7 +86,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, predicted (1 if toxicity as a whole is likelier than not) and the categories.
     """
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     chain = toxicity.fit(docs, _table(spark, folder, "labels"))
     return toxicity.score(docs, chain).select(
         "doc_id", (F.col("toxicity.toxic") >= 0.5).cast("int").alias("predicted"), "toxicity.*")

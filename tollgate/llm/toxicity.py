@@ -6,6 +6,9 @@ from earlier ones.  For training, those probabilities come from models that have
 document (out-of-fold), as they will for new texts.  Only whether a word occurs counts, so one word
 tells as much in a long text as in a short one.
 
+The first categories are two kinds of toxic documents, found in each language by which of its telling
+words occur together; the last is toxicity as a whole.
+
 Spark counts and selects the words; the models are small enough to be fitted in memory.  A null text
 is an empty one.
 """
@@ -28,15 +31,11 @@ TRAINING_DOCUMENTS = 20_000      # labelled documents that a chain is fitted on,
 PENALTY = 0.05
 STEM_LETTERS = (5, 7)
 MOST_STARS = 4
+KINDS = ("kind_1", "kind_2")
+LEAST_SHARE = 0.1                # of the toxic documents of a language that hold a telling word
 
 _WORD = re.compile(r"[^\W\d_]+")
 
-# Kinds of abuse, told apart by these words in documents that are marked as toxic.
-CATEGORY_WORDS = {
-    "insult": ["idiot", "moron", "stupid", "loser", "clown"],
-    "contempt": ["trash", "scum", "worthless", "pathetic", "disgusting"],
-}
-
 
 @dataclass
 class ToxicityChain:
@@ -108,14 +107,40 @@ def _matrix(rows: Sequence[Iterable[str]], vocabulary: list[str]) -> np.ndarray:
     return found
 
 
+def toxic_kinds(present: np.ndarray, toxic: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Which of the KINDS each document belongs to, as a 0/1 matrix; only toxic ones belong to any.
+
+    The telling words of a language are split in two groups that occur together more than with each
+    other.  A toxic document belongs to the group of which it holds the larger share, and to the other
+    one too if it holds at least half as much of that.  The kind with more documents comes first.
+    """
+    kinds = np.zeros((len(present), len(KINDS)))
+    for language in np.unique(languages[toxic == 1]):
+        bad, good = (present[(languages == language) & (toxic == mark)] for mark in (1, 0))
+        # Telling words are at least twice as common in toxic documents as in others.
+        least = np.maximum(2 * good.sum(0) / max(len(good), 1), LEAST_SHARE)
+        words = bad[:, bad.mean(0) >= least]
+        held = np.ones((len(bad), len(KINDS)))
+        if words.shape[1] > 1:
+            # Without the means of words and documents, what is left is which words go together.
+            rest = words - words.mean(0)
+            rest -= rest.mean(1, keepdims=True)
+            first = np.linalg.svd(rest, full_matrices=False)[2][0] > 0
+            if 0 < first.sum() < len(first):
+                shares = np.column_stack([words[:, first].mean(1), words[:, ~first].mean(1)])
+                held = shares >= shares.max(1, keepdims=True) / 2
+        kinds[(languages == language) & (toxic == 1)] = held[:, np.argsort(-held.sum(0), kind="stable")]
+    return kinds
+
+
 def _tokenizer():
     return F.arrow_udf(lambda texts: pa.array([list(tokens(text.as_py())) for text in texts],
                                               pa.list_(pa.string())), "array<string>")
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
-        most: int = TRAINING_DOCUMENTS, seed: int = 0) -> ToxicityChain:
-    """Fit the categories of CATEGORY_WORDS and then toxicity as a whole, named ``toxic``.
+        most: int = TRAINING_DOCUMENTS, seed: int = 0, lang_col: str = "lang") -> ToxicityChain:
+    """Fit the KINDS of toxic documents and then toxicity as a whole, named ``toxic``.
 
     ``labels`` marks documents 0 or 1.  Of more than ``most`` marked documents a sample of about
     that many is used, drawn by a hash of their ids.
@@ -125,8 +150,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     sample = marked.where(F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1_000_000))
                           < int(share * 1_000_000))
     # The sample has about ``most`` rows of two numbers, so it can be broadcast at any scale.
-    rows = (docs.select(id_col, "text").join(F.broadcast(sample), id_col)
-                .select(id_col, "toxic", _tokenizer()("text").alias("tokens")))
+    rows = (docs.select(id_col, "text", F.coalesce(lang_col, F.lit("")).alias("language"))
+                .join(F.broadcast(sample), id_col)
+                .select(id_col, "toxic", "language", _tokenizer()("text").alias("tokens")))
     toxic = F.col("toxic")
     counts = (rows.select("toxic", F.explode("tokens").alias("token"))
               .groupBy("token").agg(F.sum(toxic).alias("bad"), F.sum(1 - toxic).alias("good")))
@@ -134,13 +160,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     good = max(sample.where("toxic = 0").count(), 1)
     telling = F.abs(F.col("bad") / bad - F.col("good") / good)
     vocabulary = [r.token for r in counts.orderBy(telling.desc(), "token").limit(VOCABULARY).collect()]
-    data = rows.select(id_col, "toxic", F.array_intersect("tokens", F.lit(vocabulary)).alias("present")
+    data = rows.select(id_col, "toxic", "language", F.array_intersect("tokens", F.lit(vocabulary)).alias("present")
                        ).toPandas().sort_values(id_col)
     is_toxic = data["toxic"].to_numpy(float)
-    kinds = {name: is_toxic * [bool(set(words) & set(present)) for present in data["present"]]
-             for name, words in CATEGORY_WORDS.items()}
-    return fit_chain(vocabulary, _matrix(data["present"], vocabulary), kinds | {"toxic": is_toxic},
-                     seed)
+    present = _matrix(data["present"], vocabulary)
+    kinds = dict(zip(KINDS, toxic_kinds(present, is_toxic, data["language"].to_numpy(str)).T))
+    return fit_chain(vocabulary, present, kinds | {"toxic": is_toxic}, seed)
 
 
 def score(docs: DataFrame, chain: ToxicityChain, text_col: str = "text") -> DataFrame:

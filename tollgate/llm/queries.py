@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import (byte_bpe, html_extraction, line_dedup, mixing, near_duplicates, quality,
-                          top_k, toxicity, warc)
+from tollgate.llm import (byte_bpe, filter_audit, html_extraction, line_dedup, mixing, near_duplicates,
+                          phrases, quality, top_k, toxicity, vector_groups, warc)
 from tollgate.session import fresh_dir
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +99,19 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select(
         "doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors are near each embedding, its group, and whether it is the one to keep."""
+    groups = vector_groups.near_vector_groups(_table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove in each order in which they could be applied, per source."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))

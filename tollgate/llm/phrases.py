@@ -4,14 +4,15 @@ Words are counted in stripes: the stripe of a prefix counts what follows it.  St
 are merged entry by entry.  Their totals say how often the prefix itself occurs, their entries how often
 each phrase one word longer occurs, and their largest entry whether a longer phrase takes its place.
 
-Most sequences of words occur once, so a first pass counts the hashes of words and pairs of words, and
-marks the frequent ones in a bitmap of fixed size.  The stripes leave out what can't be frequent.  Hashes
-that share a bit only make the stripes longer.
+Most sequences of words occur once.  So hashes of words and pairs of words are counted first, then those
+of longer sequences whose parts are frequent, and the frequent ones are marked in a bitmap of fixed size.
+The stripes leave out what can't be frequent.  Hashes that share a bit only make them longer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ MIN_COUNT = 30
 SUBSUMED_PCT = 80
 TOP = 2_000
 FILTER_BITS = 26                 # 8 MB
-CHUNK_BYTES = 8 << 20            # of text whose words are counted at a time
+CHUNK_BYTES = 4 << 20            # of text whose words are counted at a time
 _BREAK = "\n"                    # the one word that stands for the end of a piece
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,12 +52,23 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, vocabulary
 
 
-def _hashes(codes: np.ndarray, vocabulary: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word and of each word with the next one, the same in every task."""
+def _sequences(lang: str, codes: np.ndarray, vocabulary: np.ndarray,
+               bitmap: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1, 2, … words: which positions start a sequence whose shorter parts are all marked, which of
+    those are marked themselves, and the hashes, the same in every task.  Without a bitmap all are."""
     seed = pd.util.hash_array(np.array([lang], dtype=object), categorize=False)[0]
     one = (pd.util.hash_array(vocabulary, categorize=False) ^ seed)[codes]
-    pair = (one[:-1] * _MIX ^ one[1:]) * _MIX
-    return one, pair ^ pair >> np.uint64(32)
+    possible, hashes = codes >= 0, one
+    while True:
+        marked = possible
+        if bitmap is not None:
+            place = (hashes // np.uint64(2**64 // (64 * len(bitmap)))).astype(np.int64)
+            marked = possible & (bitmap[place >> 6] >> (place & 63) & 1 == 1)
+        yield possible, marked, hashes
+        possible = np.append(marked[:-1] & marked[1:], False)
+        one = np.roll(one, -1)
+        hashes = (hashes * _MIX ^ one) * _MIX
+        hashes ^= hashes >> np.uint64(32)
 
 
 def _per_language(count: Callable[[str, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]):
@@ -69,62 +81,61 @@ def _per_language(count: Callable[[str, np.ndarray, np.ndarray], Iterator[pa.Rec
     return run
 
 
-def _count_hashes(lang: str, codes: np.ndarray, vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    one, pair = _hashes(codes, vocabulary, lang)
-    word = codes >= 0
-    found, n = np.unique(np.concatenate([one[word], pair[word[:-1] & word[1:]]]), return_counts=True)
-    yield pa.RecordBatch.from_arrays([found.view(np.int64), n], ["hash", "n"])
+def _marks(docs: DataFrame, least: int, lengths: range, known) -> np.ndarray:
+    """A bitmap of the sequences of so many words that occur ``least`` times or more."""
+    def count(lang: str, codes: np.ndarray, vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+        levels = islice(_sequences(lang, codes, vocabulary, known and known.value), lengths.stop - 1)
+        found, n = np.unique(np.concatenate(
+            [hashes[possible] for possible, _, hashes in list(levels)[lengths.start - 1:]]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([found.view(np.int64), n], ["hash", "n"])
 
-
-def frequent_bitmap(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with a bit for each word and pair of words that occurs ``least`` times or more.
-
-    ``docs`` has lang and text.  Other words and pairs may share a bit.
-    """
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    bits = (docs.mapInArrow(_per_language(_count_hashes), "hash long, n long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    bits = (docs.mapInArrow(_per_language(count), "hash long, n long")
             .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(place, 6).alias("at"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                          place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
+            .groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
             .toPandas())                            # one row for each 64 bits at most
     bitmap = np.zeros(1 << FILTER_BITS - 6, np.int64)
     bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"]
     return bitmap
 
 
+def frequent_bitmap(docs: DataFrame, least: int, most: int) -> np.ndarray:
+    """A bitmap that marks each sequence of fewer than ``most`` words that occurs ``least`` times or more.
+
+    ``docs`` has lang and text.  Other sequences may share a bit.  Words and pairs are counted first, then
+    longer sequences one length at a time, as only those with marked parts can be frequent.
+    """
+    bitmap = _marks(docs, least, range(1, 3), None)
+    for length in range(3, most):
+        known = docs.sparkSession.sparkContext.broadcast(bitmap)
+        bitmap = bitmap | _marks(docs, least, range(length, length + 1), known)
+    return bitmap
+
+
 def _stripes(lang: str, codes: np.ndarray, vocabulary: np.ndarray, bitmap: np.ndarray,
              most: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of all prefixes up to ``most`` - 1 words that may be frequent, and of the empty one.
+    """The stripes of all marked prefixes of fewer than ``most`` words, and of the empty one.
 
     What follows too rarely, and the end of a piece, count for the word ''.
     """
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        place = (hashes // np.uint64(2**64 // (64 * len(bitmap)))).astype(np.int64)
-        return bitmap[place >> 6] >> (place & 63) & 1 == 1
-
-    one, pair = _hashes(codes, vocabulary, lang)
-    word = codes >= 0
-    linked = np.append(frequent(pair) & word[:-1] & word[1:], False)    # with the next word
-    yield _stripe_batch(lang, [""], [0, 1], [""], [np.count_nonzero(word)])
-    starts, prefix = np.flatnonzero(word & frequent(one)), codes        # ids of the prefixes that start there
-    texts = vocabulary
+    yield _stripe_batch(lang, [""], [0, 1], [""], [np.count_nonzero(codes >= 0)])
+    levels = list(islice(_sequences(lang, codes, vocabulary, bitmap), most))
+    frequent = [marked for _, marked, _ in levels[:-1]] + [levels[-1][0]]
+    texts, prefix = vocabulary, codes[frequent[0]]                   # prefix: a position in texts
     for length in range(1, most):
-        last = starts + length - 1
-        follower = np.where(linked[last], codes[np.minimum(last + 1, len(codes) - 1)], -1)
-        keys, first, inverse, n = np.unique(prefix[starts] * (len(vocabulary) + 1) + follower + 1,
-                                            return_index=True, return_inverse=True, return_counts=True)
-        if not len(keys):
+        starts = np.flatnonzero(frequent[length - 1])
+        if not len(starts):
             return
-        own, next_ = texts[prefix[starts[first]]], follower[first]
-        new = np.flatnonzero(np.diff(keys // (len(vocabulary) + 1), prepend=-1))
-        followers = np.where(next_ >= 0, vocabulary[next_], "")
-        yield _stripe_batch(lang, own[new], np.append(new, len(keys)), followers, n)
-        longer = follower >= 0
-        texts = own + " " + followers
-        prefix = np.zeros(len(codes), np.int64)
-        prefix[starts] = inverse
-        starts = starts[longer]
+        goes_on = frequent[length][starts]
+        follower = np.full(len(starts), -1)
+        follower[goes_on] = codes[starts[goes_on] + length]
+        _, first, inverse, n = np.unique(prefix * (len(vocabulary) + 1) + follower + 1, return_index=True,
+                                         return_inverse=True, return_counts=True)
+        new = np.flatnonzero(np.diff(prefix[first], prepend=-1))
+        followers = np.where(follower[first] >= 0, vocabulary[follower[first]], "")
+        yield _stripe_batch(lang, texts[prefix[first[new]]], np.append(new, len(first)), followers, n)
+        texts, prefix = texts[prefix[first]] + " " + followers, inverse[goes_on]
 
 
 def _stripe_batch(lang: str, prefixes, offsets, followers, n) -> pa.RecordBatch:
@@ -142,7 +153,7 @@ def merged_stripes(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORD
     A stripe is merged entry by entry and never gathered, because that of a common word is long.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(frequent_bitmap(docs, least))
+    shared = spark.sparkContext.broadcast(frequent_bitmap(docs, least, most))
     count = lambda lang, codes, vocabulary: _stripes(lang, codes, vocabulary, shared.value, most)
     return (docs.mapInArrow(_per_language(count), "lang string, prefix string, stripe map<string, long>")
             .select("lang", "prefix", F.explode("stripe").alias("follower", "n"))
@@ -167,7 +178,7 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS,
     merged_stripes(docs, least, most).write.parquet(f"{folder}/stripes")
     stripes = spark.read.parquet(f"{folder}/stripes")
 
-    entry = F.when(F.col("follower") != "", F.col("n"))
+    entry = F.when((F.col("follower") != "") & (F.col("n") >= least), F.col("n"))
     prefixes = (stripes.groupBy("lang", F.col("prefix").alias("phrase"))
                 .agg(F.sum("n").alias("f"), F.max(entry).alias("longer")))
     longest = (stripes.where((F.col("follower") != "") & (F.size(F.split("prefix", " ")) == most - 1))

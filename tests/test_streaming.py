@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tollgate.operators import gate, reports
@@ -43,20 +44,35 @@ def test_screen_stream_restart_equals_batch(spark, sf001, scratch):
 
     land(3)
     run()
-    half = log.appended().count()
+    logged = lambda: screen.logged_requests(spark, log, f"{scratch}/q")
+    half = logged().count()
     land(6)
     run()
     run()  # nothing new: no row is logged twice
-    streamed = log.appended()
+    streamed = logged()
     assert 0 < half < streamed.count()
     batch = gate.screen(spark.read.parquet(f"{sf001}/prompt_requests.parquet"), usage_df, 6001)
-    cols = [c for c in batch.columns if c != "id"]
+    cols = [c for c in streamed.columns if c != "id"]
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
     ids = streamed.select("id")
     assert ids.distinct().count() == streamed.count() and ids.agg(F.min("id")).first()[0] > 6001
 
 
+@pytest.mark.parametrize("order", [[("received_at", "descending")], [("user_code", "ascending")]])
+def test_screen_stream_in_any_order_equals_batch(spark, odd, scratch, order):
+    """Copies that differ, and copies without a text, arrive before or after the one that counts."""
+    arrival_folder(odd, f"{scratch}/in", "prompt_requests", 5, order)(5)
+    src = stream_table(spark, f"{scratch}/in", "prompt_requests", max_files_per_trigger=1)
+    usage_df = spark.read.parquet(f"{odd}/usage_records.parquet")
+    log = RequestLog(spark, f"{scratch}/log")
+    screen.screen_stream(src, usage_df, log, f"{scratch}/ckpt", f"{scratch}/q", 0).awaitTermination()
+    streamed = screen.logged_requests(spark, log, f"{scratch}/q").drop("id").cache()
+    batch = gate.screen(spark.read.parquet(f"{odd}/prompt_requests.parquet"), usage_df).select(streamed.columns).cache()
+    assert streamed.exceptAll(batch).count() == batch.exceptAll(streamed).count() == 0
+    assert streamed.count() == streamed.select("request_id").distinct().count() > 0
+
+
 def test_daily_usage_stream_restart_equals_batch(spark, odd, scratch):
     land = arrival_folder(odd, f"{scratch}/in", "audit_feed", 5, [("event_id", "descending")])
     root = f"{scratch}/totals"

@@ -245,7 +245,21 @@ def screen_rows(requests: DataFrame, latest: DataFrame | None, last_id: Column |
     priced = price(answered, price_in, price_out)
     ids = assign_log_ids(arrival_keys(requests), last_id).select("request_id", "id")
     rows = log_rows(priced).join(ids, "request_id")
-    return rows.select("id", "request_id", *LOG_COLUMNS[1:])
+    return rows.select("id", "request_id", *LOG_COLUMNS[1:], "received_at")
+
+
+def first_logged(rows: DataFrame, untexted: DataFrame) -> DataFrame:
+    """The log row of each request, when several copies of it were logged.
+
+    The copy that arrived first counts, as in ``first_copies``.  If an equally early or earlier copy is
+    in ``untexted`` (received rows without a prompt text), the request has no row.
+    """
+    order = [F.col("received_at").asc(), F.md5(F.col("original_input")).asc(), F.col("user_id").asc_nulls_first(),
+             F.col("department").asc_nulls_first(), F.col("use_case").asc_nulls_first(), F.col("id").asc()]
+    withheld = untexted.groupBy("request_id").agg(F.min("received_at").alias("_untexted"))
+    return (_first_by(rows, order).join(withheld, "request_id", "left")
+            .filter(F.col("_untexted").isNull() | (F.col("_untexted") > F.col("received_at")))
+            .select(rows.columns))
 
 
 def screen(requests: DataFrame, usage: DataFrame, last_id: Column | int = 0,

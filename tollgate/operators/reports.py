@@ -107,6 +107,44 @@ def block_ratio_by_pii_type(pii: DataFrame, events: DataFrame) -> DataFrame:
                     .orderBy(F.col("block_pct").desc(), "pii_type"))
 
 
+def department_report(events: DataFrame, departments: DataFrame) -> DataFrame:
+    """Events, blocked events, block rate and exact spend per department name."""
+    per_name = (_by_department_id(events)
+                .join(departments.select("department_id", "department_name"), "department_id")
+                .groupBy("department_name")
+                .agg(F.sum("_events").cast("long").alias("total_events"),
+                     F.sum("_blocked").cast("long").alias("blocked_count"),
+                     F.coalesce(F.sum("_cost"), F.lit(0)).cast("decimal(28,6)").alias("total_cost")))
+    return per_name.select("department_name", "total_events", "blocked_count",
+                           ratio_half_up("blocked_count", "total_events", 2, 100).alias("block_rate_pct"),
+                           "total_cost")
+
+
+def department_monitor(events: DataFrame, days: int = 7, factor: int = 2) -> DataFrame:
+    """Spend and blocked prompts per department and day, with an alert when either is above
+    ``factor`` times its mean over the ``days`` calendar days before.
+
+    Days without events count as 0.  Means and alerts are null while the events don't reach back
+    far enough.  Alerts compare exact values.
+    """
+    daily = (events.groupBy("department_id", _day())
+                   .agg(F.sum("cost_usd").alias("_cost"), F.count_if(_is_blocked()).alias("blocked_count"))
+                   .withColumn("_day", F.unix_date("event_date")))
+    start = events.select(F.unix_date(F.to_date(F.min("event_timestamp")))).scalar()
+    before = Window.partitionBy("department_id").orderBy("_day").rangeBetween(-days, -1)
+    known = F.col("_day") - days >= start
+    sum_before = lambda value: F.when(known, F.coalesce(F.sum(value).over(before), F.lit(0)))
+    micros = (daily.withColumn("_micros", to_micros("_cost"))
+                   .withColumn("_micros_before", sum_before("_micros"))
+                   .withColumn("_blocked_before", sum_before("blocked_count")))
+    return micros.select(
+        "department_id", "event_date", round_money("_cost", 4).alias("total_cost"), "blocked_count",
+        ratio_half_up("_micros_before", F.lit(days * 1_000_000), 4).alias("avg_cost_7d"),
+        ratio_half_up("_blocked_before", F.lit(days), 2).alias("avg_blocked_7d"),
+        (days * F.col("_micros") > factor * F.col("_micros_before")).alias("cost_alert"),
+        (days * F.col("blocked_count") > factor * F.col("_blocked_before")).alias("blocked_alert"))
+
+
 def pii_rate(events: DataFrame) -> DataFrame:
     """Per department id: events, flagged events and the flagged fraction (3 places)."""
     per = events.groupBy("department_id").agg(F.count(F.lit(1)).alias("total_events"),

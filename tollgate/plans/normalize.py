@@ -142,9 +142,11 @@ def row_counts(tables_: dict[str, DataFrame], names=STAR_TABLES) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_star_into(spark: SparkSession, log: DataFrame, store: StarStore) -> DataFrame:
+def build_star_into(spark: SparkSession, log: DataFrame, store: StarStore, make_reports=None) -> DataFrame:
     """Build the star from a typed log, validate it, publish it and count its rows.
 
+    ``make_reports`` takes the new star and returns reports by name, which are published with it.
+
     The new version is written in full first and checked where it was written; only a
     clean version is published, so a rejected build leaves the previous star current.
     """
@@ -154,6 +156,8 @@ def build_star_into(spark: SparkSession, log: DataFrame, store: StarStore) -> Da
     bad = failing_checks(written)
     if bad:
         raise StarValidationError(f"star version {version} fails: {', '.join(bad)}")
+    for name, report in (make_reports(written) if make_reports else {}).items():
+        report.write.mode("errorifexists").parquet(store.report_path(version, name))
     store.publish(version)
     return row_counts(store.read(version))
 

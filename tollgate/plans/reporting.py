@@ -226,6 +226,34 @@ FROM events e JOIN (SELECT DISTINCT user_id, role FROM staff_feed) u ON e.user_i
 GROUP BY 1"""
 
 
+def department_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Every department day by day, with alerts on unusual spend or blocked prompts."""
+    return reports.department_monitor(feed_star(spark, folder)["audit_events"])
+
+
+DEPARTMENT_MONITOR_SQL = f"""
+WITH {_EVENTS},
+daily AS (
+  SELECT department_id, CAST(ts AS DATE) AS event_date, SUM(micros) AS micros,
+         COUNT(*) FILTER (WHERE routing_decision = 'BLOCKED') AS blocked
+  FROM events GROUP BY 1, 2),
+known AS (
+  SELECT d.*, (SELECT COALESCE(SUM(b.micros), 0) FROM daily b
+               WHERE b.department_id = d.department_id AND b.event_date < d.event_date
+                 AND b.event_date >= d.event_date - 7) AS micros_7d,
+         (SELECT COALESCE(SUM(b.blocked), 0) FROM daily b
+          WHERE b.department_id = d.department_id AND b.event_date < d.event_date
+            AND b.event_date >= d.event_date - 7) AS blocked_7d,
+         d.event_date - 7 >= (SELECT MIN(event_date) FROM daily) AS complete
+  FROM daily d)
+SELECT department_id, event_date, {_half_up('micros', '1000000', 4)} AS total_cost, blocked AS blocked_count,
+       CASE WHEN complete THEN {_half_up('micros_7d', '7000000', 4)} END AS avg_cost_7d,
+       CASE WHEN complete THEN {_half_up('blocked_7d', '7', 2)} END AS avg_blocked_7d,
+       CASE WHEN complete THEN 7 * micros > 2 * micros_7d END AS cost_alert,
+       CASE WHEN complete THEN 7 * blocked > 2 * blocked_7d END AS blocked_alert
+FROM known"""
+
+
 def daily_block_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Blocked, cleared and other events per day, with the block rate."""
     return reports.daily_block_ratio(feed_star(spark, folder)["audit_events"])

@@ -11,6 +11,7 @@ from tollgate.operators import gate, profiling
 from tollgate.operators.star import typed_log
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
+from tollgate.sources.schemas import PROMPT_REQUESTS
 from tollgate.sources.store import BatchSink, RequestLog, new_batch_id
 
 
@@ -160,6 +161,40 @@ def screen_requests(spark: SparkSession, folder: str, log_path: str | None = Non
                            tables.usage_records(spark, folder), log)
 
 
+def screen_new_requests(spark: SparkSession, requests: DataFrame, latest: DataFrame, log: RequestLog) -> None:
+    """Screen the requests that ``log`` and its quarantine don't know yet, and append them.
+
+    ``latest`` has one usage record per request.  Copies of requests of earlier runs are passed over, so
+    running again with the same requests changes nothing.
+    """
+    quarantine = BatchSink(spark, log.path + "_quarantine")
+    known = (log.appended().select("request_id")
+             .union(quarantine.read(PROMPT_REQUESTS).select("request_id")))
+    fresh = requests.join(known, "request_id", "left_anti")
+    batch_id = new_batch_id()
+    # The log first: after a crash in between, requests without a text are still unknown.
+    log.append(gate.screen_rows(fresh, latest, log.last_id()), batch_id)
+    quarantine.write(gate.null_message_rows(fresh), batch_id)
+
+
+def screen_backlog(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """Screen all received prompts month by month into one lasting log at ``log_path``, and return the
+    whole log.  A new log starts as a copy of the gate's earlier log."""
+    log = RequestLog(spark, log_path or fresh_dir(spark, "backlog_log"))
+    if not log.sink.batch_ids():
+        log.append(gate_log(spark, folder).withColumns({
+            "request_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp_ntz")}))
+    usage = fresh_dir(spark, "backlog_usage")
+    gate.latest_usage(tables.usage_records(spark, folder)).write.parquet(usage)
+    requests = tables.prompt_requests(spark, folder)
+    month = lambda c: F.date_trunc("month", c).cast("timestamp_ntz")
+    for row in requests.select(month("received_at").alias("start")).distinct().orderBy("start").collect():
+        end = F.add_months(F.lit(row.start), 1).cast("timestamp_ntz")
+        received = requests.filter((F.col("received_at") >= F.lit(row.start)) & (F.col("received_at") < end))
+        screen_new_requests(spark, received, spark.read.parquet(usage), log)
+    return log.read()
+
+
 def daily_gate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of arrival: screened requests, blocked, cleared, tokens and exact spend."""
     rows = gate.screen(tables.prompt_requests(spark, folder),

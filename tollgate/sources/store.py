@@ -20,7 +20,7 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tollgate.sources.schemas import REQUEST_LOG, STAR_SCHEMAS, STAR_TABLES
 
@@ -146,7 +146,8 @@ class Versions:
         return max(published) if published else None
 
 
-_APPENDED = StructType([*REQUEST_LOG.fields, StructField("request_id", LongType(), True)])
+_APPENDED = StructType([*REQUEST_LOG.fields, StructField("request_id", LongType(), True),
+                        StructField("received_at", TimestampNTZType(), True)])
 
 
 class RequestLog:
@@ -181,7 +182,7 @@ class RequestLog:
         return otherwise
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> DataFrame:
-        """Append rows in log form plus ``request_id`` as one batch and return the batch as
+        """Append rows in log form plus ``request_id`` and ``received_at`` as one batch and return it as
         written.  A batch id that is already committed is not written again, so a retried
         stream batch never logs a row twice; without an id every call appends anew."""
         path = self.sink.write(rows.select(*_APPENDED.fieldNames()), batch_id or new_batch_id())
@@ -225,6 +226,13 @@ class StarStore:
     def table_path(self, version: str, name: str) -> str:
         return f"{self.versions.path(version)}/{name}"
 
+    def report_path(self, version: str, name: str) -> str:
+        return f"{self.versions.path(version)}/reports/{name}"
+
+    def read_report(self, name: str, version: str | None = None) -> DataFrame:
+        """A report as it was published with the star."""
+        return self.spark.read.parquet(self.report_path(version or self.current_version(), name))
+
     def read(self, version: str | None = None) -> dict[str, DataFrame]:
         version = version or self.current_version()
         if version is None:

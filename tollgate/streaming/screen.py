@@ -1,14 +1,12 @@
 """The screen as a stream: prompts are scanned, routed, priced and logged as they arrive.
 
-Each request id is logged once: a streaming ``dropDuplicates`` on request_id keeps every id
-seen so far in the state store (no watermark, so a copy arriving days late is still
-recognised).  Each micro-batch is committed to the request log under its batch id; a batch replayed
-after a restart finds itself committed and is not written again, so a restart from the
-checkpoint neither loses nor repeats a row.  Ids continue after those of the batch before, in
-arrival order within the batch, so a replayed batch gets the same ids.
+Each micro-batch is screened like a batch of its own and committed to the request log under its batch
+id.  A batch replayed after a restart finds itself committed and is not written again, so a restart from
+the checkpoint neither loses nor repeats a row.  Ids continue after those of the batch before.
 
-When two copies of one request fall into different micro-batches, the copy processed
-first is the one logged.
+Copies of one request can arrive in different micro-batches and in any order.  The stream logs them all
+and keeps no state about requests; ``logged_requests`` reads the log with the copy that was received first,
+so an earlier copy takes the place of a later one as soon as it is logged.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import gate
+from tollgate.sources.schemas import PROMPT_REQUESTS
 from tollgate.sources.store import BatchSink, RequestLog, Versions
 from tollgate.streaming.sources import computed, stream_table
 
@@ -44,20 +43,21 @@ def screen_stream(requests: DataFrame, usage: DataFrame, log: RequestLog, checkp
         with computed(batch):
             quarantine.write(batch.filter(F.col("message").isNull())
                                   .withColumn("missing_field", F.lit("message")), me)
-            texts = batch.filter(F.col("message").isNotNull())
-            rows = gate.screen_rows(texts, latest, log.last_id_before(me, last_id), price_in, price_out)
+            rows = gate.screen_rows(batch, latest, log.last_id_before(me, last_id), price_in, price_out)
             log.append(rows, me)
 
-    # Null messages bypass the dedupe state so that a later copy with text is still screened.
-    keyed = requests.filter(F.col("message").isNotNull()).dropDuplicates(["request_id"])
-    nulls = requests.filter(F.col("message").isNull())
-    stream = keyed.unionByName(nulls)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def logged_requests(spark: SparkSession, log: RequestLog, quarantine_path: str) -> DataFrame:
+    """What the stream has logged, with one row per request."""
+    untexted = BatchSink(spark, quarantine_path).read(PROMPT_REQUESTS)
+    return gate.first_logged(log.appended(), untexted).select("id", "request_id", *gate.LOG_COLUMNS[1:])
+
+
 def run_screen_stream(spark: SparkSession, folder: str, log: RequestLog, checkpoint: str,
                       last_id: int, max_files_per_trigger: int | None = None) -> DataFrame:
     """Screen everything available in ``folder``'s prompt_requests, then stop; returns the
@@ -69,4 +69,4 @@ def run_screen_stream(spark: SparkSession, folder: str, log: RequestLog, checkpo
     query = screen_stream(requests, tables.usage_records(spark, folder), log, checkpoint,
                           log.path + "_quarantine", last_id)
     query.awaitTermination()
-    return log.appended().select("id", "request_id", *gate.LOG_COLUMNS[1:])
+    return logged_requests(spark, log, log.path + "_quarantine")

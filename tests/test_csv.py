@@ -50,9 +50,15 @@ def test_staff_export_matches_feed(spark, odd, scratch):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, feed.collect()), key=str)
 
 
-def test_files_with_different_headers_are_an_error(spark, scratch):
-    write(f"{scratch}/in", "user_id,username,department_id,role\n1,a,2,x\n")
-    with open(f"{scratch}/in/part-1.csv", "w", encoding="utf-8") as f:
-        f.write("username,user_id,department_id,role\nb,3,4,y\n")
-    with pytest.raises(Exception, match="header"):
-        load_csv(spark, f"{scratch}/in", STAFF_FEED).collect()
+def test_each_file_has_a_header_of_its_own(spark, scratch):
+    write(f"{scratch}/in", "user_id,username,department_id,role\n1,a,2,user_id\n")
+    for i, text in enumerate(["username,user_id,note,department_id,role\nb,3,n,4,y\n", "role,username,department_id,user_id\n",
+                              '"role","username","department_id","user_id"\n,"c\nd",5,6\n'], 1):
+        with open(f"{scratch}/in/part-{i}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    got = sorted(tuple(r) for r in load_csv(spark, f"{scratch}/in", STAFF_FEED).collect())
+    assert got == [(1, "a", 2, "user_id"), (3, "b", 4, "y"), (6, "c\nd", 5, "")]
+    with open(f"{scratch}/in/part-9.csv", "w", encoding="utf-8") as f:
+        f.write("username,user_id,role\nb,3,y\n")
+    with pytest.raises(MissingColumnError, match="department_id"):
+        load_csv(spark, f"{scratch}/in", STAFF_FEED)

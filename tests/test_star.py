@@ -2,12 +2,15 @@
 brute-force reference, validation before publishing, and idempotent rebuilds."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tollgate.operators import star
+from tollgate.operators.star import build_star
 from tollgate.plans import normalize
 from tollgate.sources.schemas import GATE_LOG_RAW
 from tollgate.sources.store import StarStore
@@ -135,3 +138,33 @@ def test_incremental_merge_keeps_ids(spark):
     events = {r.event_id: (r.user_id, r.department_id, r.pii_detected) for r in merged["audit_events"].collect()}
     assert events == {1: (1, 2), 2: (3, 3, 1), 3: (1, 4)} | {1: (1, 2, 0), 3: (1, 4, 0)}
     assert [tuple(r)[1:3] for r in merged["pii_events"].collect()] == [(2, "SSN")]
+
+
+def test_merge_writes_only_touched_days(spark, sf0001, odd, scratch):
+    """The merged events equal a star of both logs, but for the ids of dimensions."""
+    for folder in (sf0001, odd):
+        store = StarStore(spark, f"{scratch}/{os.path.basename(folder)}")
+        log = normalize.log_scan(spark, folder).cache()
+        normalize.build_star_into(spark, log, store)
+        first = store.current_version()
+        before = {r.event_id: r for r in store.read()["audit_events"].collect()}
+        top = max(before)
+        # Two events of the log again, one of them on another day, and one new event of a new user.
+        again = log.where(F.col("id").isin(top, min(before))).withColumns({
+            "timestamp": F.when(F.col("id") == top, F.lit("2026-12-24 10:00:00").cast("timestamp_ntz")).otherwise(F.col("timestamp")),
+            "pii_detected": F.lit("SSN, Email")})
+        new = again.unionByName(again.where(F.col("id") == top).withColumns({
+            "id": F.col("id") + 1, "user_id": F.lit("~new"), "department": F.lit("~new")})).cache()
+        for _ in range(2):                       # merging the same rows again changes nothing
+            version = normalize.merge_into_store(spark, store, new)
+            star = store.read()
+            names = lambda s: s["audit_events"].join(s["users"].select("user_id", "username"), "user_id").join(
+                s["departments"].select("department_id", "department_name"), "department_id").drop("user_id", "department_id")
+            both = build_star(log.join(new, "id", "left_anti").unionByName(new))
+            assert sorted(map(tuple, names(star).collect())) == sorted(map(tuple, names(both).collect()))
+            labels = lambda s: sorted(tuple(r)[1:3] for r in s["pii_events"].collect())
+            assert labels(star) == labels(both)
+            after = {r.event_id: r for r in star["audit_events"].collect()}
+            assert all(after[i] == before[i] for i in before if i not in (top, min(before)))
+            written = [n for n in os.listdir(store.table_path(version, "audit_events")) if n.startswith("event_date=")]
+            assert 2 <= len(written) <= 3 and first in store.event_days(version).values()

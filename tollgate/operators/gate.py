@@ -67,22 +67,24 @@ def first_copies(requests: DataFrame, keep: tuple[str, ...] = ("message",)) -> D
     return picked.select(*dict.fromkeys(cols))
 
 
-def scanned_first_copies(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per request_id with its ``labels``, scanning before the shuffle.
+def narrow_first_copies(requests: DataFrame, keep: tuple[Column | str, ...]) -> DataFrame:
+    """One row per request_id without its text.
 
-    The rules run where the data is read and only the narrow columns move, which avoids
-    shuffling prompt text when the text itself is not needed downstream.
+    What ``keep`` makes of the text is computed where the data is read, so that only narrow
+    columns are shuffled.
     """
     narrow = requests.select(
-        "request_id", "received_at", "user_code", "department", "use_case", *keep,
-        F.md5(F.col("message")).alias("_message_md5"),
-        scan_labels("message").alias("labels"))
+        "request_id", "received_at", "user_code", "department", "use_case",
+        F.md5(F.col("message")).alias("_message_md5"), *keep)
     order = [F.col("received_at").asc(), F.col("_message_md5").asc_nulls_first(),
              F.col("user_code").asc_nulls_first(), F.col("department").asc_nulls_first(),
              F.col("use_case").asc_nulls_first()]
-    picked = _first_by(narrow, order)
-    return picked.select("request_id", "received_at", "user_code", "department", "use_case",
-                         *keep, "labels")
+    return _first_by(narrow, order).drop("_message_md5")
+
+
+def scanned_first_copies(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request_id with its ``labels``, scanning before the shuffle."""
+    return narrow_first_copies(requests, (*keep, scan_labels("message").alias("labels")))
 
 
 def with_labels(requests: DataFrame, text_col: str = "message") -> DataFrame:

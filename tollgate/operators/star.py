@@ -115,17 +115,15 @@ def build_star(log: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def merge_into_star(star: dict[str, DataFrame], new_log: DataFrame) -> dict[str, DataFrame]:
-    """Merge newly logged rows into an existing star without renumbering it.
+def merge_parts(star: dict[str, DataFrame], new_log: DataFrame) -> dict[str, DataFrame]:
+    """What newly logged rows add to an existing star, without renumbering it.
 
-    New department texts and user codes get ids after the current largest, in name order;
-    existing ids never change.  Events are upserted on event_id (a new row replaces an old
-    one with the same id) and the PII rows of replaced events are replaced too, with new
-    ids after the current largest.  ``new_log`` is typed like ``typed_log``.
+    New department texts and user codes get ids after the current largest, in name order; existing
+    ids never change.  Returns all ``departments`` and ``users``, and of ``audit_events`` and
+    ``pii_events`` only the new rows, with PII ids after the current largest.  ``new_log`` is typed
+    like ``typed_log``.
     """
     departments, users = star["departments"], star["users"]
-    events, pii = star["audit_events"], star["pii_events"]
-
     new_names = (new_log.select(required("department").alias("department_name")).distinct()
                         .join(departments.select("department_name"), "department_name", "left_anti"))
     max_dept = departments.select(F.max("department_id")).first()[0] or 0
@@ -144,17 +142,24 @@ def merge_into_star(star: dict[str, DataFrame], new_log: DataFrame) -> dict[str,
     added_users = number_rows(new_users, ["username"], "user_id", start=max_user + 1)
     all_users = users.unionByName(added_users.select("user_id", "username", "department_id",
                                                      F.lit("Unknown").alias("role")))
-
-    fresh_events = fact_audit_events(new_log, all_users, all_depts)
-    kept_events = events.join(fresh_events.select("event_id"), "event_id", "left_anti")
-    max_pii = pii.select(F.max("pii_event_id")).first()[0] or 0
-    fresh_pii = child_pii_events(new_log).withColumn(
-        "pii_event_id", F.col("pii_event_id") + F.lit(max_pii))
-    kept_pii = pii.join(fresh_events.select("event_id"), "event_id", "left_anti")
-    merged = {
+    max_pii = star["pii_events"].select(F.max("pii_event_id")).first()[0] or 0
+    return {
         "departments": all_depts,
         "users": all_users,
-        "audit_events": kept_events.unionByName(fresh_events),
-        "pii_events": kept_pii.unionByName(fresh_pii),
+        "audit_events": fact_audit_events(new_log, all_users, all_depts),
+        "pii_events": child_pii_events(new_log).withColumn(
+            "pii_event_id", F.col("pii_event_id") + F.lit(max_pii)),
     }
+
+
+def merge_into_star(star: dict[str, DataFrame], new_log: DataFrame) -> dict[str, DataFrame]:
+    """The star with newly logged rows merged in (see ``merge_parts``).
+
+    Events are upserted on event_id: a new row replaces an old one with the same id, and so do its
+    PII rows.
+    """
+    merged = merge_parts(star, new_log)
+    replaced = merged["audit_events"].select("event_id")
+    for name in ("audit_events", "pii_events"):
+        merged[name] = star[name].join(replaced, "event_id", "left_anti").unionByName(merged[name])
     return {name: df.select(*STAR_SCHEMAS[name].fieldNames()) for name, df in merged.items()}

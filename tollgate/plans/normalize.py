@@ -11,7 +11,7 @@ from tollgate.operators import checks, profiling, reports, star
 from tollgate.plans.inputs import FEED_TO_STAR
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
-from tollgate.sources.schemas import STAR_TABLES
+from tollgate.sources.schemas import STAR_SCHEMAS, STAR_TABLES
 from tollgate.sources.store import StarStore
 
 
@@ -297,25 +297,48 @@ shared AS (SELECT folded FROM f GROUP BY 1 HAVING COUNT(*) > 1)
 SELECT department AS variant, folded, rows FROM f JOIN shared USING (folded)"""
 
 
-def incremental_star_merge(spark: SparkSession, folder: str) -> DataFrame:
+def merge_into_store(spark: SparkSession, store: StarStore, new_log: DataFrame) -> str:
+    """Merge newly logged rows into the published star and publish the result; returns its version.
+
+    Only days with new or replaced events are written, and only what is new is checked; the folders of
+    all other days are used as they are.
+    """
+    before = store.current_version()
+    old = store.read(before)
+    folder = fresh_dir(spark, "star_merge")
+    merged = star.merge_parts(old, new_log)
+    for name in STAR_TABLES:
+        merged[name].select(*STAR_SCHEMAS[name].fieldNames()).write.parquet(f"{folder}/{name}")
+    new = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{folder}/{name}") for name in STAR_TABLES}
+
+    ids = new["audit_events"].select("event_id")
+    changed = new["audit_events"].unionByName(old["audit_events"].join(ids, "event_id", "left_semi"))
+    days = {r.day for r in changed.select(F.to_date("event_timestamp").cast("string").alias("day")).distinct().collect()}
+    touched = store.events(before, days).join(ids, "event_id", "left_anti").unionByName(new["audit_events"])
+    labels = old["pii_events"].join(ids, "event_id", "left_anti").unionByName(new["pii_events"])
+    version = store.stage(new | {"audit_events": touched, "pii_events": labels}, kept_days={
+        day: writer for day, writer in store.event_days(before).items() if day not in days})
+    bad = failing_checks(new | {"audit_events": store.events(version, days)})
+    if bad:
+        raise StarValidationError(f"merged star version {version} fails: {', '.join(bad)}")
+    store.publish(version)
+    return version
+
+
+def incremental_star_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge newly screened requests into the star built from the gate log, in place of a
-    rebuild: the star is built and published once, the screen's new log rows are merged
-    (events upserted, new users and departments added after the current ids), validated
-    and published as the next version.  Returns the merged star's row counts."""
+    rebuild, and return the merged events.
+
+    The star at ``root`` is built from the gate log if there is none yet.
+    """
     from tollgate.plans.screening import screen_into_log
     from tollgate.sources.store import RequestLog
 
-    store = StarStore(spark, fresh_dir(spark, "star_incremental"))
+    store = StarStore(spark, root or fresh_dir(spark, "star_incremental"))
     log = log_scan(spark, folder)
-    build_star_into(spark, log, store)
+    if store.current_version() is None:
+        build_star_into(spark, log, store)
     request_log = RequestLog(spark, fresh_dir(spark, "request_log"), base=log)
     new_rows = screen_into_log(spark, tables.prompt_requests(spark, folder),
                                tables.usage_records(spark, folder), request_log)
-    merged = star.merge_into_star(store.read(), new_rows.drop("request_id"))
-    version = store.stage(merged)
-    written = store.read(version)
-    bad = failing_checks(written)
-    if bad:
-        raise StarValidationError(f"merged star version {version} fails: {', '.join(bad)}")
-    store.publish(version)
-    return row_counts(store.read(version))
+    return store.read(merge_into_store(spark, store, new_rows.drop("request_id")))["audit_events"]

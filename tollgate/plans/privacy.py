@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollgate.operators import exposures
+from tollgate.operators import detector, exposures, gate
 from tollgate.plans.screening import gate_log
 from tollgate.session import fresh_dir
+from tollgate.sources import tables
 from tollgate.sources.schemas import REQUEST_LOG
 
 
@@ -18,6 +20,15 @@ def redact_gate_log(spark: SparkSession, folder: str, target: str | None = None)
     return spark.read.schema(REQUEST_LOG).parquet(path)
 
 
+def learned_pii_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every received request by what the gate log teaches about blocked prompts."""
+    model = detector.fit(gate_log(spark, folder))
+    scored = detector.score(tables.prompt_requests(spark, folder), model)
+    return (gate.narrow_first_copies(scored, ("score",)).where(F.col("score").isNotNull())
+            .select("request_id", "score", F.when(F.col("score") >= detector.THRESHOLD, gate.BLOCKED)
+                                            .otherwise(gate.CLEARED).alias("predicted_action")))
+
+
 def pii_exposures(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of personal data in logged prompts, with its rows, callers and time span."""
     return exposures.exposures(gate_log(spark, folder))

@@ -1,15 +1,18 @@
 """CSV load and export.
 
-Loading binds columns by header name, not position: every column is read as text, the
-wanted ones are selected by name (a missing one is an error naming it) and cast.  Empty
+Loading binds columns by the header of each file, not by position: every column is read as text,
+the wanted ones are selected by name (a missing one is an error naming it) and cast.  Empty
 text fields load as empty strings, as the exporting tools meant them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tollgate.sources.store import Versions
 
@@ -18,17 +21,45 @@ class MissingColumnError(ValueError):
     """A CSV lacks a column the load needs."""
 
 
+def _headers(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """(file, header) for each CSV file whose first lines name any wanted column."""
+    named = reduce(Column.__or__, (F.col("value").contains(name) for name in names))
+    lines = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+             .withColumn("at", F.monotonically_increasing_id()).where(named))
+    return lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The columns ``names`` of UTF-8 CSV files as text, found by the header of each file.
+
+    Files may order their columns differently and have others besides.  An empty field is null.
+    A file without one of the columns is an error.
+    """
+    headers = _headers(spark, path, names)
+    # One for each way in which files order their columns.
+    orders = {line: next(csv.reader([line.removeprefix("\ufeff")]))
+              for line in (r.header for r in headers.select("header").distinct().collect())}
+    for order in orders.values() or [[]]:
+        missing = [name for name in names if name not in order]
+        if missing:
+            raise MissingColumnError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
+    widths = {len(order) for order in orders.values()}
+    schema = StructType([StructField(f"_{i}", StringType()) for i in range(max(widths))])
+    rows = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+                 .option("quote", '"').option("escape", '"').option("multiLine", True)
+                 .option("mode", "FAILFAST" if len(widths) == 1 else "PERMISSIVE").csv(path))
+    if len(orders) == 1:
+        order, = orders.values()
+        return rows.select(*[F.col(f"_{order.index(name)}").alias(name) for name in names])
+    known = rows.select("*", F.col("_metadata.file_path").alias("file")).join(headers, "file", "left")
+    unnamed = F.raise_error(F.concat(F.lit("no known header in "), "file"))
+    return known.select(*[reduce(
+        lambda found, line: found.when(F.col("header") == line, F.col(f"_{orders[line].index(name)}")),
+        orders, F.when(F.col("header").isNull(), unnamed)).alias(name) for name in names])
+
+
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load UTF-8 CSV with a header; pick ``schema``'s columns by name and cast them."""
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-                .option("quote", '"').option("escape", '"').option("multiLine", True)
-                .option("mode", "FAILFAST").option("inferSchema", False)
-                # Files whose headers differ are an error instead of landing in wrong columns.
-                .option("enforceSchema", False)
-                .csv(path))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise MissingColumnError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
+    """Load UTF-8 CSV with headers; pick ``schema``'s columns by name and cast them."""
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
@@ -37,7 +68,7 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             cols.append(F.coalesce(c, F.lit("")).alias(f.name))
         else:
             cols.append(F.nullif(c, F.lit("")).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return read_csv_by_name(spark, path, schema.fieldNames()).select(*cols)
 
 
 def export_csv(df: DataFrame, target: str, columns: list[str]) -> str:

@@ -9,13 +9,17 @@
 * ``RequestLog``: the append-only request log, a ``BatchSink`` optionally on top of an older,
   read-only log; new ids continue after the largest id of both.
 * ``StarStore``: the four star tables as ``Versions``.  A version is written in full, checked,
-  and only then published, so a failed or rejected load leaves the previous star current.
+  and only then published, so a failed or rejected load leaves the previous star current.  A
+  version can hold days of events that an earlier one wrote.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -194,6 +198,9 @@ def new_batch_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+_KEPT_DAYS = "event_date string, version string"
+
+
 class StarStore:
     """Versioned star tables under ``root``; ``publish`` makes all four current together."""
 
@@ -205,9 +212,17 @@ class StarStore:
     def current_version(self) -> str | None:
         return self.versions.current()
 
-    def stage(self, tables: dict[str, DataFrame], partition_fact_by_day: bool = True) -> str:
-        """Write a complete new version, parents first, and return its name (not published)."""
+    def stage(self, tables: dict[str, DataFrame], partition_fact_by_day: bool = True,
+              kept_days: dict[str, str] | None = None) -> str:
+        """Write a complete new version, parents first, and return its name (not published).
+
+        ``kept_days`` are days of events that stay as an earlier version wrote them: ``event_days`` of
+        that version, without the days in ``tables``.
+        """
         version = self.versions.new_version()
+        if kept_days:
+            kept = self.spark.createDataFrame(sorted(kept_days.items()), _KEPT_DAYS)
+            kept.coalesce(1).write.mode("errorifexists").parquet(f"{self.versions.path(version)}/kept_days")
         for name in STAR_TABLES:
             df = tables[name].select(*STAR_SCHEMAS[name].fieldNames())
             writer = df.write.mode("errorifexists")
@@ -226,6 +241,30 @@ class StarStore:
     def table_path(self, version: str, name: str) -> str:
         return f"{self.versions.path(version)}/{name}"
 
+    def event_days(self, version: str) -> dict[str, str]:
+        """The version that wrote the events of each day which ``version`` holds."""
+        kept = f"{self.versions.path(version)}/kept_days"
+        days = ({r.event_date: r.version for r in self.spark.read.schema(_KEPT_DAYS).parquet(kept).collect()}
+                if path_exists(self.spark, kept) else {})
+        written = list_names(self.spark, self.table_path(version, "audit_events"))
+        return days | {n.removeprefix("event_date="): version for n in written if n.startswith("event_date=")}
+
+    def events(self, version: str, days: Iterable[str]) -> DataFrame:
+        """The events of the given days; only their folders are read."""
+        writers = defaultdict(list)
+        held = self.event_days(version)
+        for day in days:
+            if day in held:
+                writers[held[day]].append(day)
+        schema = STAR_SCHEMAS["audit_events"]
+        found = [self.spark.createDataFrame([], schema)]
+        for writer, its_days in sorted(writers.items()):
+            root = self.table_path(writer, "audit_events")
+            found.append(self.spark.read.schema(schema).option("basePath", root)
+                         .parquet(*(f"{root}/event_date={day}" for day in sorted(its_days)))
+                         .select(*schema.fieldNames()))
+        return reduce(DataFrame.unionByName, found)
+
     def report_path(self, version: str, name: str) -> str:
         return f"{self.versions.path(version)}/reports/{name}"
 
@@ -239,6 +278,9 @@ class StarStore:
             raise FileNotFoundError(f"no published star under {self.root}")
         out = {}
         for name in STAR_TABLES:
+            if name == "audit_events" and path_exists(self.spark, f"{self.versions.path(version)}/kept_days"):
+                out[name] = self.events(version, self.event_days(version))
+                continue
             df = self.spark.read.parquet(self.table_path(version, name))
             out[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[name].fields])
         return out

@@ -25,7 +25,8 @@ THRESHOLD = 0.5
 def _words(text: Column) -> Column:
     """Lower-case words, with marks inside them and every digit as 0."""
     alike = F.regexp_replace(F.lower(text), r"(?U)\d", "0")
-    return F.regexp_extract_all(alike, F.lit(r"(?U)[\w@]+(?:[.@-]+\w+)*"), F.lit(0))
+    found = F.regexp_extract_all(alike, F.lit(r"(?U)[\w@.-]+"), F.lit(0))
+    return F.transform(found, lambda word: F.btrim(word, F.lit(".-")))
 
 
 def _shape(word: Column) -> Column:

@@ -206,7 +206,7 @@ def test_only_the_first_of_similar_lines_stays(spark):
     line, other = "A line that is long enough to count", "Something else entirely, and long"
     docs = [(1, f"{line}\nshort\n{other}"), (2, f"short\n{line}!\nNew words in the second text"),
             (3, line[1:]), (4, None), (5, ""), (6, f"{other}\n{other}")]
-    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(
+    got = {r.doc_id: (r.text, r.lines.removed) for r in line_dedup.remove_repeated_lines(
         spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got == {1: (docs[0][1], 0), 2: ("short\nNew words in the second text", 1), 3: ("", 1),
                    4: (None, 0), 5: ("", 0), 6: ("", 2)}

@@ -1,13 +1,14 @@
 """Remove lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Equal lines are found by a 64-bit hash.  Lines are similar if they differ by few characters, or by few
-words, of which a longer line may change more.  Both are found by an edit join: a line is cut into one
-more segment than edits are allowed, so at least one segment of it occurs unchanged in the other line,
-close to the same place.  Every line therefore offers its own segments and looks up the parts that
-could be segments of a line up to that many characters or words shorter.  The pairs that remain are
-verified with a banded edit distance.
-
-Everything is built-in Spark SQL.  Only hashes are shuffled for the search, never texts.
+Equal lines are found by a 64-bit hash.  Lines are similar if they differ in few words, of which a longer
+line may change more, or in one character of a short line.  These are found by an edit join: a line is cut
+into one more segment than edits are allowed, so at least one segment of it occurs unchanged in the other
+line, close to the same place.  Every line therefore offers its own segments and looks up the parts that
+could be segments of a line up to that many words or characters shorter.  Keys that no other line has are
+dropped, and the pairs that remain are verified with a banded bit-parallel edit distance.
+
+Everything is built-in Spark SQL.  Only hashes are shuffled for the search; texts follow for the lines of
+pairs alone.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.session import fresh_dir
 
-MAX_EDITS = 1
-MIN_CHARS = 20                   # shorter lines always stay
+EXACT_CHARS = 8                  # shorter lines are numbers, brackets, "Yes." and the like, and always stay
+MIN_CHARS = 20                   # from here on, similar lines count as repeats too
 CHANGED_WORDS = {4: 1, 20: 2, 200: 3}      # from so many words on, so many may differ
+SPELLED_WORDS = 20               # in lines of fewer words, one character may differ instead
 # Scripts without spaces: each of their characters counts as a word.
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
-LONG_CHARS = 10_000              # above, the built-in distance takes longer than the one below
 _LINES_IN_TEXT = 10**10          # more than a text can have
 
 
@@ -69,113 +70,124 @@ def edit_distance(shorter: Column, longer: Column, most: int) -> Column:
     return F.aggregate(shorter, state(F.lit(1), F.lit(start), F.lit(0), F.lit(0)), step, last)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, not again wherever ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that is long enough, with its hash and its place in the corpus."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
     place = F.col("id").cast("decimal(20,0)") * _LINES_IN_TEXT + F.col("at")
-    return (lines.where(F.length("text") >= MIN_CHARS)
+    return (lines.where(F.length("text") >= EXACT_CHARS)
                  .select(F.xxhash64("text").alias("line"), place.cast("decimal(38,0)").alias("place"),
                          "text"))
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def _keys(size: Column, part: Callable[[Column, Column], Column], most: int, flips: int, low: int = 0,
-          high: int = 2**31 - 1) -> list[Column]:
-    """Segments of a line of ``size`` items, for pairs whose shorter line has ``low`` to ``high`` - 1."""
-    keys = []
+def _segments(items: Column, most: int, low: int, high: int, seed: int) -> Column:
+    """Keys for pairs of lines within ``most`` edits whose shorter one has ``low`` to ``high`` - 1 items.
+
+    A key is even if the line offers it as a segment of its own, and odd if it only looks it up.
+    """
+    keys, size = [], F.size(items)
     for shorter_by in range(most + 1):
         length = size - shorter_by
         start = lambda i: F.floor(length * i / (most + 1)).cast("int")
         for i in range(most + 1):
             # An edit before the segment moves it, and at most ``most`` are left for both sides.
             for shift in range(max(-i, shorter_by - (most - i)), min(i, shorter_by + most - i) + 1):
-                found = part(start(i) + shift + 1, start(i + 1) - start(i))
-                keys.append(F.when((length >= low) & (length < high), F.struct(
-                    F.xxhash64(length, F.lit(i), found).alias("key"),
-                    F.lit(shorter_by == shift == 0).alias("offered"), F.lit(flips).alias("flips"))))
-    return keys
-
-
-def _entries(lines: DataFrame, most: int) -> DataFrame:
-    """(key, offered, flips, line, sketch): segments a line offers, and parts it looks up.
-
-    ``sketch`` has a bit for each of 64 classes of words, set if their number is odd.  Similar lines
-    differ in at most ``flips`` bits: two for each changed word, four for each changed character.
+                found = F.slice(items, start(i) + shift + 1, start(i + 1) - start(i))
+                key = F.shiftleft(F.xxhash64(F.lit(seed), length, F.lit(i), found), 1)
+                keys.append(F.when((length >= low) & (length < high), key + int(not shorter_by == shift == 0)))
+    none = F.array().cast("array<long>")
+    return F.when((size >= low) & (size < high + most), F.array_compact(F.array(*keys))).otherwise(none)
+
+
+def _keys(text: Column) -> Column:
+    """All keys of a line, an array of numbers."""
+    limits = [*CHANGED_WORDS, 2**31 - 9]
+    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
+    by_word = lambda words: F.concat(*(
+        _segments(words, most, low, high, most) for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:])))
+    by_character = _let(F.split(text, ""), lambda chars: _segments(chars, 1, 1, 2**31 - 9, 0))
+    return _let(hashes, lambda words: F.concat(by_word(words), F.when(
+        F.size(words) <= SPELLED_WORDS, by_character).otherwise(F.array().cast("array<long>"))))
+
+
+def _shared(lines: DataFrame) -> DataFrame:
+    """(key, line, offered): the keys of lines that meet a segment which another line offers."""
+    keyed = (lines.where(F.length("text") >= MIN_CHARS).select("line", _keys(F.col("text")).alias("keys"))
+             .groupBy("line").agg(F.first("keys").alias("keys")))       # equal lines have equal keys
+    entries = keyed.select("line", F.explode("keys").alias("entry")).select(
+        "line", F.shiftright("entry", 1).alias("key"), (F.col("entry") % 2 == 0).alias("offered"))
+    all_of_key = Window.partitionBy("key")
+    return (entries.withColumns({"least": F.min("line").over(all_of_key), "most": F.max("line").over(all_of_key),
+                                 "any_offered": F.max("offered").over(all_of_key)})
+            .where("least <> most and any_offered").select("key", "line", "offered"))
+
+
+def _texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(line, text) of the lines in ``wanted``.
+
+    A bitmap of their hashes, of 65536 rows at most, first leaves out nearly all others.
     """
-    lines = lines.select("line", "text", _words("text").alias("words"))
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
-    keys = _keys(F.length("text"), lambda at, n: F.substring("text", at, n), most, 4 * most)
-    for (low, words), high in zip(CHANGED_WORDS.items(), [*list(CHANGED_WORDS)[1:], 2**31 - 1]):
-        keys += _keys(F.size("words"), lambda at, n: F.slice("words", at, n), words, 2 * words, low, high)
-    return (lines.select("line", sketch.alias("sketch"), F.explode(F.array_compact(F.array(*keys))).alias("entry"))
-                 .select("entry.*", "line", "sketch").distinct())
+    bucket = lambda line: F.shiftrightunsigned(line, 48)
+    bit = lambda line: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(line, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(bucket("line").alias("bucket")).agg(F.bit_or(bit("line")).alias("bits"))
+    likely = (lines.withColumn("bucket", bucket("line")).join(F.broadcast(bitmap), "bucket")
+              .where(F.col("bits").bitwiseAND(bit("line")) != 0))
+    return (likely.select("line", "text").join(wanted, "line", "left_semi")
+            .groupBy("line").agg(F.first("text").alias("text")))
 
 
-def _spelled(words: Column, seed: int) -> Column:
-    """A text with one character for each word, so that a distance of texts counts words.
-
-    Different words get the same character once in 32768 times.
-    """
-    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(1 << 15))), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+def _within(x: Column, y: Column, most: int) -> Column:
+    """Whether two arrays are at most ``most`` edits apart."""
+    ordered, padding = F.size(x) <= F.size(y), F.array_repeat(F.lit("\n"), most)
+    longer = F.concat(padding, F.when(ordered, y).otherwise(x), padding)
+    near = _let(F.struct(F.when(ordered, x).otherwise(y).alias("shorter"), longer.alias("longer")),
+                lambda both: edit_distance(both["shorter"], both["longer"], most) <= most)
+    return F.when(F.abs(F.size(x) - F.size(y)) <= most, near).otherwise(False)
 
 
-def similar_lines(lines: DataFrame, most: int = MAX_EDITS) -> DataFrame:
+def similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of hashes of different lines that are similar; each pair comes once.
 
-    They are within ``most`` edits of characters, or within as many edits of words as CHANGED_WORDS
-    allows for the shorter one.
+    They are within as many changed words as CHANGED_WORDS allows for the shorter one or, if that has fewer
+    than SPELLED_WORDS, within one changed character.  ``lines`` has line (a hash) and text.
     """
     spark = lines.sparkSession
-    entries = _entries(lines, most)
-    offered = entries.where("offered").select(
-        "key", F.col("line").alias("other"), F.col("sketch").alias("other_sketch"))
-    found = (entries.join(offered, "key")
-             .where((F.col("line") != F.col("other")) & (~F.col("offered") | (F.col("line") < F.col("other")))
-                    & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= F.col("flips")))
-             .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct())
     folder = fresh_dir(spark, "similar-lines")
-    found.write.parquet(f"{folder}/pairs")
+    _shared(lines).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    offered = shared.where("offered").select("key", F.col("line").alias("other"))
+    (shared.join(offered, "key").where("line <> other and (not offered or line < other)")
+     .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
+     .write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
-    pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().write.parquet(f"{folder}/lines")
-    texts = (lines.join(spark.read.parquet(f"{folder}/lines"), "line", "left_semi")
-             .groupBy("line").agg(F.min("text").alias("text"))
-             .select("line", "text", _words("text").alias("words"))
-             .select("line", F.struct("text", F.size("words").alias("n"), _spelled(F.col("words"), 1).alias("one"),
-                                      _spelled(F.col("words"), 2).alias("two")).alias("of")))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = _texts_of(lines, wanted).select("line", F.struct("text", _words("text").alias("words")).alias("of"))
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("of").alias("x")), "a")
                  .join(texts.select(F.col("line").alias("b"), F.col("of").alias("y")), "b"))
-    fewer = F.least("x.n", "y.n")
-    allowed = reduce(add, (F.when(fewer >= low, 1).otherwise(0) for low in CHANGED_WORDS))
-    # Two spellings, because a changed word can look the same in one of them.
-    few_words = reduce(Column.__and__, (
-        F.levenshtein(f"x.{spelling}", f"y.{spelling}", max(CHANGED_WORDS.values())).between(0, allowed)
-        for spelling in ("one", "two")))
-    return both.where(few_words | _few_characters(F.col("x.text"), F.col("y.text"), most)).select("a", "b")
-
-
-def _few_characters(x: Column, y: Column, most: int) -> Column:
-    ordered = F.length(x) <= F.length(y)
-    padding = F.lit("\n" * most)
-    shorter = F.split(F.when(ordered, x).otherwise(y), "")
-    longer = F.split(F.concat(padding, F.when(ordered, y).otherwise(x), padding), "")
-    # As the variable of a function the longer line is split once, not again for each character.
-    long = F.exists(F.array(longer), lambda chars: edit_distance(shorter, chars, most) <= most)
-    return (F.abs(F.length(x) - F.length(y)) <= most) & F.when(
-        F.length(x) > LONG_CHARS, long).otherwise(F.levenshtein(x, y, most) >= 0)
+    fewer = F.least(F.size("x.words"), F.size("y.words"))
+    few_words = F.lit(False)
+    for low, most in CHANGED_WORDS.items():
+        few_words = F.when(fewer >= low, _within(F.col("x.words"), F.col("y.words"), most)).otherwise(few_words)
+    few_characters = (fewer < SPELLED_WORDS) & _within(F.split("x.text", ""), F.split("y.text", ""), 1)
+    return both.where(few_words | few_characters).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          most: int = MAX_EDITS) -> DataFrame:
+                          counts_col: str = "lines") -> DataFrame:
     """Keep of equal or similar lines only the first, in the order of ids and lines.
 
-    All columns of ``docs`` stay, ``text_col`` without the removed lines, and ``n_lines`` and
-    ``n_removed`` are added.  A line goes if any earlier line is similar, even one that goes itself.  Lines shorter than 20 characters stay, and null texts stay null.  Ids are unique
-    integers.
+    All columns of ``docs`` stay, ``text_col`` without the removed lines.  ``counts_col``, which ``docs``
+    must not have, is added with ``n`` and ``removed``, the numbers of lines.  A line goes if any earlier
+    line is similar, even one that goes itself.  Lines shorter than 8 characters stay, those shorter than 20
+    go only if they are equal, and null texts stay null.  Ids are unique integers.
     """
     spark = docs.sparkSession
     lines = _lines(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
@@ -183,18 +195,20 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines.groupBy("line").agg(F.min("place").alias("place")).write.parquet(folder)
     firsts = spark.read.parquet(folder)
     first = lambda side: firsts.select(F.col("line").alias(side), F.col("place").alias(f"{side}_place"))
-    later = (similar_lines(lines, most).join(first("a"), "a").join(first("b"), "b")
+    later = (similar_lines(lines).join(first("a"), "a").join(first("b"), "b")
              .select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a"))
                       .alias("line")).distinct())
     kept = (firsts.join(later, "line", "left_anti")
-            .select(F.floor(F.col("place") / _LINES_IN_TEXT).cast("long").alias(id_col),
+            .select(F.floor(F.col("place") / _LINES_IN_TEXT).cast("long").alias("id"),
                     F.pmod("place", F.lit(_LINES_IN_TEXT)).cast("int").alias("at"))
-            .groupBy(id_col).agg(F.collect_list("at").alias("_kept_lines")))
-    split = F.split(text_col, "\n")
-    remaining = F.filter(split, lambda line, at: (F.length(line) < MIN_CHARS)
-                         | F.coalesce(F.array_contains("_kept_lines", at), F.lit(False)))
-    counted = docs.join(kept, id_col, "left").withColumn("_remaining", remaining)
-    return (counted.withColumn("n_lines", F.coalesce(F.size(split), F.lit(0)))
-            .withColumn("n_removed", F.col("n_lines") - F.coalesce(F.size("_remaining"), F.lit(0)))
-            .withColumn(text_col, F.array_join("_remaining", "\n"))
-            .drop("_kept_lines", "_remaining"))
+            .groupBy("id").agg(F.collect_list("at").alias("kept")))
+    # In a struct, no column of docs can clash with those made here.
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"))
+    old = F.split(F.col("doc")[text_col], "\n")
+    new = F.filter(old, lambda line, at: (F.length(line) < EXACT_CHARS)
+                   | F.coalesce(F.array_contains("kept", at), F.lit(False)))
+    left = whole.join(kept, "id", "left").select("doc", old.alias("old"), new.alias("new"))
+    size = lambda column: F.coalesce(F.size(column), F.lit(0))
+    return left.select(
+        *(F.array_join("new", "\n").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns),
+        F.struct(size("old").alias("n"), (size("old") - size("new")).alias("removed")).alias(counts_col))

@@ -97,8 +97,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, text, n_lines and n_removed.
     """
-    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select(
-        "doc_id", "text"))
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "text", F.col("lines.n").alias("n_lines"), F.col("lines.removed").alias("n_removed"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,8 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that occur earlier in the corpus; those with nothing left go."""
-    lines = line_dedup.remove_repeated_lines(docs)
-    left = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)) | (F.col("n_removed") == 0)
+    counts = "_".join(["lines", *docs.columns])            # longer than the name of any column
+    lines = line_dedup.remove_repeated_lines(docs, counts_col=counts)
+    left = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)) | (F.col(f"`{counts}`.removed") == 0)
     return _like(docs, lines.where(left))
 
 

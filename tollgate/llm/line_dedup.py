@@ -29,6 +29,9 @@ SPELLED_WORDS = 20               # in lines of fewer words, one character may di
 # Scripts without spaces: each of their characters counts as a word.
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split())
 WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+# White space but for the space, and ranges that hold all of these scripts.  Other texts are split at spaces,
+# which is faster.
+_UNUSUAL = r"[\t-\r\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{19E0}-\x{19FF}\x{2E80}-\x{10FFFF}]"
 _LINES_IN_TEXT = 10**10          # more than a text can have
 
 
@@ -85,35 +88,47 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    text = F.col(text) if isinstance(text, str) else text
+    spaced = F.filter(F.split(text, " "), lambda word: word != "")
+    return F.when(text.rlike(_UNUSUAL), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(spaced)
 
 
-def _segments(items: Column, most: int, low: int, high: int, seed: int) -> Column:
+def _sketch(words: Column | str) -> Column:
+    """A bit for each of 64 classes of words, set if their number is odd."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+
+
+def _segments(size: Column, part: Callable[[Column, Column], Column], most: int, low: int, high: int,
+              seed: int) -> Column:
     """Keys for pairs of lines within ``most`` edits whose shorter one has ``low`` to ``high`` - 1 items.
 
+    ``part`` gives the items of a line of ``size`` items from a position on, in a given number.
     A key is even if the line offers it as a segment of its own, and odd if it only looks it up.
     """
-    keys, size = [], F.size(items)
+    keys = []
     for shorter_by in range(most + 1):
         length = size - shorter_by
-        start = lambda i: F.floor(length * i / (most + 1)).cast("int")
+        # Segments of about equal size; sixteenths are faster than a division.
+        start = lambda i: F.shiftright(length * round(16 * i / (most + 1)), 4)
         for i in range(most + 1):
             # An edit before the segment moves it, and at most ``most`` are left for both sides.
             for shift in range(max(-i, shorter_by - (most - i)), min(i, shorter_by + most - i) + 1):
-                found = F.slice(items, start(i) + shift + 1, start(i + 1) - start(i))
+                found = part(start(i) + (shift + 1), start(i + 1) - start(i))
                 key = F.shiftleft(F.xxhash64(F.lit(seed), length, F.lit(i), found), 1)
                 keys.append(F.when((length >= low) & (length < high), key + int(not shorter_by == shift == 0)))
     none = F.array().cast("array<long>")
-    return F.when((size >= low) & (size < high + most), F.array_compact(F.array(*keys))).otherwise(none)
+    return F.when((size >= low) & (size < high + most), F.array(*keys)).otherwise(none)
 
 
 def _keys(text: Column) -> Column:
-    """All keys of a line, an array of numbers."""
+    """All keys of a line, with nulls in between."""
     limits = [*CHANGED_WORDS, 2**31 - 9]
     hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
     by_word = lambda words: F.concat(*(
-        _segments(words, most, low, high, most) for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:])))
-    by_character = _let(F.split(text, ""), lambda chars: _segments(chars, 1, 1, 2**31 - 9, 0))
+        _segments(F.size(words), lambda at, n: F.slice(words, at, n), most, low, high, most)
+        for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:])))
+    by_character = _segments(F.length(text), lambda at, n: F.substring(text, at, n), 1, 1, 2**31 - 9, 0)
     return _let(hashes, lambda words: F.concat(by_word(words), F.when(
         F.size(words) <= SPELLED_WORDS, by_character).otherwise(F.array().cast("array<long>"))))
 
@@ -122,7 +137,7 @@ def _shared(lines: DataFrame) -> DataFrame:
     """(key, line, offered): the keys of lines that meet a segment which another line offers."""
     keyed = (lines.where(F.length("text") >= MIN_CHARS).select("line", _keys(F.col("text")).alias("keys"))
              .groupBy("line").agg(F.first("keys").alias("keys")))       # equal lines have equal keys
-    entries = keyed.select("line", F.explode("keys").alias("entry")).select(
+    entries = keyed.select("line", F.explode("keys").alias("entry")).where("entry is not null").select(
         "line", F.shiftright("entry", 1).alias("key"), (F.col("entry") % 2 == 0).alias("offered"))
     all_of_key = Window.partitionBy("key")
     return (entries.withColumns({"least": F.min("line").over(all_of_key), "most": F.max("line").over(all_of_key),
@@ -169,13 +184,17 @@ def similar_lines(lines: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/pairs"))
     pairs = spark.read.parquet(f"{folder}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = _texts_of(lines, wanted).select("line", F.struct("text", _words("text").alias("words")).alias("of"))
+    texts = (_texts_of(lines, wanted).withColumn("words", _words("text"))
+             .select("line", F.struct("text", "words", _sketch("words").alias("sketch")).alias("of")))
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("of").alias("x")), "a")
                  .join(texts.select(F.col("line").alias("b"), F.col("of").alias("y")), "b"))
     fewer = F.least(F.size("x.words"), F.size("y.words"))
     few_words = F.lit(False)
     for low, most in CHANGED_WORDS.items():
         few_words = F.when(fewer >= low, _within(F.col("x.words"), F.col("y.words"), most)).otherwise(few_words)
+    # A changed word changes two bits of a sketch at most, and a character that parts two words three.
+    flips = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    both = both.where((flips <= 4) | (fewer >= max(CHANGED_WORDS)) & (flips <= 2 * max(CHANGED_WORDS.values())))
     few_characters = (fewer < SPELLED_WORDS) & _within(F.split("x.text", ""), F.split("y.text", ""), 1)
     return both.where(few_words | few_characters).select("a", "b")
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm.line_dedup import remove_repeated_lines, similar_lines
+from tollgate.llm.line_dedup import remove_repeated_lines, similar_to_earlier
 
 
 def distance(x, y):
@@ -44,15 +44,25 @@ def made_up_lines(seed, n):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_similar_pairs_equal_those_of_all_pairs(spark, seed):
+def test_lines_found_equal_those_of_all_pairs(spark, seed):
     lines = made_up_lines(seed, 500)
-    rows = spark.createDataFrame([(x,) for x in lines], "text string").select(F.xxhash64("text").alias("line"), "text").cache()
+    random.Random(seed).shuffle(lines)
+    rows = spark.createDataFrame(list(enumerate(lines)), "place long, text string").withColumn("line", F.xxhash64("text")).cache()
     text = {r.line: r.text for r in rows.collect()}
-    got = sorted(tuple(sorted((text[a], text[b]))) for a, b in similar_lines(rows).collect())
-    assert got == [(x, y) for i, x in enumerate(lines) for y in lines[i + 1:] if similar(x, y)]
+    got = sorted(text[r.line] for r in similar_to_earlier(rows.select("line", "text"), rows.select("line", "place")).collect())
+    assert got == sorted(y for i, y in enumerate(lines) if any(similar(x, y) for x in lines[:i]))
     assert len(got) > 100
 
 
+def test_many_near_copies(spark):
+    """Two thousand lines that are all similar, one of them to a single other line only."""
+    words = "the quick brown fox jumps over the lazy dog again".split()
+    lines = [" ".join([*words[:i % 10], f"w{i}", *words[i % 10 + 1:]]) for i in range(2000)]
+    docs = [(i, line) for i, line in enumerate([" ".join(words), *lines, lines[-1].replace("quick", "slow")])]
+    rows = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("text <> ''").collect()
+    assert [r.doc_id for r in rows] == [0]
+
+
 def test_columns_that_clash_and_short_lines(spark):
     rows = [(2, "All rights reserved\nYes.\nAll rights reserved.", 5, "x"), (1, "All rights reserved\nYes.", 6, "y"), (3, None, 7, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id int, `doc.kept` string")

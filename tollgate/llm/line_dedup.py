@@ -93,10 +93,10 @@ def _words(text: Column | str) -> Column:
     return F.when(text.rlike(_UNUSUAL), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(spaced)
 
 
-def _sketch(words: Column | str) -> Column:
-    """A bit for each of 64 classes of words, set if their number is odd."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+def _sketch(hashes: Column) -> Column:
+    """A bit for each of 32 classes of words, set if their number is odd."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, hash_: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hash_, F.lit(32)).cast("int"))))
 
 
 def _segments(size: Column, part: Callable[[Column, Column], Column], most: int, low: int, high: int,
@@ -121,28 +121,31 @@ def _segments(size: Column, part: Callable[[Column, Column], Column], most: int,
     return F.when((size >= low) & (size < high + most), F.array(*keys)).otherwise(none)
 
 
-def _keys(text: Column) -> Column:
-    """All keys of a line, with nulls in between."""
+def _searched(text: Column) -> Column:
+    """The ``sketch`` of a line and all its ``keys``, with nulls in between."""
     limits = [*CHANGED_WORDS, 2**31 - 9]
     hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
     by_word = lambda words: F.concat(*(
         _segments(F.size(words), lambda at, n: F.slice(words, at, n), most, low, high, most)
         for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:])))
     by_character = _segments(F.length(text), lambda at, n: F.substring(text, at, n), 1, 1, 2**31 - 9, 0)
-    return _let(hashes, lambda words: F.concat(by_word(words), F.when(
-        F.size(words) <= SPELLED_WORDS, by_character).otherwise(F.array().cast("array<long>"))))
+    keys = lambda words: F.concat(by_word(words), F.when(
+        F.size(words) <= SPELLED_WORDS, by_character).otherwise(F.array().cast("array<long>")))
+    return _let(hashes, lambda words: F.struct(_sketch(words).alias("sketch"), keys(words).alias("keys")))
 
 
 def _shared(lines: DataFrame) -> DataFrame:
-    """(key, line, offered): the keys of lines that meet a segment which another line offers."""
-    keyed = (lines.where(F.length("text") >= MIN_CHARS).select("line", _keys(F.col("text")).alias("keys"))
-             .groupBy("line").agg(F.first("keys").alias("keys")))       # equal lines have equal keys
-    entries = keyed.select("line", F.explode("keys").alias("entry")).where("entry is not null").select(
-        "line", F.shiftright("entry", 1).alias("key"), (F.col("entry") % 2 == 0).alias("offered"))
-    all_of_key = Window.partitionBy("key")
+    """(key, line, offered, sketch): the keys of lines that meet a segment which another line offers."""
+    keyed = (lines.where(F.length("text") >= MIN_CHARS).select("line", _searched(F.col("text")).alias("of"))
+             .groupBy("line").agg(F.first("of").alias("of")))          # the same for equal lines
+    # The sketch and the mark of what is offered share a number, as all entries are shuffled.
+    entries = keyed.select("line", "of.sketch", F.explode("of.keys").alias("entry")).where("entry is not null").select(
+        "line", F.shiftright("entry", 1).alias("key"), (F.col("sketch") * 2 + (F.col("entry") % 2 == 0).cast("int")).alias("mark"))
+    all_of_key, offered = Window.partitionBy("key"), F.col("mark") % 2 == 1
     return (entries.withColumns({"least": F.min("line").over(all_of_key), "most": F.max("line").over(all_of_key),
-                                 "any_offered": F.max("offered").over(all_of_key)})
-            .where("least <> most and any_offered").select("key", "line", "offered"))
+                                 "any_offered": F.max(offered).over(all_of_key)})
+            .where("least <> most and any_offered")
+            .select("key", "line", offered.alias("offered"), F.shiftright("mark", 1).alias("sketch")))
 
 
 def _texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -168,35 +171,49 @@ def _within(x: Column, y: Column, most: int) -> Column:
     return F.when(F.abs(F.size(x) - F.size(y)) <= most, near).otherwise(False)
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines that are similar; each pair comes once.
-
-    They are within as many changed words as CHANGED_WORDS allows for the shorter one or, if that has fewer
-    than SPELLED_WORDS, within one changed character.  ``lines`` has line (a hash) and text.
-    """
-    spark = lines.sparkSession
-    folder = fresh_dir(spark, "similar-lines")
-    _shared(lines).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    offered = shared.where("offered").select("key", F.col("line").alias("other"))
-    (shared.join(offered, "key").where("line <> other and (not offered or line < other)")
-     .select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct()
-     .write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = (_texts_of(lines, wanted).withColumn("words", _words("text"))
-             .select("line", F.struct("text", "words", _sketch("words").alias("sketch")).alias("of")))
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("of").alias("x")), "a")
-                 .join(texts.select(F.col("line").alias("b"), F.col("of").alias("y")), "b"))
+def _similar(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (line, other) whose texts are similar."""
+    folder = fresh_dir(lines.sparkSession, "line-pairs")
+    pairs.select("line", "other").distinct().write.parquet(folder)
+    pairs = lines.sparkSession.read.parquet(folder)
+    texts = _texts_of(lines, pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct())
+    texts = texts.select("line", F.struct("text", _words("text").alias("words")).alias("of"))
+    both = (pairs.join(texts.withColumnRenamed("of", "x"), "line")
+                 .join(texts.select(F.col("line").alias("other"), F.col("of").alias("y")), "other"))
     fewer = F.least(F.size("x.words"), F.size("y.words"))
     few_words = F.lit(False)
     for low, most in CHANGED_WORDS.items():
         few_words = F.when(fewer >= low, _within(F.col("x.words"), F.col("y.words"), most)).otherwise(few_words)
-    # A changed word changes two bits of a sketch at most, and a character that parts two words three.
-    flips = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    both = both.where((flips <= 4) | (fewer >= max(CHANGED_WORDS)) & (flips <= 2 * max(CHANGED_WORDS.values())))
     few_characters = (fewer < SPELLED_WORDS) & _within(F.split("x.text", ""), F.split("y.text", ""), 1)
-    return both.where(few_words | few_characters).select("a", "b")
+    return both.where(few_words | few_characters).select("line", "other")
+
+
+def similar_to_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Hashes of the lines that are similar to an earlier one.
+
+    That is, within as many changed words as CHANGED_WORDS allows for the shorter one or, if that has fewer
+    than SPELLED_WORDS, within one changed character.  ``lines`` has line (a hash) and text, ``firsts`` line
+    and place, with one row per line.
+
+    Lines are compared with the first line of each key before all others.  So of many near copies almost
+    every one is found at once, and only what is left is compared with all earlier lines.
+    """
+    spark = lines.sparkSession
+    folder = fresh_dir(spark, "similar-lines")
+    _shared(lines).join(firsts, "line").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    other = shared.select("key", F.struct("place", "line", "offered", "sketch").alias("by"))
+    # A changed word changes two bits of a sketch at most, and a space in a word three.
+    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("by.sketch"))) <= 2 * max(CHANGED_WORDS.values())
+    earlier = (F.col("by.place") < F.col("place")) & (F.col("offered") | F.col("by.offered")) & near
+    compared = lambda later, others: _similar(
+        lines, later.join(others, "key").where(earlier).select("line", F.col("by.line").alias("other")))
+
+    heads = other.where("by.offered").groupBy("key").agg(F.min("by").alias("by"))
+    compared(shared, heads).select("line").distinct().write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    rest = shared.join(found, "line", "left_anti")
+    return found.union(compared(rest, other).select("line").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -213,11 +230,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     folder = fresh_dir(spark, "lines")
     lines.groupBy("line").agg(F.min("place").alias("place")).write.parquet(folder)
     firsts = spark.read.parquet(folder)
-    first = lambda side: firsts.select(F.col("line").alias(side), F.col("place").alias(f"{side}_place"))
-    later = (similar_lines(lines).join(first("a"), "a").join(first("b"), "b")
-             .select(F.when(F.col("a_place") < F.col("b_place"), F.col("b")).otherwise(F.col("a"))
-                      .alias("line")).distinct())
-    kept = (firsts.join(later, "line", "left_anti")
+    kept = (firsts.join(similar_to_earlier(lines, firsts), "line", "left_anti")
             .select(F.floor(F.col("place") / _LINES_IN_TEXT).cast("long").alias("id"),
                     F.pmod("place", F.lit(_LINES_IN_TEXT)).cast("int").alias("at"))
             .groupBy("id").agg(F.collect_list("at").alias("kept")))

@@ -104,7 +104,8 @@ def _segments(size: Column, part: Callable[[Column, Column], Column], most: int,
     """Keys for pairs of lines within ``most`` edits whose shorter one has ``low`` to ``high`` - 1 items.
 
     ``part`` gives the items of a line of ``size`` items from a position on, in a given number.
-    A key is even if the line offers it as a segment of its own, and odd if it only looks it up.
+    The last bit of a key is 0 if the line offers it as a segment of its own, and 1 if it only looks it up.
+    The two bits before hold ``seed``.
     """
     keys = []
     for shorter_by in range(most + 1):
@@ -115,8 +116,9 @@ def _segments(size: Column, part: Callable[[Column, Column], Column], most: int,
             # An edit before the segment moves it, and at most ``most`` are left for both sides.
             for shift in range(max(-i, shorter_by - (most - i)), min(i, shorter_by + most - i) + 1):
                 found = part(start(i) + (shift + 1), start(i + 1) - start(i))
-                key = F.shiftleft(F.xxhash64(F.lit(seed), length, F.lit(i), found), 1)
-                keys.append(F.when((length >= low) & (length < high), key + int(not shorter_by == shift == 0)))
+                key = F.shiftleft(F.xxhash64(F.lit(seed), length, F.lit(i), found), 3)
+                keys.append(F.when((length >= low) & (length < high),
+                                   key + (2 * seed + int(not shorter_by == shift == 0))))
     none = F.array().cast("array<long>")
     return F.when((size >= low) & (size < high + most), F.array(*keys)).otherwise(none)
 
@@ -203,8 +205,9 @@ def similar_to_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     _shared(lines).join(firsts, "line").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     other = shared.select("key", F.struct("place", "line", "offered", "sketch").alias("by"))
-    # A changed word changes two bits of a sketch at most, and a space in a word three.
-    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("by.sketch"))) <= 2 * max(CHANGED_WORDS.values())
+    # A changed word changes two bits of a sketch at most.  Seed 0 is a changed character: with a space three.
+    words = F.pmod("key", F.lit(4))
+    near = F.bit_count(F.col("sketch").bitwiseXOR(F.col("by.sketch"))) <= F.when(words == 0, 3).otherwise(2 * words)
     earlier = (F.col("by.place") < F.col("place")) & (F.col("offered") | F.col("by.offered")) & near
     compared = lambda later, others: _similar(
         lines, later.join(others, "key").where(earlier).select("line", F.col("by.line").alias("other")))

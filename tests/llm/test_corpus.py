@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -265,6 +266,24 @@ def test_text_right_after_an_open_head_is_read():
     assert list(got) == ["Some text"] * 2
 
 
+@pytest.mark.parametrize("markup, text", [
+    ("H<big>ello</big> there", "Hello there"), ("super<wbr>cali", "supercali"), ("sm<img src='/'>ile", "smile"),
+    ("<strike>a</strike><nobr>b</nobr><x-mark>c</x-mark>", "abc"), ("in<script>var x</script>side", "inside"),
+    ("one<br>two", "one two"), ("<video>Can't play</video>Words", "Words")])
+def test_extraction_keeps_text_in_any_inline_markup(markup, text):
+    page = f"<body><article><h1>Title</h1><p>{markup} and more words, as it was.</p></article></body>"
+    got = html_extraction.main_texts([html_extraction.parse(page)], html_extraction.fit_extractor())
+    assert list(got) == [f"Title {text} and more words, as it was."]
+
+
+@pytest.mark.parametrize("page", ["<center>" * 50_000, "<div>" + "</center>" * 50_000,
+                                  "<ul><li><ul>" + "<center>" * 25_000 + "<li></li>" * 25_000])
+def test_very_many_open_or_stray_tags_take_linear_time(page):
+    start = time.process_time()
+    html_extraction.parse(page)
+    assert time.process_time() - start < 10      # the square of the tags would take minutes
+
+
 def test_extraction_keeps_formulas():
     # A page made up for the test.
     page = ('<html><body><article><h1>Title</h1><p>It follows that <math><semantics><mrow><mi>x</mi><mo>='

@@ -12,6 +12,8 @@ The trees are fitted on generated pages, whose parts are known, in many layouts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -24,21 +26,22 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import boosting
 
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head title script style noscript template svg iframe object canvas "
+HIDDEN = frozenset("head title script style noscript template svg iframe object canvas audio video "
                    "select textarea button datalist annotation annotation-xml".split())
-FORMULA = frozenset("math semantics maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded "
-                    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
-                    "mtd mtext mtr munder munderover".split())
-INLINE = FORMULA | frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q "
-                             "ruby s samp small span strong sub sup time tt u var".split())
+# Every other element is inline markup: its text belongs to the block around it.
+BLOCKS = frozenset("html body address article aside blockquote center details dialog dir div dl dt dd "
+                   "fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 header hgroup "
+                   "legend li listing main menu nav ol optgroup option p plaintext pre search section "
+                   "summary table caption colgroup thead tbody tfoot tr td th ul xmp".split())
+# What stands on either side of these isn't one word; scripts and pictures can be inside a word.
+APART = BLOCKS | frozenset("br hr input select textarea button head title".split())
 # Anything else ends an open head, whose end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template "
                     "title".split())
-# An element that starts ends these open ones, up to the nearest of the limits.
+# A block that starts ends these open ones, up to the nearest of the limits.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-LIMITS = frozenset("ul ol dl table body html article section div".split())
+LIMITS = tuple("ul ol dl table body html article section div".split())
 
 TAG_KINDS = {
     "content": "article main", "menu": "nav menu", "header": "header", "footer": "footer",
@@ -77,18 +80,18 @@ class Page:
 
 
 class _Reader(HTMLParser):
-    """Builds a Page; tolerates missing and stray end tags.
-
-    Inline markup isn't an element of its own: its text belongs to the block around it.
-    """
+    """Builds a Page in one pass; tolerates missing and stray end tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.page, self.open, self.hidden, self.link = Page(), [0], 0, False
+        # Where the open elements of each tag stand in ``open``, so that no tag needs a search.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
 
-    def _break(self):
-        self.page.texts.append((-1, " ", False))
-        self.link = False
+    def _break(self, tag):
+        if tag in APART:
+            self.page.texts.append((-1, " ", False))
+            self.link = False
 
     def _end_head(self):
         if self.page.tags[self.open[-1]] == "head":
@@ -97,45 +100,44 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self._end_head()
-        if tag in INLINE:
+        self._break(tag)
+        if tag in BLOCKS:
+            self._end_open(tag)
+        elif tag not in HIDDEN:
             if tag == "mn" and self.page.texts and self.page.texts[-1][1][-1:].isdigit():
                 self.handle_data(" ")      # the parts of a fraction are two numbers
             self.link = self.link or tag == "a"
             return
-        self._break()
-        if tag in VOID:
-            return
-        self._end_open(tag)
         page, given = self.page, dict(attrs)
         page.tags.append(tag)
         page.parents.append(self.open[-1])
         page.names.append(" ".join(given.get(a) or "" for a in ("class", "id", "role")))
         page.parts.append(given.get("data-part"))
+        self.places[tag].append(len(self.open))
         self.open.append(len(page.tags) - 1)
         self.hidden += tag in HIDDEN
 
     def _end_open(self, tag):
         """End tags that this start tag implies."""
-        closed = CLOSES.get(tag, ("p",))
-        for i in range(len(self.open) - 1, 0, -1):
-            found = self.page.tags[self.open[i]]
-            if found in closed:
-                self._close(i)
-            elif found in LIMITS:
-                break
+        limit = max((self.places[t][-1] for t in LIMITS if self.places[t]), default=0)
+        ended = [places[i] for places in map(self.places.__getitem__, CLOSES.get(tag, ("p",)))
+                 if (i := bisect_right(places, limit)) < len(places)]
+        if ended:
+            self._close(min(ended))
 
     def _close(self, i):
-        self.hidden -= sum(self.page.tags[x] in HIDDEN for x in self.open[i:])
+        for element in self.open[i:]:
+            tag = self.page.tags[element]
+            self.places[tag].pop()
+            self.hidden -= tag in HIDDEN
         del self.open[i:]
 
     def handle_endtag(self, tag):
-        if tag in INLINE:
-            self.link = self.link and tag != "a"
-            return
-        self._break()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.page.tags[self.open[i]] == tag:
-                return self._close(i)
+        self._break(tag)
+        if self.places[tag]:
+            self._close(self.places[tag][-1])
+        elif tag == "a":
+            self.link = False
 
     def handle_data(self, data):
         if data.strip():

@@ -40,6 +40,18 @@ def test_bpe_ids_equal_those_of_the_reference_tokenizer(codec):
         assert codec.decode(ids.tolist()) == text.encode()
 
 
+def test_pieces_merged_together_equal_those_merged_alone(codec):
+    rng = random.Random(7)
+    pieces = ["".join(rng.choices(letters, k=rng.randint(1, 64 // len(letters[-1].encode()))))
+              for letters in ["ab", "etaoinshrdlu", "aéß", "的一是不", "xyz\U0001F600"] for _ in range(400)]
+    codec = byte_bpe.ByteBpe(codec.ranks)
+    want = [byte_bpe.merge_piece(piece.encode(), codec.ranks) for piece in pieces]
+    codec.TOGETHER = 5000
+    codec._pieces.LIMIT = 300        # pieces are forgotten and met again
+    assert [codec.decode(ids) for ids in codec.encode_all(pieces)] == [piece.encode() for piece in pieces]
+    assert [ids.tolist() for ids in codec.encode_all(pieces)] == want
+
+
 def test_bpe_columns_take_nulls_and_empty_tables(spark, codec):
     encode, decode = byte_bpe.encoder(spark, codec), byte_bpe.decoder(spark, codec)
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "naïve test")], "id int, text string")

@@ -3,8 +3,9 @@
 A text is cut into pieces by the vocabulary's split pattern, and each piece is merged on its
 own, always joining the adjacent pair of lowest rank, leftmost first.  A segment tree over the
 piece's byte positions finds that pair at its root, so a merge costs three updates of
-logarithmic depth, and a single piece of a million letters is still quick.  Merged pieces are
-remembered per Python worker, because most words of a corpus occur again and again.
+logarithmic depth, and a single piece of a million letters is still quick.  Short pieces are
+merged many at a time: their trees are the rows of one array.  Merged pieces are remembered per
+Python worker, because most words of a corpus occur again and again.
 
 Null texts encode to no ids and decode to empty bytes.  Strings that look like special tokens
 are ordinary text.
@@ -14,7 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -70,27 +72,113 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class _Pairs:
+    """The rank of what two adjacent tokens make together, for arrays of tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        made = [(ranks[left] << 32 | ranks[right], rank) for token, rank in ranks.items()
+                for i in range(1, len(token))
+                if (left := token[:i]) in ranks and (right := token[i:]) in ranks]
+        self.pairs, self.ranks = np.array([*sorted(made), (np.iinfo(np.int64).max, _NO_PAIR)]).T.copy()
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], _NO_PAIR)
+
+
+def merge_together(pieces: list[bytes], width: int, byte_ranks: np.ndarray,
+                   pairs: _Pairs) -> list[bytes]:
+    """Token ids of pieces of 1 to ``width`` bytes, a power of two; each id is four bytes."""
+    n, size = len(pieces), width + 1
+    lengths = np.fromiter(map(len, pieces), np.int64, n)
+    data = np.frombuffer(b"".join(piece.ljust(size, b"\0") for piece in pieces), np.uint8)
+    place = np.arange(size)
+    # All arrays are flat: a piece's row begins at a multiple of the width of a row.
+    tokens = np.where(place < lengths[:, None], byte_ranks[data].reshape(n, size), -1).ravel()
+    after, before = np.tile(place + 1, n), np.tile(place - 1, n)
+    # Node 1 of a tree is its root, and the children of node i are 2 i and 2 i + 1.  As in
+    # merge_piece, a leaf holds the rank of the pair that starts there, then its position.
+    tree = np.full((n, 2 * width), _NO_PAIR << 32)
+    grid = tokens.reshape(n, size)
+    tree[:, width:] = np.where(grid[:, 1:] >= 0, pairs(grid[:, :-1], grid[:, 1:]), _NO_PAIR) << 32 | place[:-1]
+    for i in range(width - 1, 0, -1):
+        np.minimum(tree[:, 2 * i], tree[:, 2 * i + 1], out=tree[:, i])
+    tree, rows = tree.ravel(), np.arange(n)
+    while True:
+        least = tree[rows * 2 * width + 1]
+        rows, least = rows[(some := least < _NO_PAIR << 32)], least[some]
+        if not len(rows):
+            break
+        row, root = rows * size, rows * 2 * width
+        rank, i = least >> 32, least & _POSITION
+        gone = after[row + i]
+        right = after[row + gone]
+        tokens[row + i], tokens[row + gone] = rank, -1
+        after[row + i] = right
+        inside = right < lengths[rows]
+        before[(row + right)[inside]] = i[inside]
+        tree[root + width + gone] = _NO_PAIR << 32
+        tree[root + width + i] = np.where(inside, pairs(rank, tokens[row + np.minimum(right, width)]),
+                                          _NO_PAIR) << 32 | i
+        left = before[row + i]
+        has_left = left >= 0
+        left = np.where(has_left, left, i)
+        at = (root + width + left)[has_left]
+        tree[at] = pairs(tokens[(row + left)[has_left]], rank[has_left]) << 32 | left[has_left]
+        for node in (gone + width, i + width, left + width):
+            for _ in range(width.bit_length() - 1):
+                node = node >> 1
+                below = root + 2 * node
+                tree[root + node] = np.minimum(tree[below], tree[below + 1])
+    ends = np.cumsum(4 * (grid >= 0).sum(axis=1)).tolist()
+    ids = tokens[tokens >= 0].astype(np.int32).tobytes()
+    return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class _Pieces(dict):
-    """Token ids by piece; computes what is missing and starts afresh when full."""
+    """Token ids by piece, for the pieces met lately; each id is four bytes, quick to join."""
 
-    LIMIT, LONGEST = 400_000, 64
+    LIMIT, WIDTHS = 400_000, (8, 16, 32, 64)
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> Sequence[int]:
-        ids = tuple(merge_piece(piece.encode(), self.ranks))
-        if len(piece) <= self.LONGEST:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[piece] = ids
-        return ids
+        self.ranks, self.pairs = ranks, _Pairs(ranks)
+        self.byte_ranks = np.array([ranks[bytes([i])] for i in range(256)])
+
+    def learn(self, pieces: set[str]) -> None:
+        """Merge those of ``pieces`` that aren't known; if there are too many, forget others."""
+        new = {piece: piece.encode() for piece in pieces if piece not in self}
+        if len(self) + len(new) > self.LIMIT:
+            kept = {piece: self[piece] for piece in pieces if piece in self}
+            self.clear()
+            self.update(kept)
+        ids = lambda found: b"".join(rank.to_bytes(4, sys.byteorder) for rank in found)
+        by_width: dict[int, list[str]] = {width: [] for width in self.WIDTHS}
+        for piece, data in new.items():
+            if data in self.ranks:
+                self[piece] = ids([self.ranks[data]])
+            elif len(data) > self.WIDTHS[-1]:
+                self[piece] = ids(merge_piece(data, self.ranks))
+            else:
+                by_width[max(self.WIDTHS[0], 1 << (len(data) - 1).bit_length())].append(piece)
+        for width, some in by_width.items():
+            if some:
+                self.update(zip(some, merge_together([new[piece] for piece in some], width,
+                                                     self.byte_ranks, self.pairs)))
+
+    def forget_long(self, pieces: set[str]) -> None:
+        """Long pieces hardly occur again."""
+        for piece in pieces:
+            if len(piece) > self.WIDTHS[-1]:
+                del self[piece]
 
 
 class ByteBpe:
     """A vocabulary with its split pattern; travels to the executors as a broadcast variable."""
 
+    TOGETHER = 1_000_000       # characters of texts whose new pieces are merged together
+
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.pattern = ranks, pattern
         self._prepare()
@@ -117,8 +205,25 @@ class ByteBpe:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text."""
-        pieces = self._split.findall(text or "")
-        return np.fromiter(chain.from_iterable(map(self._pieces.__getitem__, pieces)), np.int32)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text."""
+        waiting, length = [], 0
+        for text in texts:
+            waiting.append(self._split.findall(text or ""))
+            length += len(text or "")
+            if length >= self.TOGETHER:
+                yield from self._merge(waiting)
+                waiting, length = [], 0
+        yield from self._merge(waiting)
+
+    def _merge(self, texts: list[list[str]]) -> list[np.ndarray]:
+        pieces = set(chain.from_iterable(texts))
+        self._pieces.learn(pieces)
+        ids = [np.frombuffer(b"".join(map(self._pieces.__getitem__, text)), np.int32) for text in texts]
+        self._pieces.forget_long(pieces)
+        return ids
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -136,12 +241,13 @@ def encoder(spark: SparkSession, codec: ByteBpe):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [shared.value.encode(text.as_py()) for text in texts]
+        ids = list(shared.value.encode_all(text.as_py() for text in texts))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return encode
+    # Spark repeats a deterministic function for each use of its result.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, codec: ByteBpe):

@@ -24,8 +24,9 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    good = quality.score(docs.select("doc_id", *(c for c in docs.columns if c != "doc_id")), model)
-    return good.where(F.col("score") >= quality.KEEP_SCORE).select(docs.columns)
+    score = "_".join(["score", *docs.columns])             # longer than the name of any column
+    good = quality.score(docs, model, score_col=score)
+    return good.where(F.col(f"`{score}`") >= quality.KEEP_SCORE).drop(score)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

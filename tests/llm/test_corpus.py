@@ -305,6 +305,19 @@ def test_extraction_keeps_formulas():
     assert list(got) == ["Title It follows that x=1 2 holds, as was shown before."]
 
 
+def test_columns_named_like_those_of_the_model_are_kept(spark):
+    docs = [(i, _text(i, 30) if i % 2 else "bad worse " * 15, i, "x", 0.5, i % 2) for i in range(60)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, features int, `raw.prediction` string, "
+                                        "probability double, quality int")
+    model = quality.fit(table, table.select("doc_id", "quality"))
+    scored = quality.score(table, model)
+    assert scored.columns == [*table.columns, "score"]
+    rows = sorted(map(tuple, scored.collect()))
+    assert [r[:-1] for r in rows] == docs and all((r[-1] >= 0.5) == (r[0] % 2 == 1) for r in rows)
+    assert quality.score(scored, model).columns == scored.columns
+    assert quality.score(table.where("doc_id < 0"), model).count() == 0
+
+
 def test_kinds_of_toxic_documents_are_found_in_every_language(spark):
     # Documents made up for the test: each toxic one holds words of one of two groups of its language.
     groups = {"en": ("aa bb cc dd", "ee ff gg hh"), "de": ("ii jj kk ll", "mm nn oo pp")}

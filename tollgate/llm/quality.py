@@ -65,14 +65,18 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1_000_000))
     sample = marked.where(draw < int(share * 1_000_000))
     # The sample holds about ``most`` rows of two numbers, so it can be broadcast at any scale.
-    texts = docs.select(id_col, "text").join(F.broadcast(sample), id_col)
+    texts = docs.select(id_col, "text").join(F.broadcast(sample), id_col).select("text", "label")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     rows = features(texts).select("features", "label").repartition(tasks)
     return FMClassifier(factorSize=FACTORS, maxIter=60, stepSize=0.1, regParam=1e-4, tol=1e-5,
                         seed=seed).fit(rows)
 
 
-def score(docs: DataFrame, model: FMClassificationModel) -> DataFrame:
-    """Add ``score``, the probability that a text is good."""
-    scored = model.transform(features(docs))
-    return scored.select(*docs.columns, vector_to_array("probability")[1].alias("score"))
+def score(docs: DataFrame, model: FMClassificationModel, text_col: str = "text",
+          score_col: str = "score") -> DataFrame:
+    """Add ``score_col``, the probability that a text is good; a column of that name is replaced."""
+    # As one struct, the columns of ``docs`` can't clash with those of the model.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    found = vector_to_array("probability")[1]
+    return (model.transform(features(rows))
+            .select(F.col("row").withField(f"`{score_col}`", found).alias("row")).select("row.*"))

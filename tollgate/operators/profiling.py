@@ -119,18 +119,14 @@ def approx_distinct_users_daily(requests: DataFrame, rsd: float = 0.01) -> DataF
 def rule_hit_counts(screened: DataFrame) -> DataFrame:
     """Per rule label (all seven, zero included): requests it fires on and their share.
 
-    ``screened`` has one row per request with a non-null ``labels`` array."""
-    spark = screened.sparkSession
-    n = screened.select(F.count(F.lit(1))).scalar()
-    hits = (screened.select(F.explode("labels").alias("label"))
-                    .groupBy("label").agg(F.count(F.lit(1)).alias("_hits")))
-    # The seven rule labels: a fixed lookup so that rules without hits still get a row.
-    all_labels = spark.createDataFrame([(lbl, i) for i, lbl in enumerate(LABELS)], "label string, _order int")
-    joined = all_labels.join(hits, "label", "left")
-    requests = F.coalesce(F.col("_hits"), F.lit(0)).cast("long")
-    return (joined.select("label", requests.alias("requests"),
-                          ratio_half_up(requests, n, 2, 100).alias("share_pct"), "_order")
-                  .orderBy("_order").drop("_order"))
+    ``screened`` has one row per request with its ``labels`` array; null arrays don't count.  One
+    aggregate counts all labels, so the texts are read and matched once."""
+    counts = screened.agg(F.count("labels").alias("n"), *(
+        F.count_if(F.array_contains("labels", label)).alias(f"hits_{i}") for i, label in enumerate(LABELS)))
+    return (counts.select("n", F.inline(F.array(*(
+                F.struct(F.lit(label).alias("label"), F.col(f"hits_{i}").alias("requests"))
+                for i, label in enumerate(LABELS)))))
+            .select("label", "requests", ratio_half_up("requests", "n", 2, 100).alias("share_pct")))
 
 
 def label_combinations(screened: DataFrame) -> DataFrame:

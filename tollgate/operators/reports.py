@@ -99,10 +99,16 @@ def cost_per_user_ranked(events: DataFrame, users: DataFrame, departments: DataF
 
 def block_ratio_by_pii_type(pii: DataFrame, events: DataFrame) -> DataFrame:
     """Per PII type: label rows on existing events, those on blocked events, and the share."""
-    flags = events.select("event_id", F.when(_is_blocked(), 1).otherwise(0).alias("_b"))
-    joined = pii.select("event_id", "pii_type").join(flags, "event_id")
-    per_type = joined.groupBy("pii_type").agg(F.count(F.lit(1)).alias("total_matches"),
-                                              F.sum("_b").cast("long").alias("blocked_matches"))
+    return block_ratio(pii.select("event_id", "pii_type").join(
+        events.select("event_id", "routing_decision"), "event_id"))
+
+
+def block_ratio(labels: DataFrame) -> DataFrame:
+    """Per PII type: label rows, those on blocked events, and the share.
+
+    ``labels`` has one row per label, with the ``routing_decision`` of its event."""
+    per_type = labels.groupBy("pii_type").agg(F.count(F.lit(1)).alias("total_matches"),
+                                              F.count_if(_is_blocked()).alias("blocked_matches"))
     return (per_type.withColumn("block_pct", ratio_half_up("blocked_matches", "total_matches", 2, 100))
                     .orderBy(F.col("block_pct").desc(), "pii_type"))
 

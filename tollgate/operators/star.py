@@ -62,13 +62,13 @@ def dim_users(log: DataFrame, departments: DataFrame) -> DataFrame:
                            F.lit("Unknown").alias("role"))
 
 
-def fact_audit_events(log: DataFrame, users: DataFrame, departments: DataFrame) -> DataFrame:
-    """One audit event per log row, keyed to the user and the row's own department.
+def event_rows(log: DataFrame) -> DataFrame:
+    """One audit event per row of the typed log, with the names of its user and department.
 
-    Flag = pii_count > 0; null tokens and cost become 0; no text but the decision is kept.
-    ``log`` is the typed log (``typed_log``).
+    Flag = pii_count > 0; null tokens and cost become 0; no text but the decision is kept.  Reports
+    that need no dimension can take these rows and spare the numbering of users and departments.
     """
-    rows = log.select(
+    return log.select(
         F.col("id").alias("event_id"),
         required("timestamp").alias("event_timestamp"),
         required("user_id").alias("username"),
@@ -78,8 +78,12 @@ def fact_audit_events(log: DataFrame, users: DataFrame, departments: DataFrame)
         F.coalesce("input_tokens", F.lit(0)).cast("long").alias("prompt_tokens"),
         F.coalesce("output_tokens", F.lit(0)).cast("long").alias("response_tokens"),
         F.coalesce("cost_usd", F.lit(0)).cast(MONEY).alias("cost_usd"))
-    joined = (rows.join(users.select("username", "user_id"), "username")
-                  .join(departments.select("department_name", "department_id"), "department_name"))
+
+
+def fact_audit_events(log: DataFrame, users: DataFrame, departments: DataFrame) -> DataFrame:
+    """``event_rows`` keyed to the user and the row's own department."""
+    joined = (event_rows(log).join(users.select("username", "user_id"), "username")
+              .join(departments.select("department_name", "department_id"), "department_name"))
     return joined.select("event_id", "event_timestamp", "user_id", "department_id", "pii_detected",
                          "routing_decision", "prompt_tokens", "response_tokens", "cost_usd")
 

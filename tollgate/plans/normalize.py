@@ -169,8 +169,8 @@ def build_star(spark: SparkSession, folder: str, root: str | None = None) -> Dat
 
 
 def log_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily volume, tokens and spend from the star built out of the gate log."""
-    return reports.daily_usage(_star(spark, folder)["audit_events"])
+    """Daily volume, tokens and spend of the events in the gate log."""
+    return reports.daily_usage(star.event_rows(log_scan(spark, folder)))
 
 
 LOG_DAILY_USAGE_SQL = f"""
@@ -182,9 +182,10 @@ FROM f GROUP BY 1 ORDER BY 1 DESC"""
 
 
 def log_block_ratio_by_pii_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Block share per stored PII label on the star built from the gate log."""
-    s = _star(spark, folder)
-    return reports.block_ratio_by_pii_type(s["pii_events"], s["audit_events"])
+    """Block share per stored PII label in the gate log."""
+    labels = log_scan(spark, folder).select(
+        F.explode(star.label_pieces()).alias("pii_type"), F.col("action").alias("routing_decision"))
+    return reports.block_ratio(labels)
 
 
 LOG_BLOCK_RATIO_BY_PII_TYPE_SQL = f"""

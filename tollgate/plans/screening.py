@@ -216,8 +216,7 @@ def entry_blocked_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests each rule fires on, and their share of all screened requests."""
-    screened = screened_requests(spark, folder).filter(F.col("labels").isNotNull())
-    return profiling.rule_hit_counts(screened)
+    return profiling.rule_hit_counts(screened_requests(spark, folder))
 
 
 def label_combinations(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,9 +99,10 @@ def route(labelled: DataFrame) -> DataFrame:
                                            .otherwise(F.lit(CLEARED))))
 
 
-def latest_usage(usage: DataFrame) -> DataFrame:
+def latest_usage(usage: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One usage record per request_id: the latest; ties go to more output tokens, then more
-    input tokens, then the larger reply (null lowest).  Token counts: null as 0."""
+    input tokens, then the larger reply (null lowest).  Token counts: null as 0.  ``keep`` names
+    further columns to return."""
     out0 = F.coalesce(F.col("output_tokens"), F.lit(0)).cast("long")
     in0 = F.coalesce(F.col("input_tokens"), F.lit(0)).cast("long")
     w = Window.partitionBy("request_id").orderBy(
@@ -109,7 +110,7 @@ def latest_usage(usage: DataFrame) -> DataFrame:
         F.col("output_tokens").desc_nulls_last(), F.col("input_tokens").desc_nulls_last())
     return (usage.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
                  .select("request_id", "ai_response", in0.alias("input_tokens"),
-                         out0.alias("output_tokens")))
+                         out0.alias("output_tokens"), *keep))
 
 
 def respond(routed: DataFrame, usage: DataFrame) -> DataFrame:

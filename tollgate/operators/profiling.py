@@ -97,6 +97,18 @@ def stored_label_drift(log: DataFrame) -> DataFrame:
                                           "stored_action", "current_action")
 
 
+def rescreened(log: DataFrame) -> DataFrame:
+    """The log with the labels, label count and decision that the current rules give.
+
+    What happened at the time stays: tokens, cost and reply.  A row without a prompt keeps its verdict.
+    """
+    scanned = log.withColumn("_labels", scan_labels("original_input"))
+    now = {"pii_detected": label_string("_labels"), "pii_count": F.size("_labels"),
+           "action": F.when(F.size("_labels") > 0, F.lit("BLOCKED")).otherwise(F.lit("CLEARED"))}
+    return scanned.select(*[F.when(F.col("_labels").isNotNull(), now[c]).otherwise(F.col(c)).alias(c)
+                            if c in now else c for c in log.columns])
+
+
 def use_case_block_rate(log: DataFrame) -> DataFrame:
     """Per use case (null its own group): rows, blocked rows and the block rate."""
     per = log.groupBy("use_case").agg(F.count(F.lit(1)).alias("total"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.money import ratio_half_up, round_money, to_micros
+from tollgate.functions.text import fold
 
 BLOCKED = "BLOCKED"
 CLEARED = "CLEARED"
@@ -315,3 +316,20 @@ def blocked_share_by_hour(events: DataFrame) -> DataFrame:
                        "total_events", "blocked",
                        ratio_half_up("blocked", "total_events", 2, 100).alias("block_rate_pct"))
                .orderBy("weekday", "hour"))
+
+
+def monthly_chargeback(log: DataFrame, departments: DataFrame) -> DataFrame:
+    """Requests, tokens and exact cost per month and the department that pays for them.
+
+    ``log`` has department (as callers typed it), timestamp, total_tokens and cost_usd.  Texts that differ
+    from a department's name in case or white space only are billed to it; of several such departments the
+    smallest id pays.  What no department pays for has a null department_id and cost_center.
+    """
+    per_text = log.groupBy(F.date_format("timestamp", "yyyy-MM").alias("month"), "department").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("total_tokens").alias("tokens"), F.sum("cost_usd").alias("cost"))
+    payers = (departments.groupBy(fold("department_name").alias("folded"))
+              .agg(F.min(F.struct("department_id", "cost_center")).alias("payer")))
+    billed = per_text.withColumn("folded", fold("department")).join(payers, "folded", "left")
+    return billed.groupBy("month", "payer.department_id", "payer.cost_center").agg(
+        F.sum("requests").alias("requests"), F.coalesce(F.sum("tokens"), F.lit(0)).cast("long").alias("total_tokens"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(28,6)").alias("total_cost"))

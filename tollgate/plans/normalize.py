@@ -11,7 +11,7 @@ from tollgate.operators import checks, profiling, reports, star
 from tollgate.plans.inputs import FEED_TO_STAR
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
-from tollgate.sources.schemas import STAR_SCHEMAS, STAR_TABLES
+from tollgate.sources.schemas import REQUEST_LOG, STAR_SCHEMAS, STAR_TABLES
 from tollgate.sources.store import StarStore
 
 
@@ -168,6 +168,19 @@ def build_star(spark: SparkSession, folder: str, root: str | None = None) -> Dat
     return build_star_into(spark, log_scan(spark, folder), store)
 
 
+def rescreen_log(spark: SparkSession, folder: str, target: str | None = None, root: str | None = None) -> DataFrame:
+    """Bring the gate log up to the current rules and rebuild the star at ``root`` from it.
+
+    The corrected log is written to ``target``, a new folder, and returned; the gate log stays as it is.
+    If the new star fails a check, the one published before stays current.
+    """
+    path = target or fresh_dir(spark, "rescreened_log")
+    profiling.rescreened(log_scan(spark, folder)).write.mode("errorifexists").parquet(path)
+    log = spark.read.schema(REQUEST_LOG).parquet(path)
+    build_star_into(spark, log, StarStore(spark, root or work_dir(spark, "star_from_rescreened_log")))
+    return log
+
+
 def log_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, tokens and spend of the events in the gate log."""
     return reports.daily_usage(star.event_rows(log_scan(spark, folder)))

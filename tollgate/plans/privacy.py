@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import detector, exposures, gate
+from tollgate.operators import detector, exposures, gate, incidents, patterns
 from tollgate.plans.screening import gate_log
 from tollgate.session import fresh_dir
 from tollgate.sources import tables
@@ -32,3 +32,19 @@ def learned_pii_detector(spark: SparkSession, folder: str) -> DataFrame:
 def pii_exposures(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of personal data in logged prompts, with its rows, callers and time span."""
     return exposures.exposures(gate_log(spark, folder))
+
+
+def exposure_incidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Group logged prompts that share personal data, directly or through other prompts, so that each leak
+    is investigated once.  Which log row belongs to which incident is written to ``target``, a new folder."""
+    log = gate_log(spark, folder)
+    found, members = fresh_dir(spark, "exposed_values"), target or fresh_dir(spark, "incident_members")
+    incidents.exposed_values(log).write.parquet(found)
+    values = spark.read.parquet(found)
+    incidents.incident_members(values).write.mode("errorifexists").parquet(members)
+    return incidents.incidents(log, values, spark.read.parquet(members))
+
+
+def prompt_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt patterns that recur in the gate log, with their use, cost and block rate."""
+    return patterns.recurring_patterns(gate_log(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.money import token_cost as price_tokens
 from tollgate.functions.rules import RULES_BY_NAME, rule_fires, scan_labels
-from tollgate.operators import gate, profiling
+from tollgate.operators import gate, profiling, reuse
 from tollgate.operators.star import typed_log
 from tollgate.session import fresh_dir, work_dir
 from tollgate.sources import tables
@@ -100,6 +100,19 @@ def respond_cleared(spark: SparkSession, folder: str) -> DataFrame:
             .select("request_id", "ai_response", "input_tokens", "output_tokens"))
 
 
+def reuse_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer repeated cleared prompts with the reply that an equal earlier prompt got, and show which
+    model calls that saves and what they cost."""
+    prompt = F.sha2(F.col("message").cast("binary"), 256).alias("prompt")
+    routed = gate.route(gate.narrow_first_copies(tables.prompt_requests(spark, folder),
+                                                 (prompt, scan_labels("message").alias("labels"))))
+    usage = gate.latest_usage(tables.usage_records(spark, folder), keep=("recorded_at",))
+    answered = fresh_dir(spark, "answered")
+    (routed.filter(F.col("action") == gate.CLEARED).select("request_id", "received_at", "prompt")
+     .join(usage, "request_id", "left").write.parquet(answered))
+    return reuse.reuse_replies(spark.read.parquet(answered))
+
+
 def token_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Each usage record priced at 3 and 15 USD per million input and output tokens."""
     usage = tables.usage_records(spark, folder)

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm import (boosting, byte_bpe, components, fingerprints, html_extraction, line_dedup,
+from tollgate.llm import (boosting, byte_bpe, fingerprints, html_extraction, line_dedup,
                           mixing, near_duplicates, quality, top_k, toxicity, warc)
+from tollgate.operators import components
 from tollgate.session import fresh_dir
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron".split()

@@ -140,6 +140,29 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert top_k.top_k(vectors.where("id < 0"), vectors.where("id < 0"), 5).count() == 0
 
 
+def test_top_k_of_many_queries_groups_and_copies(spark):
+    """More queries than a block holds, several groups, many copies of a vector, and values beyond 16 bits."""
+    rng = np.random.default_rng(5)
+    values = np.floor(rng.normal(size=(5000, 24)) * 60).astype(int)
+    values[1000:2500] = values[7]
+    values[4000] *= 10_000_000
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), "id long, values array<long>")
+    got = sorted(tuple(r) for r in top_k.top_k(vectors, vectors.where("id % 4 = 0"), 3).collect())
+    want = []
+    for i in range(0, 5000, 4):
+        scores = values @ values[i]
+        order = [j for j in np.lexsort((range(5000), -scores))[:4] if j != i][:3]
+        want += [(i, r + 1, int(j), int(scores[j])) for r, j in enumerate(order)]
+    assert got == want
+
+
+def test_top_k_repeats_queries_not_vectors(spark):
+    vectors = spark.range(3000).select("id", F.array("id").alias("values"))
+    dealt = top_k.deal(vectors, vectors.where("id % 2 = 0"), 4)
+    sizes = {r.asked: r.n for r in dealt.groupBy("asked").agg((F.sum(F.length("ids")) / 8).alias("n")).collect()}
+    assert sizes == {False: 3000, True: 4 * 1500}
+
+
 # --- mixing ---
 
 def test_mix_meets_targets_and_caps_small_sources(spark):

@@ -1,31 +1,36 @@
 """Exact nearest vectors by integer inner product, searched with MaxScore.
 
 Each dimension is a query term, and its posting list holds the vectors' values in that dimension.
-The vectors are packed into shards, dimension by dimension.  For a query and a shard, the least
-and greatest value of a list bound what a term can add.  Terms are taken by how much they can
-change a score.  The essential ones are the first terms without which no vector can reach the
-k-th best score so far: their lists are traversed for the whole shard.  The other lists are
-probed only for vectors that can still compete.  The best of each shard are then merged.
-
-Every query meets every shard, in blocks; nothing is approximated.
+The vectors are dealt into large groups, and the few queries are repeated for each group.  A task
+keeps the lists of its group in shards and takes the queries in blocks.  For a query and a shard,
+the least and greatest value of a list bound what a term can add.  Terms are taken by how much they
+can change the scores of a block.  The lists of the first, essential ones are traversed for the
+whole shard.  The other lists are probed only for vectors that can still reach the k-th best score
+so far.  The best of each group are then merged.
+
+Every query meets every vector; nothing is approximated.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.joins import salted_join
-
 SHARD_ROWS = 4096
+FIRST_ROWS = 64                  # the first shard is small: all its vectors compete
 QUERY_ROWS = 512
+PIECE_ROWS = 1024                # vectors dealt to a group at a time
+GROUP_BYTES = 32 << 20           # what a task keeps of its vectors, at 4 bytes a value
 PROBED_TERMS = 8                 # lists probed before vectors are dropped again
-_BLOCK = "ids binary, lists binary"
+PROBED_SHARE = 0.02              # with more competing vectors, traversing the lists is faster
+_FOUND = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.int64())])
 
 
 def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
@@ -38,74 +43,150 @@ def quantize(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256)
                            .alias("values")))
 
 
-def _pack(rows: pd.DataFrame) -> tuple[bytes, bytes]:
-    """Ids and posting lists; missing components of shorter vectors count as 0."""
-    lists = np.zeros((max(map(len, rows["values"])), len(rows)))
-    for i, values in enumerate(rows["values"]):
-        lists[:len(values), i] = values
-    return rows["id"].to_numpy(np.int64).tobytes(), lists.tobytes()
-
-
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), SHARD_ROWS):
-            yield pd.DataFrame([_pack(batch[i:i + SHARD_ROWS])], columns=["ids", "lists"])
-
+def _packed(values: pa.ListArray) -> bytes:
+    """One row per vector; missing components of shorter vectors count as 0."""
+    sizes = values.value_lengths().to_numpy()
+    rows = np.zeros((len(sizes), sizes.max()), np.int64)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = values.flatten().to_numpy()
+    small = np.abs(rows).max(initial=0) < 1 << 15
+    packed = io.BytesIO()
+    np.save(packed, rows.astype(np.int16 if small else np.float64))
+    return packed.getvalue()
 
-def _query_block(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([(rows["block"].iloc[0], *_pack(rows))], columns=["block", "ids", "lists"])
 
-
-def competitors(query: np.ndarray, lists: np.ndarray, low: np.ndarray, high: np.ndarray,
-                least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, scores) of all vectors of a shard that score ``least`` or more.
-
-    ``low`` and ``high`` bound the values of each posting list.
+def _pieces(groups: int):
+    """Pack vectors piece by piece and deal the pieces to the groups in turn."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for batch in batches:
+            for i in range(0, len(batch), PIECE_ROWS):
+                piece = batch.slice(i, PIECE_ROWS)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([part % groups], pa.int32()),
+                    "ids": [piece["id"].to_numpy().tobytes()], "rows": [_packed(piece["values"])]})
+                part += 1
+    return pack
+
+
+def _joined(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and rows of all pieces, by ascending id."""
+    width = max(rows.shape[1] for _, rows in pieces)
+    ids = np.concatenate([ids for ids, _ in pieces])
+    rows = np.concatenate([np.pad(rows, ((0, 0), (0, width - rows.shape[1]))) for _, rows in pieces])
+    order = np.argsort(ids, kind="stable")
+    return ids[order], rows[order]
+
+
+def _exact(rows: np.ndarray) -> np.ndarray:
+    """Single precision where it holds every value exactly, else double."""
+    return rows.astype(np.float32 if rows.dtype == np.int16 else np.float64)
+
+
+def _shards(ids: np.ndarray, rows: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """(ids, lists, least value and greatest value of each list, greatest norm) of each shard."""
+    shards, at, size = [], 0, FIRST_ROWS
+    while at < len(ids):
+        lists = np.ascontiguousarray(_exact(rows[at:at + size]).T)
+        norm = np.sqrt(np.square(lists, dtype=np.float64).sum(axis=0).max(initial=0))
+        shards.append((ids[at:at + size], lists, lists.min(axis=1), lists.max(axis=1), norm))
+        at, size = at + size, min(8 * size, SHARD_ROWS)
+    return shards
+
+
+def competitors(queries: np.ndarray, lists: np.ndarray, low: np.ndarray, high: np.ndarray,
+                least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query positions, vector positions, scores) of the pairs that score their query's ``least`` or more.
+
+    ``low`` and ``high`` bound the values of each posting list.  Queries and lists must have one
+    type, in which all their scores and parts of scores are exact.
     """
-    ends = np.sort(np.stack([query * low, query * high]), axis=0)
-    order = np.argsort(ends[0] - ends[1], kind="stable")
-    floor, gain = ends[0].sum(), (ends[1] - ends[0])[order]
-    left = np.append(gain[::-1].cumsum()[::-1], 0)       # what the terms from here on can add
-    essential = int(np.argmax(left + floor < least)) if floor < least else len(order)
-    best_rest = np.append(ends[1][order][::-1].cumsum()[::-1], 0)
-    terms = order[:essential]
-    scores = query[terms] @ lists[terms]
-    alive = np.flatnonzero(scores + best_rest[essential] >= least)
-    scores = scores[alive]
+    wide = queries.astype(np.float64)
+    ends = wide * low, wide * high
+    order = np.argsort(-np.abs(ends[1] - ends[0]).sum(axis=0), kind="stable")
+    best = np.maximum(*ends)[:, order]
+    rest = np.zeros((len(queries), len(order) + 1))      # the most that the terms from here on can add
+    rest[:, :-1] = best[:, ::-1].cumsum(axis=1)[:, ::-1]
+
+    def reach(scores: np.ndarray, at: int) -> np.ndarray:
+        bound = np.nextafter((least - rest[:, at]).astype(scores.dtype), scores.dtype.type(-np.inf))
+        return scores >= bound[:, None]
+
+    few_left = (2 * rest <= least[:, None]).mean(axis=0) > 0.9
+    essential = int(np.argmax(few_left)) if few_left.any() else len(order)
+    scores = queries[:, order[:essential]] @ lists[order[:essential]]
+    alive = reach(scores, essential)
+    if essential < len(order) and np.count_nonzero(alive) > PROBED_SHARE * alive.size:
+        scores += queries[:, order[essential:]] @ lists[order[essential:]]
+        essential = len(order)
+        alive = reach(scores, essential)
+    q, v = np.nonzero(alive)
+    scores = scores[q, v].astype(np.float64)
     for at in range(essential, len(order), PROBED_TERMS):
         terms = order[at:at + PROBED_TERMS]
-        scores = scores + query[terms] @ lists[np.ix_(terms, alive)]
-        keep = scores + best_rest[min(at + PROBED_TERMS, len(order))] >= least
-        alive, scores = alive[keep], scores[keep]
-    return alive, scores
+        scores += (wide[q[:, None], terms] * lists[terms, v[:, None]]).sum(axis=1)
+        keep = scores + rest[q, min(at + PROBED_TERMS, len(order))] >= least[q]
+        q, v, scores = q[keep], v[keep], scores[keep]
+    keep = scores >= least[q]
+    return q[keep], v[keep], scores[keep]
+
+
+def _best(q_ids: np.ndarray, queries: np.ndarray, shards: list[tuple[np.ndarray, ...]], k: int,
+          skip_same_id: bool) -> pa.RecordBatch:
+    """The ``k`` best vectors of all shards for each query of a block."""
+    queries = _exact(queries)
+    q_norm = np.sqrt(np.square(queries, dtype=np.float64).sum(axis=1).max(initial=0))
+    least = np.full(len(q_ids), -np.inf)
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)     # query position, id, score
+    for ids, lists, low, high, norm in shards:
+        width = min(queries.shape[1], len(lists))
+        # no part of a score is greater than the product of the norms
+        exact = np.float32 if q_norm * norm < 1 << 24 else np.float64
+        q, v, scores = competitors(queries[:, :width].astype(exact, copy=False),
+                                   lists[:width].astype(exact, copy=False), low[:width], high[:width], least)
+        if skip_same_id:
+            other = ids[v] != q_ids[q]
+            q, v, scores = q[other], v[other], scores[other]
+        q, found, scores = (np.concatenate(both) for both in zip(best, (q, ids[v], scores)))
+        order = np.lexsort((found, -scores, q))
+        rank = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+        order, rank = order[rank < k], rank[rank < k]
+        best = q[order], found[order], scores[order]
+        last = order[rank == k - 1]
+        least[q[last]] = scores[last] + 1        # ids ascend, so later vectors lose ties
+    return pa.RecordBatch.from_arrays(
+        [pa.array(q_ids[best[0]]), pa.array(best[1]), pa.array(best[2].astype(np.int64))], schema=_FOUND)
 
 
 def _search(k: int, skip_same_id: bool):
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, np.ndarray] = {}         # the k best scores of each query so far
+    """Search one group: its vectors come first, then all queries."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, shards, block = [], None, []
         for batch in batches:
-            for q_ids, q_lists, ids, lists in zip(batch["q_ids"], batch["q_lists"],
-                                                  batch["ids"], batch["lists"]):
-                q_ids, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
-                queries = np.frombuffer(q_lists).reshape(-1, len(q_ids)).T
-                lists = np.frombuffer(lists).reshape(-1, len(ids))
-                width = min(queries.shape[1], len(lists))
-                lists, found = lists[:width], []
-                low, high = lists.min(axis=1), lists.max(axis=1)
-                for id_, query in zip(q_ids.tolist(), queries[:, :width]):
-                    top = best.get(id_, np.full(k, -np.inf))
-                    at, scores = competitors(query, lists, low, high, top[0])
-                    if skip_same_id:
-                        other = ids[at] != id_
-                        at, scores = at[other], scores[other]
-                    first = np.lexsort((ids[at], -scores))[:k]
-                    best[id_] = np.sort(np.append(top, scores[first]))[-k:]
-                    found.append(pd.DataFrame({"query_id": id_, "id": ids[at[first]],
-                                               "score": scores[first].astype(np.int64)}))
-                yield pd.concat(found)
+            for asked, ids, rows in zip(*(batch[c].to_pylist() for c in ("asked", "ids", "rows"))):
+                piece = np.frombuffer(ids, np.int64), np.load(io.BytesIO(rows))
+                if not asked:
+                    vectors.append(piece)
+                    continue
+                if shards is None:
+                    shards, vectors = _shards(*_joined(vectors)) if vectors else [], []
+                block.append(piece)
+                if sum(len(ids) for ids, _ in block) >= QUERY_ROWS:
+                    yield _best(*_joined(block), shards, k, skip_same_id)
+                    block = []
+        if block:
+            yield _best(*_joined(block), shards, k, skip_same_id)
     return search
 
 
+def deal(vectors: DataFrame, queries: DataFrame, groups: int) -> DataFrame:
+    """(part, ids, rows, asked): packed pieces, each vector in one group and each query in every group."""
+    packed = "part int, ids binary, rows binary"
+    asked = (queries.select("id", "values").mapInArrow(_pieces(groups), packed)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    return (vectors.select("id", "values").mapInArrow(_pieces(groups), packed)
+            .withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True))))
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int, skip_same_id: bool = True) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` vectors of greatest inner product for each query.
 
@@ -113,17 +194,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, skip_same_id: bool = T
     by the smaller id.  With ``skip_same_id`` a vector isn't a result of the query with its id.
     Fewer than ``k`` vectors give fewer rows.  Scores are exact up to 2^53.
     """
-    spark = vectors.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
-    asked = (queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-             .groupBy("block").applyInPandas(_query_block, f"block int, {_BLOCK}")
-             .withColumnsRenamed({"ids": "q_ids", "lists": "q_lists"}))
-    shards = (vectors.mapInPandas(_shards, _BLOCK)
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    found = (salted_join(shards, asked, ["block"], "ids", salts=tasks)
-             .select("q_ids", "q_lists", "ids", "lists")
-             .mapInPandas(_search(k, skip_same_id), "query_id long, id long, score long"))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count, values = vectors.agg(F.count("id"), F.sum(F.size("values"))).first()
+    groups = max(1, min(tasks, math.ceil(count / PIECE_ROWS)), math.ceil(4 * (values or 0) / GROUP_BYTES))
+    found = (deal(vectors, queries, groups)
+             .repartitionById(groups, "part").sortWithinPartitions("asked")
+             .mapInArrow(_search(k, skip_same_id), "query_id long, id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
                  .select("query_id", "rank", "id", "score"))

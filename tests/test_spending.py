@@ -110,6 +110,15 @@ def test_live_spend_in_any_order_of_arrival(spark, odd, scratch):
     assert totals_of(got) == spend_of_log(screening.screen_requests(spark, odd).collect())
 
 
+def test_live_spend_state_runs_without_python(spark, odd):
+    """The state has a row for every request, so a Python call for each would take most of the time."""
+    changes = spend.changes(spend.arrivals(tables.prompt_requests(spark, odd), tables.usage_records(spark, odd)))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+    want = spend_of_log(screening.screen_requests(spark, odd).collect())
+    assert changes.agg(F.sum("requests")).first()[0] == sum(n for n, _, _ in want.values())
+
+
 def test_rescreened_log(spark, odd, scratch):
     before = {r.id: r.asDict() for r in normalize.log_scan(spark, odd).collect()}
     log = normalize.rescreen_log(spark, odd, f"{scratch}/log", f"{scratch}/star")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm.line_dedup import remove_repeated_lines, similar_to_earlier
+from tollgate.llm.line_dedup import _texts_of, remove_repeated_lines, similar_to_earlier
 
 
 def distance(x, y):
@@ -69,3 +69,12 @@ def test_columns_that_clash_and_short_lines(spark):
     got = {r[0]: tuple(r)[1:] for r in remove_repeated_lines(docs).collect()}
     assert got == {1: (rows[1][1], 6, "y", (2, 0)), 2: ("Yes.\nAll rights reserved.", 5, "x", (3, 1)), 3: (None, 7, None, (0, 0))}
     assert remove_repeated_lines(docs.where("id > 9")).count() == 0
+
+
+def test_texts_are_left_out_before_they_are_shuffled(spark, capsys):
+    lines = spark.createDataFrame([(i, f"line {i}") for i in range(500)], "line long, text string")
+    found = _texts_of(lines, spark.createDataFrame([(3,), (7,)], "line long"))
+    found.explain()
+    plan = capsys.readouterr().out               # what runs first stands last
+    assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+    assert sorted(map(tuple, found.collect())) == [(3, "line 3"), (7, "line 7")]

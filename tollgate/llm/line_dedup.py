@@ -151,16 +151,17 @@ def _shared(lines: DataFrame) -> DataFrame:
 
 
 def _texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, text) of the lines in ``wanted``.
+    """(line, text) of the lines in ``wanted``, which has one row per line.
 
-    A bitmap of their hashes, of 65536 rows at most, first leaves out nearly all others.
+    A bitmap of their hashes, of 65536 rows at most, first leaves out nearly all others.  A semi join would
+    be moved below it, and then shuffle every text.
     """
     bucket = lambda line: F.shiftrightunsigned(line, 48)
     bit = lambda line: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(line, F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(bucket("line").alias("bucket")).agg(F.bit_or(bit("line")).alias("bits"))
     likely = (lines.withColumn("bucket", bucket("line")).join(F.broadcast(bitmap), "bucket")
               .where(F.col("bits").bitwiseAND(bit("line")) != 0))
-    return (likely.select("line", "text").join(wanted, "line", "left_semi")
+    return (likely.select("line", "text").join(wanted, "line")
             .groupBy("line").agg(F.first("text").alias("text")))
 
 

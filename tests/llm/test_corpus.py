@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm import (boosting, byte_bpe, fingerprints, html_extraction, line_dedup,
+from tollgate.llm import (boosting, byte_bpe, fingerprints, html_extraction, joins, line_dedup,
                           mixing, near_duplicates, quality, top_k, toxicity, warc)
 from tollgate.operators import components
 from tollgate.session import fresh_dir
@@ -211,6 +211,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in docs}
 
 
+def test_lookup_is_repeated_only_where_its_key_has_rows(spark):
+    rows = spark.createDataFrame([(i, i if i < 50 else 99) for i in range(900)], "id long, key long")
+    lookup = rows.groupBy("key").agg(F.count("id").alias("n"), F.collect_set(joins.salt("id")).alias("salts"))
+    join = lambda how: joins.salted_join(rows, lookup, ["key"], "id", how, only="salts")
+    assert {(r.id, r.key, r.n) for r in join("left").collect()} == {
+        (i, i if i < 50 else 99, 1 if i < 50 else 850) for i in range(900)}
+    assert join("right").count() == 900          # no copy of the lookup is without rows
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tollgate.llm.joins import salted_join
+from tollgate.llm.joins import salt, salted_join
 from tollgate.operators.components import connected_components
 from tollgate.session import fresh_dir
 
@@ -94,8 +94,21 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return j[np.arange(len(j)), likelihood.argmax(axis=1)]
 
 
-_SKETCH = ("id long, n_shingles long, same binary, registers binary, bands array<long>, "
-           "low_bits long, high_bits long")
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One hash for the registers of each band."""
+    bands = (values.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)) * _SHINGLE
+    bands = (bands.sum(axis=1) + np.arange(BANDS, dtype=np.uint64)) * _SHINGLE[0]
+    return (bands ^ bands >> np.uint64(32)).view(np.int64)
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
+
+
+_SKETCH = "id long, n_shingles long, same binary, bands array<long>"
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,33 +117,31 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = shingles(text.as_py())
             if not len(found):
-                rows.append((id_, 0, None, None, None, None, None))
+                rows.append((id_, 0, None, None))
                 continue
-            values = registers(found)
-            bands = (values.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)) * _SHINGLE
-            bands = (bands.sum(axis=1) + np.arange(BANDS, dtype=np.uint64)) * _SHINGLE[0]
-            bands ^= bands >> np.uint64(32)
-            bits = np.packbits((values[:128] * np.uint16(40503) >> np.uint16(7)) & 1).view(np.int64)
             rows.append((id_, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                         values.tobytes(), bands.view(np.int64).tolist(), *bits.tolist()))
-        columns = zip(*rows) if rows else [[]] * 7
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()),
-                 pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         [f.split()[0] for f in _SKETCH.split(", ")])
+                         band_keys(registers(found))))
+        yield _batch(rows, _SKETCH)
+
+
+_SET = ("id long, n_shingles long, shingles array<long>, map array<long>, registers binary, "
+        "bands array<long>, low_bits long, high_bits long")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets with a map: one bit for each shingle, which several may share."""
+    """Sets with all that pairs are compared by.  Their map has one bit for each shingle, which several
+    may share.  Few texts get here, so sketching them again is cheaper than shuffling all sketches."""
     for batch in batches:
-        sets = [shingles(text.as_py()) for text in batch.column(1)]
-        bits = np.zeros((len(sets), 64 * MAP_WORDS), np.uint8)
-        for row, found in zip(bits, sets):
-            row[found % np.uint64(64 * MAP_WORDS)] = 1
-        maps = np.packbits(bits, axis=1).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64())),
-             pa.array(list(maps), pa.list_(pa.int64()))], ["id", "shingles", "map"])
+        rows = []
+        for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = shingles(text.as_py())
+            map_ = np.zeros(64 * MAP_WORDS, np.uint8)
+            map_[found % np.uint64(64 * MAP_WORDS)] = 1
+            values = registers(found)
+            bits = np.packbits((values[:128] * np.uint16(40503) >> np.uint16(7)) & 1).view(np.int64)
+            rows.append((id_, len(found), found.view(np.int64), np.packbits(map_).view(np.int64),
+                         values.tobytes(), band_keys(values), *bits.tolist()))
+        yield _batch(rows, _SET)
 
 
 def _estimated(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
@@ -156,9 +167,9 @@ def _attach(pairs: DataFrame, features: DataFrame, names: list[str]) -> DataFram
     return pairs
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    likely = _attach(pairs, sketches, ["registers", "n_shingles"]).where(
+    likely = _attach(pairs, sets, ["registers", "n_shingles"]).where(
         _estimate("a_registers", "b_registers", "a_n_shingles", "b_n_shingles")
         >= SIMILAR[0] / SIMILAR[1] - SLACK)
     compared = _attach(likely.select("a", "b"), sets, ["shingles"])
@@ -210,15 +221,15 @@ def _one_link_each(members: DataFrame) -> DataFrame:
     return votes.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a")).select("a", "b")
 
 
-def _all_links(members: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def _all_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of a band that lie in different groups and can be similar enough.
 
     A bit that only one of two maps has stands for a shingle that the other set lacks, so maps bound
     the similarity of texts that aren't very long; sketches sort out most other pairs.  A pair comes
     from the first band that it shares.
     """
-    maps = sets.select("id", *(F.col("map")[i].alias(f"map{i}") for i in range(MAP_WORDS)))
-    members = members.join(maps, "id").join(sketches.select("id", "bands"), "id")
+    maps = (F.col("map")[i].alias(f"map{i}") for i in range(MAP_WORDS))
+    members = members.join(sets.select("id", "bands", "low_bits", "high_bits", *maps), "id")
     other = members.select(*(F.col(c).alias(f"_{c}") for c in members.columns))
     different = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"_{c}"))) for c in ("low_bits", "high_bits"))
 
@@ -245,21 +256,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = _write(texts.mapInArrow(_sketches, _SKETCH), "sketches")
     # One document stands for all with the same set.
-    classes = _write(sketches.where("n_shingles > 0").groupBy("same").agg(F.min("id").alias("id")),
-                     "classes")
+    classes = _write(sketches.where("n_shingles > 0").groupBy("same").agg(
+        F.min("id").alias("id"), F.collect_set(salt("id")).alias("salts")), "classes")
     distinct = sketches.join(classes.select("id"), "id", "left_semi")
-    bands = distinct.select("id", "low_bits", "high_bits", F.explode("bands").alias("band"))
+    bands = distinct.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = _write(bands.join(shared, "band", "left_semi"), "members")
     candidates = _write(members.select("id").distinct(), "candidates")
-    sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(
-        _shingle_sets, "id long, shingles array<long>, map array<long>"), "sets")
+    sets = _write(texts.join(candidates, "id", "left_semi").mapInArrow(_shingle_sets, _SET), "sets")
     members = _write(_linkable(members, sets), "linkable")
-    links = _write(_linked(_one_link_each(members), sketches, sets), "links")
-    rest = _write(_linked(_all_links(_with_group(members, links), sketches, sets), sketches, sets), "rest")
+    links = _write(_linked(_one_link_each(members), sets), "links")
+    rest = _write(_linked(_all_links(_with_group(members, links), sets), sets), "rest")
     groups = _write(connected_components(links.union(rest)), "groups")
     named = classes.join(groups, "id", "left").select(
-        "same", F.coalesce("component", "id").alias("component"))
-    return (salted_join(sketches.select("id", "n_shingles", "same"), named, ["same"], "id", "left")
+        "same", "salts", F.coalesce("component", "id").alias("component"))
+    return (salted_join(sketches.select("id", "n_shingles", "same"), named, ["same"], "id", "left", only="salts")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id")))

@@ -61,6 +61,19 @@ def test_bpe_columns_take_nulls_and_empty_tables(spark, codec):
     assert made.where("id > 9").count() == 0
 
 
+def test_token_ids_are_made_in_slices():
+    """However many rows a batch has, only a few are changed at a time, in order, and none is left out."""
+    batches, sizes = [pa.array(range(n)) for n in (0, 1, 3 * byte_bpe.SLICE_ROWS + 1)], []
+
+    def change(rows):
+        sizes.append(len(rows))
+        return rows
+
+    changed = [x for rows in byte_bpe.in_slices(change, iter(batches)) for x in rows.to_pylist()]
+    assert changed == [0, *range(3 * byte_bpe.SLICE_ROWS + 1)]
+    assert max(sizes) == byte_bpe.SLICE_ROWS
+
+
 # --- web archives ---
 
 def test_archives_keep_payloads_that_hold_records(spark):

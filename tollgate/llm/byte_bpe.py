@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,6 +32,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 _NO_PAIR = 1 << 30     # above every rank
 _CHILDREN = 16         # of a tree node
 _POSITION = (1 << 32) - 1
+SLICE_ROWS = 500       # rows that a Python worker encodes or decodes at a time
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -235,17 +236,32 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_slices(change: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Apply ``change`` to a few rows at a time, and give back the memory of each batch.
+
+    Python workers outlive their tasks.  What their memory pool keeps is missing in the stages that follow.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield change(batch.slice(start, SLICE_ROWS))
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def encoder(spark: SparkSession, codec: ByteBpe):
     """A function from a text column to its token ids, array<int>."""
     shared = spark.sparkContext.broadcast(codec)   # as large as the vocabulary file
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def change(texts: pa.Array) -> pa.Array:
         ids = list(shared.value.encode_all(text.as_py() for text in texts))
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(change, batches)
+
     # Spark repeats a deterministic function for each use of its result.
     return encode.asNondeterministic()
 
@@ -254,13 +270,16 @@ def decoder(spark: SparkSession, codec: ByteBpe):
     """A function from a column of token ids to the bytes they stand for, binary."""
     shared = spark.sparkContext.broadcast(codec)
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    def change(ids: pa.Array) -> pa.Array:
         # Through numpy, as turning each id into a Python number by Arrow takes far longer.
         values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
         return pa.array([shared.value.decode(values[start:end].tolist())
                          for start, end in zip(ends, ends[1:])], pa.binary())
 
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_slices(change, batches)
+
     return decode
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tollgate.llm.line_dedup import _texts_of, remove_repeated_lines, similar_to_earlier
+from tollgate.llm.line_dedup import _searched, _texts_of, remove_repeated_lines, similar_to_earlier
 
 
 def distance(x, y):
@@ -78,3 +78,10 @@ def test_texts_are_left_out_before_they_are_shuffled(spark, capsys):
     plan = capsys.readouterr().out               # what runs first stands last
     assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
     assert sorted(map(tuple, found.collect())) == [(3, "line 3"), (7, "line 7")]
+
+
+def test_keys_are_compiled(spark, capsys):
+    """What a lambda function holds is interpreted for each line, so the many keys stay outside."""
+    _searched(spark.createDataFrame([(1, "a b c d")], "line long, text string")).explain()
+    keys, words = capsys.readouterr().out.split("transform(", 1)
+    assert keys.count("slice(") > 10 and "slice(" not in words

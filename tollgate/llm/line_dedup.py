@@ -123,22 +123,23 @@ def _segments(size: Column, part: Callable[[Column, Column], Column], most: int,
     return F.when((size >= low) & (size < high + most), F.array(*keys)).otherwise(none)
 
 
-def _searched(text: Column) -> Column:
-    """The ``sketch`` of a line and all its ``keys``, with nulls in between."""
-    limits = [*CHANGED_WORDS, 2**31 - 9]
-    hashes = F.transform(_words(text), lambda word: F.xxhash64(word))
-    by_word = lambda words: F.concat(*(
-        _segments(F.size(words), lambda at, n: F.slice(words, at, n), most, low, high, most)
-        for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:])))
+def _searched(lines: DataFrame) -> DataFrame:
+    """(line, of): the ``sketch`` of each line and all its ``keys``, with nulls in between."""
+    # As a column of its own the hashes are computed once, and the keys are compiled, as they would not be
+    # within a lambda function.
+    hashed = lines.select("line", "text", F.transform(_words("text"), lambda word: F.xxhash64(word)).alias("words"))
+    text, words, limits = F.col("text"), F.col("words"), [*CHANGED_WORDS, 2**31 - 9]
+    by_word = (_segments(F.size(words), lambda at, n: F.slice(words, at, n), most, low, high, most)
+               for (low, most), high in zip(CHANGED_WORDS.items(), limits[1:]))
     by_character = _segments(F.length(text), lambda at, n: F.substring(text, at, n), 1, 1, 2**31 - 9, 0)
-    keys = lambda words: F.concat(by_word(words), F.when(
-        F.size(words) <= SPELLED_WORDS, by_character).otherwise(F.array().cast("array<long>")))
-    return _let(hashes, lambda words: F.struct(_sketch(words).alias("sketch"), keys(words).alias("keys")))
+    keys = F.concat(*by_word, F.when(F.size(words) <= SPELLED_WORDS, by_character)
+                    .otherwise(F.array().cast("array<long>")))
+    return hashed.select("line", F.struct(_sketch(words).alias("sketch"), keys.alias("keys")).alias("of"))
 
 
 def _shared(lines: DataFrame) -> DataFrame:
     """(key, line, offered, sketch): the keys of lines that meet a segment which another line offers."""
-    keyed = (lines.where(F.length("text") >= MIN_CHARS).select("line", _searched(F.col("text")).alias("of"))
+    keyed = (_searched(lines.where(F.length("text") >= MIN_CHARS))
              .groupBy("line").agg(F.first("of").alias("of")))          # the same for equal lines
     # The sketch and the mark of what is offered share a number, as all entries are shuffled.
     entries = keyed.select("line", "of.sketch", F.explode("of.keys").alias("entry")).where("entry is not null").select(

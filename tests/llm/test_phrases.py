@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -77,3 +78,11 @@ def test_chunks_keep_every_text():
     texts = pa.array(["a" * n for n in (0, 5 << 20, 9 << 20, 1, 20 << 20, 0, 3)])
     assert pa.concat_arrays(phrases._chunks(texts)).equals(texts)
     assert list(phrases._chunks(texts[:0])) in ([], [texts[:0]])
+
+def test_each_place_is_counted_once():
+    """Only the longest sequence from each word on is counted, not also all that it begins with."""
+    codes, vocabulary = phrases.words(pa.array(["a b c d e. a b", "a b c d"]))
+    everything = phrases._longest("en", codes, vocabulary, np.full(1, -1), 4)
+    counts = {phrase: n for batch in everything for phrase, n in zip(*(c.to_pylist() for c in batch.columns[1:]))}
+    assert counts == {"": 11, "a b c d": 2, "b c d e": 1, "c d e": 1, "d e": 1, "e": 1, "a b": 1, "b": 1,
+                      "b c d": 1, "c d": 1, "d": 1}

@@ -1,12 +1,11 @@
 """Find the phrases of a corpus: words that stand together more often than their parts would suggest.
 
-Words are counted in stripes: the stripe of a prefix counts what follows it.  Stripes of the same prefix
-are merged entry by entry.  Their totals say how often the prefix itself occurs, their entries how often
-each phrase one word longer occurs, and their largest entry whether a longer phrase takes its place.
+Every word starts a sequence that goes on for as long as it can be frequent, up to the longest phrase.  Only
+these sequences are counted and shuffled.  How often a phrase occurs is the sum of those that begin with it.
 
 Most sequences of words occur once.  So hashes of words and pairs of words are counted first, then those
 of longer sequences whose parts are frequent, and the frequent ones are marked in a bitmap of fixed size.
-The stripes leave out what can't be frequent.  Hashes that share a bit only make them longer.
+What isn't marked can't be frequent, and ends a sequence.  Hashes that share a bit only make it longer.
 """
 
 from __future__ import annotations
@@ -78,6 +77,7 @@ def _per_language(count: Callable[[str, np.ndarray, np.ndarray], Iterator[pa.Rec
             for lang in pc.unique(langs).to_pylist():
                 for texts in _chunks(batch.filter(pc.equal(langs, lang)).column("text")):
                     yield from count(lang, *words(texts))
+            pa.default_memory_pool().release_unused()       # else the worker keeps it for the stages that follow
     return run
 
 
@@ -113,51 +113,44 @@ def frequent_bitmap(docs: DataFrame, least: int, most: int) -> np.ndarray:
     return bitmap
 
 
-def _stripes(lang: str, codes: np.ndarray, vocabulary: np.ndarray, bitmap: np.ndarray,
+def _longest(lang: str, codes: np.ndarray, vocabulary: np.ndarray, bitmap: np.ndarray,
              most: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of all marked prefixes of fewer than ``most`` words, and of the empty one.
+    """How often each sequence of up to ``most`` words occurs that can't be frequent with one word more.
 
-    What follows too rarely, and the end of a piece, count for the word ''.
+    The phrase '' counts all words.
     """
-    yield _stripe_batch(lang, [""], [0, 1], [""], [np.count_nonzero(codes >= 0)])
     levels = list(islice(_sequences(lang, codes, vocabulary, bitmap), most))
-    frequent = [marked for _, marked, _ in levels[:-1]] + [levels[-1][0]]
-    texts, prefix = vocabulary, codes[frequent[0]]                   # prefix: a position in texts
+    starts = np.flatnonzero(levels[0][1])
+    sequence, place = [codes[starts]], codes[starts]                 # place: a number for each sequence so far
     for length in range(1, most):
-        starts = np.flatnonzero(frequent[length - 1])
-        if not len(starts):
-            return
-        goes_on = frequent[length][starts]
+        possible, marked, _ = levels[length]
+        goes_on = (marked if length < most - 1 else possible)[starts]
         follower = np.full(len(starts), -1)
         follower[goes_on] = codes[starts[goes_on] + length]
-        _, first, inverse, n = np.unique(prefix * (len(vocabulary) + 1) + follower + 1, return_index=True,
-                                         return_inverse=True, return_counts=True)
-        new = np.flatnonzero(np.diff(prefix[first], prepend=-1))
-        followers = np.where(follower[first] >= 0, vocabulary[follower[first]], "")
-        yield _stripe_batch(lang, texts[prefix[first[new]]], np.append(new, len(first)), followers, n)
-        texts, prefix = texts[prefix[first]] + " " + followers, inverse[goes_on]
+        sequence.append(follower)
+        place = pd.factorize(place)[0] * (len(vocabulary) + 1) + follower + 1
+    _, first, n = np.unique(place, return_index=True, return_counts=True)
+    texts = pa.array(vocabulary, pa.string())
+    found = [texts.take(pa.array(word[first], mask=word[first] < 0)) for word in sequence]
+    phrases = pc.binary_join_element_wise(*found, " ", null_handling="skip")
+    for phrase, count in ((pa.array([""]), [np.count_nonzero(codes >= 0)]), (phrases, n)):
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase,
+                                          pa.array(count, pa.int64())], ["lang", "phrase", "n"])
 
 
-def _stripe_batch(lang: str, prefixes, offsets, followers, n) -> pa.RecordBatch:
-    stripes = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(followers, pa.string()),
-                                      pa.array(n, pa.int64()))
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(prefixes), pa.string()),
-                                       pa.array(prefixes, pa.string()), stripes],
-                                      ["lang", "prefix", "stripe"])
+def phrase_counts(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS) -> DataFrame:
+    """(lang, phrase, f): how often each phrase of up to ``most`` words occurs, if ``least`` times or more.
 
-
-def merged_stripes(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS) -> DataFrame:
-    """(lang, prefix, follower, n): the entries of all stripes.  The follower '' stands for all words that
-    follow too rarely and for none; with the prefix '', it counts all words.
-
-    A stripe is merged entry by entry and never gathered, because that of a common word is long.
+    ``docs`` has lang and text.  The phrase '' counts all words, however few.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(frequent_bitmap(docs, least, most))
-    count = lambda lang, codes, vocabulary: _stripes(lang, codes, vocabulary, shared.value, most)
-    return (docs.mapInArrow(_per_language(count), "lang string, prefix string, stripe map<string, long>")
-            .select("lang", "prefix", F.explode("stripe").alias("follower", "n"))
-            .groupBy("lang", "prefix", "follower").agg(F.sum("n").alias("n")))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_bitmap(docs, least, most))
+    count = lambda lang, codes, vocabulary: _longest(lang, codes, vocabulary, shared.value, most)
+    beginnings = "transform(sequence(1, size(split(phrase, ' '))), k -> substring_index(phrase, ' ', k))"
+    return (docs.mapInArrow(_per_language(count), "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            .select("lang", F.explode(F.expr(beginnings)).alias("phrase"), "n")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+            .where((F.col("f") >= least) | (F.col("phrase") == "")))
 
 
 def collocations(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS,
@@ -175,25 +168,17 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS,
     spark = docs.sparkSession
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     folder = fresh_dir(spark, "phrases")
-    merged_stripes(docs, least, most).write.parquet(f"{folder}/stripes")
-    stripes = spark.read.parquet(f"{folder}/stripes")
-
-    entry = F.when((F.col("follower") != "") & (F.col("n") >= least), F.col("n"))
-    prefixes = (stripes.groupBy("lang", F.col("prefix").alias("phrase"))
-                .agg(F.sum("n").alias("f"), F.max(entry).alias("longer")))
-    longest = (stripes.where((F.col("follower") != "") & (F.size(F.split("prefix", " ")) == most - 1))
-               .select("lang", F.concat_ws(" ", "prefix", "follower"), "n", F.lit(None).cast("long")))
-    (prefixes.union(longest).where((F.col("phrase") != "") & (F.col("f") >= least))
-     .withColumn("words", F.split("phrase", " ")).write.parquet(f"{folder}/frequent"))
-    frequent = spark.read.parquet(f"{folder}/frequent")
+    phrase_counts(docs, least, most).withColumn("words", F.split("phrase", " ")).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    frequent = counted.where("phrase <> ''")
 
     # Of all longer phrases, one with a single word more is the most frequent.
-    after_a_word = (frequent.where(F.size("words") > 2)
-                    .groupBy("lang", F.expr("array_join(slice(words, 2, size(words)), ' ')").alias("phrase"))
-                    .agg(F.max("f").alias("preceded")))
-    phrases = (frequent.where(F.size("words") > 1).join(after_a_word, ["lang", "phrase"], "left")
-               .where(100 * F.coalesce(F.greatest("longer", "preceded"), F.lit(0)).cast("decimal(38,0)")
-                      < SUBSUMED_PCT * F.col("f")))
+    inside = F.expr("array(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1))")
+    longer = (frequent.where(F.size("words") > 2)
+              .select("lang", F.explode(inside).alias("words"), "f")
+              .groupBy("lang", F.array_join("words", " ").alias("phrase")).agg(F.max("f").alias("longer")))
+    phrases = (frequent.where(F.size("words") > 1).join(longer, ["lang", "phrase"], "left")
+               .where(100 * F.coalesce("longer", F.lit(0)).cast("decimal(38,0)") < SUBSUMED_PCT * F.col("f")))
     part = lambda name, count: frequent.select("lang", F.col("phrase").alias(name), F.col("f").alias(count))
     cuts = (phrases.select("lang", "phrase", F.col("f").alias("a"), "words",
                            F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
@@ -204,7 +189,7 @@ def collocations(docs: DataFrame, least: int = MIN_COUNT, most: int = MAX_WORDS,
     scored = (cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
               .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    total = stripes.where("prefix = ''").select("lang", "n")
+    total = counted.where("phrase = ''").select("lang", F.col("f").alias("n"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase",
                                         "a", "l", "r", "n", "score"))

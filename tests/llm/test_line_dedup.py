@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tollgate.llm import line_dedup
 from tollgate.llm.line_dedup import _searched, _texts_of, remove_repeated_lines, similar_to_earlier
 
 
@@ -85,3 +86,19 @@ def test_keys_are_compiled(spark, capsys):
     _searched(spark.createDataFrame([(1, "a b c d")], "line long, text string")).explain()
     keys, words = capsys.readouterr().out.split("transform(", 1)
     assert keys.count("slice(") > 10 and "slice(" not in words
+
+
+def test_steps_of_the_distance_are_computed_once(spark, capsys):
+    """Each step looks at as many characters as the band is wide, and not again wherever that is used."""
+    texts = spark.createDataFrame([(["a", "b"], ["\n", "\n", "a", "c", "\n", "\n"])], "x array<string>, y array<string>")
+    texts.select(line_dedup.edit_distance(F.col("x"), F.col("y"), 2).alias("edits")).explain()
+    assert capsys.readouterr().out.count("element_at(y") == 5
+
+
+def test_different_words_of_equal_outline(spark, monkeypatch):
+    """Outlines only leave pairs out; the words decide."""
+    monkeypatch.setattr(line_dedup, "_outline", lambda words: F.repeat(F.lit("x"), F.size(words)))
+    docs = [(1, "the first line has these seven words"), (2, "the first line has those seven words"),
+            (3, "the first line has seven these words")]
+    rows = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("text <> ''").collect()
+    assert sorted(r.doc_id for r in rows) == [1, 3]

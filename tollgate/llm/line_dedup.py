@@ -54,14 +54,16 @@ def edit_distance(shorter: Column, longer: Column, most: int) -> Column:
         down = F.shiftright(s["down"], 1)
         same = reduce(add, (F.when(F.element_at(longer, s["column"] + q) == char, bit(q))
                              .otherwise(F.lit(0).cast("long")) for q in range(width)))
-        free = ((same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down)
-                .bitwiseAND(band))
+        free = lambda same: ((same.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(same).bitwiseOR(down)
+                             .bitwiseAND(band))
         # The same for horizontal differences, moved up by one row; above the band it is +1.
-        right = F.shiftleft(down.bitwiseOR(band - free.bitwiseOR(up).bitwiseAND(band)), 1).bitwiseOR(
+        right = lambda free: F.shiftleft(down.bitwiseOR(band - free.bitwiseOR(up).bitwiseAND(band)), 1).bitwiseOR(
             bit(0)).bitwiseAND(band)
-        left = F.shiftleft(up.bitwiseAND(free), 1).bitwiseAND(band)
-        return state(s["column"] + 1, left.bitwiseOR(band - free.bitwiseOR(right)),
-                     right.bitwiseAND(free), s["edits"] + 1 - F.shiftright(free, most).bitwiseAND(bit(0)))
+        left = lambda free: F.shiftleft(up.bitwiseAND(free), 1).bitwiseAND(band)
+        after = lambda free, right: state(
+            s["column"] + 1, left(free).bitwiseOR(band - free.bitwiseOR(right)), right.bitwiseAND(free),
+            s["edits"] + 1 - F.shiftright(free, most).bitwiseAND(bit(0)))
+        return _let(same, lambda same: _let(free(same), lambda free: _let(right(free), lambda right: after(free, right))))
 
     def last(s: Column) -> Column:
         # From the diagonal down to the last character of the longer text.
@@ -89,8 +91,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _words(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    spaced = F.filter(F.split(text, " "), lambda word: word != "")
-    return F.when(text.rlike(_UNUSUAL), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(spaced)
+    spaced = F.array_remove(F.split(text, " "), "")
+    # In ASCII, only white space can be unusual, and one range is faster to look for.
+    unusual = F.when(F.octet_length(text) == F.length(text), text.rlike(r"[\t-\r]")).otherwise(text.rlike(_UNUSUAL))
+    return F.when(unusual, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(spaced)
+
+
+def _outline(words: Column) -> Column:
+    """A text with one character for each word, the same for equal words and seldom for others."""
+    return F.array_join(F.transform(words, lambda word: F.chr(F.pmod(F.xxhash64(word), F.lit(256)))), "")
 
 
 def _sketch(hashes: Column) -> Column:
@@ -167,12 +176,15 @@ def _texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _within(x: Column, y: Column, most: int) -> Column:
-    """Whether two arrays are at most ``most`` edits apart."""
-    ordered, padding = F.size(x) <= F.size(y), F.array_repeat(F.lit("\n"), most)
-    longer = F.concat(padding, F.when(ordered, y).otherwise(x), padding)
-    near = _let(F.struct(F.when(ordered, x).otherwise(y).alias("shorter"), longer.alias("longer")),
+    """Whether two lines, with ``words`` and their ``outline``, are at most ``most`` changed words apart.
+
+    Outlines are never further apart than the words, and far faster to compare.
+    """
+    ordered, padding = F.size(x["words"]) <= F.size(y["words"]), F.array_repeat(F.lit("\n"), most)
+    longer = F.concat(padding, F.when(ordered, y["words"]).otherwise(x["words"]), padding)
+    near = _let(F.struct(F.when(ordered, x["words"]).otherwise(y["words"]).alias("shorter"), longer.alias("longer")),
                 lambda both: edit_distance(both["shorter"], both["longer"], most) <= most)
-    return F.when(F.abs(F.size(x) - F.size(y)) <= most, near).otherwise(False)
+    return F.when(F.levenshtein(x["outline"], y["outline"], most) >= 0, near).otherwise(False)
 
 
 def _similar(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -181,15 +193,16 @@ def _similar(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs.select("line", "other").distinct().write.parquet(folder)
     pairs = lines.sparkSession.read.parquet(folder)
     texts = _texts_of(lines, pairs.select(F.explode(F.array("line", "other")).alias("line")).distinct())
-    texts = texts.select("line", F.struct("text", _words("text").alias("words")).alias("of"))
+    texts = texts.withColumn("words", _words("text")).select(
+        "line", F.struct("text", "words", _outline(F.col("words")).alias("outline")).alias("of"))
     both = (pairs.join(texts.withColumnRenamed("of", "x"), "line")
                  .join(texts.select(F.col("line").alias("other"), F.col("of").alias("y")), "other"))
     fewer = F.least(F.size("x.words"), F.size("y.words"))
     few_words = F.lit(False)
     for low, most in CHANGED_WORDS.items():
-        few_words = F.when(fewer >= low, _within(F.col("x.words"), F.col("y.words"), most)).otherwise(few_words)
-    few_characters = (fewer < SPELLED_WORDS) & _within(F.split("x.text", ""), F.split("y.text", ""), 1)
-    return both.where(few_words | few_characters).select("line", "other")
+        few_words = F.when(fewer >= low, _within(F.col("x"), F.col("y"), most)).otherwise(few_words)
+    few_characters = (fewer < SPELLED_WORDS) & (F.levenshtein("x.text", "y.text", 1) >= 0)
+    return both.where(few_characters | few_words).select("line", "other")
 
 
 def similar_to_earlier(lines: DataFrame, firsts: DataFrame) -> DataFrame:
